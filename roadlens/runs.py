@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import city_profile, conditions, trends, visibility
+from roadlens.plans import city_profile, conditions, hotspots, trends, visibility
 from roadlens.sources.reports import load_reports
 
 
@@ -160,3 +160,35 @@ def day_part_severity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_profile.day_part_severity_matrix(
         city_profile.city_severity_day_part_counts(load_reports(spark, tables_dir))
     )
+
+
+def busiest_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.busiest_streets(load_reports(spark, tables_dir))
+
+
+def street_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.street_hotspots(load_reports(spark, tables_dir))
+
+
+def hotspot_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.hotspot_points(load_reports(spark, tables_dir))
+
+
+def hotspot_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.hotspot_triples(load_reports(spark, tables_dir))
+
+
+def hotspot_json_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.hotspot_json_text(hotspots.street_hotspots(load_reports(spark, tables_dir)))
+
+
+def all_street_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.all_street_hotspots(load_reports(spark, tables_dir))
+
+
+def street_point_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.street_point_lists(load_reports(spark, tables_dir))
+
+
+def street_step_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.street_step_distances(load_reports(spark, tables_dir))
