@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import city_profile, conditions, hotspots, trends, visibility
-from roadlens.sources.reports import load_reports
+from roadlens.jobs import ingest
+from roadlens.jobs import reports as job_reports
+from roadlens.plans import city_profile, conditions, exports, hotspots, trends, visibility
+from roadlens.session import new_work_dir
+from roadlens.sources.hotspot_exports import EXPORTS_TABLE, load_hotspot_export, parse_export
+from roadlens.sources.reports import REPORTS_TABLE, load_reports, table_path
 
 
 def state_accident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,3 +196,59 @@ def street_point_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def street_step_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspots.street_step_distances(load_reports(spark, tables_dir))
+
+
+def ingest_accident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_reports(
+        spark, table_path(tables_dir, REPORTS_TABLE), new_work_dir(spark, "typed-reports")
+    )
+
+
+def validate_accident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.validate_reports(
+        spark,
+        table_path(tables_dir, REPORTS_TABLE),
+        new_work_dir(spark, "validated-reports"),
+        new_work_dir(spark, "quarantined-reports"),
+    )
+
+
+def dedup_accident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.dedup_report_table(
+        spark, table_path(tables_dir, REPORTS_TABLE), new_work_dir(spark, "deduplicated-reports")
+    )
+
+
+def report_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.report_csv_round_trip(
+        spark, load_reports(spark, tables_dir), new_work_dir(spark, "state-counts-csv")
+    )
+
+
+def severity_series_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.severity_series_export(
+        spark, load_reports(spark, tables_dir), new_work_dir(spark, "severity-series")
+    )
+
+
+def trend_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_reports.trend_report_job(
+        spark, table_path(tables_dir, REPORTS_TABLE), new_work_dir(spark, "trend-reports")
+    )
+
+
+def hotspot_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_reports.hotspot_report_job(
+        spark, table_path(tables_dir, REPORTS_TABLE), new_work_dir(spark, "hotspot-reports")
+    )
+
+
+def hotspot_point_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    points, _rejected = job_reports.hotspot_point_extraction_job(
+        spark, table_path(tables_dir, EXPORTS_TABLE), new_work_dir(spark, "hotspot-points")
+    )
+    return points
+
+
+def parse_hotspot_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_export(load_hotspot_export(spark, tables_dir))

@@ -59,3 +59,11 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         if status.isFile() and not name.startswith(("_", ".")) and name.endswith(suffix):
             names.append(status.getPath().toString())
     return sorted(names)
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (a staging table)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

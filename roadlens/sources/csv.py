@@ -8,6 +8,7 @@ gives back NULL rather than an empty string.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadlens.session import path_exists
 
@@ -34,7 +35,7 @@ def write_table(df: DataFrame, path: str, header: bool = False) -> None:
     df.write.mode("errorifexists").option("header", header).option("escape", '"').csv(path)
 
 
-def read_report(spark: SparkSession, path: str, schema: str, header: bool = True) -> DataFrame:
+def read_report(spark: SparkSession, path: str, schema: str | StructType, header: bool = True) -> DataFrame:
     """Read a CSV report back with its declared schema (no inference)."""
     return (
         spark.read.schema(schema)
