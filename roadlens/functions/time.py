@@ -88,4 +88,5 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole wall-clock seconds from start to end, fractions dropped (toward zero)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return (micros / F.lit(1_000_000)).cast("bigint")

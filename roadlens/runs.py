@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.jobs import ingest
 from roadlens.jobs import reports as job_reports
-from roadlens.plans import city_profile, conditions, exports, hotspots, trends, visibility
+from roadlens.plans import changes, city_profile, conditions, exports, hotspots, trends, visibility
+from roadlens.sources.updates import load_updates
 from roadlens.session import new_work_dir
 from roadlens.sources.hotspot_exports import EXPORTS_TABLE, load_hotspot_export, parse_export
 from roadlens.sources.reports import REPORTS_TABLE, load_reports, table_path
@@ -252,3 +253,11 @@ def hotspot_point_extraction_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def parse_hotspot_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_export(load_hotspot_export(spark, tables_dir))
+
+
+def apply_report_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.current_reports(load_reports(spark, tables_dir), load_updates(spark, tables_dir))
+
+
+def update_latency_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.update_latency_by_source(load_updates(spark, tables_dir))
