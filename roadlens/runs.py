@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.jobs import ingest
 from roadlens.jobs import reports as job_reports
-from roadlens.plans import changes, city_profile, conditions, exports, hotspots, trends, visibility
+from roadlens.plans import approx, changes, city_profile, conditions, exports, hotspots, spatial, trends, visibility
 from roadlens.sources.updates import load_updates
 from roadlens.session import new_work_dir
 from roadlens.sources.hotspot_exports import EXPORTS_TABLE, load_hotspot_export, parse_export
@@ -261,3 +261,31 @@ def apply_report_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def update_latency_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.update_latency_by_source(load_updates(spark, tables_dir))
+
+
+def geo_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.geo_cell_counts(load_reports(spark, tables_dir))
+
+
+def nearby_accident_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.nearby_accident_pairs(load_reports(spark, tables_dir))
+
+
+def hotspot_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.hotspot_components(load_reports(spark, tables_dir))
+
+
+def street_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.street_name_variants(load_reports(spark, tables_dir))
+
+
+def approx_distinct_streets_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_streets_by_state(load_reports(spark, tables_dir))
+
+
+def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_duration_percentiles(load_reports(spark, tables_dir))
+
+
+def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_cities(load_reports(spark, tables_dir))
