@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.jobs import ingest
 from roadlens.jobs import reports as job_reports
 from roadlens.plans import approx, changes, city_profile, conditions, exports, hotspots, spatial, trends, visibility
-from roadlens.sources.updates import load_updates
+from roadlens.sources.updates import UPDATES_TABLE, load_updates
+from roadlens.streaming import changes as stream_changes
+from roadlens.streaming import reports as stream_reports
 from roadlens.session import new_work_dir
 from roadlens.sources.hotspot_exports import EXPORTS_TABLE, load_hotspot_export, parse_export
 from roadlens.sources.reports import REPORTS_TABLE, load_reports, table_path
@@ -289,3 +291,42 @@ def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_cities(load_reports(spark, tables_dir))
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_work_dir(spark, name)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-state-counts")
+    return stream_reports.stream_state_counts(spark, table_path(tables_dir, REPORTS_TABLE), out, checkpoint)
+
+
+def stream_hourly_city_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-city-windows")
+    return stream_reports.stream_hourly_city_windows(spark, table_path(tables_dir, REPORTS_TABLE), out, checkpoint)
+
+
+def stream_dedup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-dedup")
+    return stream_reports.stream_dedup_reports(spark, table_path(tables_dir, REPORTS_TABLE), out, checkpoint)
+
+
+def stream_late_update_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-late-updates")
+    return stream_reports.stream_late_update_quarantine(
+        spark, table_path(tables_dir, UPDATES_TABLE), f"{out}/quarantine", f"{out}/on_time", checkpoint
+    )
+
+
+def incremental_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "incremental-ingest")
+    return stream_reports.incremental_report_ingest(spark, table_path(tables_dir, REPORTS_TABLE), out, checkpoint)
+
+
+def stream_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream-apply-updates")
+    return stream_changes.stream_apply_updates(
+        spark, table_path(tables_dir, REPORTS_TABLE), table_path(tables_dir, UPDATES_TABLE), out, checkpoint
+    )

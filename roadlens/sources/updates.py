@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from roadlens.functions.time import parse_wall_clock
 from roadlens.sources.reports import table_path
@@ -16,6 +17,15 @@ UPDATES_DDL = (
     "weather_condition string, visibility_mi string, description string"
 )
 
+UPDATES_SCHEMA = StructType(
+    [
+        StructField("update_id", LongType()), StructField("id", StringType()), StructField("op", StringType()),
+        StructField("source", StringType()), StructField("sent_at", TimestampNTZType()),
+        StructField("received_at", TimestampNTZType()),
+        *(StructField(c, StringType()) for c in ("severity", "end_time", "weather_condition", "visibility_mi", "description")),
+    ]
+)
+
 
 def read_updates(spark: SparkSession, path: str) -> DataFrame:
     """Read change messages as delivered (values still text)."""
