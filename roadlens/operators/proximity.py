@@ -64,7 +64,9 @@ def close_pairs(
     )
     right = keyed.select(*group_cols, "id", "start_time", "lat", "lng", F.col("_t").alias("k_t"), F.col("_y").alias("k_y"))
     cond = [left[f"a_{c}"] == right[c] for c in group_cols] + [left["k_t"] == right["k_t"], left["k_y"] == right["k_y"]]
-    joined = left.join(right, cond)
+    # Both sides grow with the data, and the planner's estimate of the
+    # exploded side ignores the fan-out, so the join is pinned to sort-merge.
+    joined = left.join(right.hint("merge"), cond)
     gap = F.abs(F.timestamp_diff("MICROSECOND", F.col("a_t"), F.col("start_time")))
     close = joined.where(
         (F.col("a_id") != F.col("id"))
@@ -88,28 +90,52 @@ def _cube_offsets(reach: int) -> list[tuple[int, int, int]]:
     return out
 
 
-def _union_find_cells(cells: pd.DataFrame) -> pd.DataFrame:
-    """Connected components of one street's cube graph; rows are (cube, other cube) links or self-links."""
-    parent: dict[int, int] = {}
+def _union_find(group_cols: Sequence[str]):
+    """A ``mapInPandas`` function labelling the cube graphs of all groups in one partition.
 
-    def find(x: int) -> int:
-        root = x
-        while parent.setdefault(root, root) != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
+    Input rows are links (group, cube, other cube); all links of a group
+    are in the same partition. Each cube gets the smallest cube id of its
+    component as its label. One call handles every group of the partition,
+    so there is no per-group Python overhead.
+    """
 
-    for a, b in zip(cells["cell"].tolist(), cells["other"].tolist()):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    keys = list(parent)
-    result = pd.DataFrame({"cell": keys, "label": [find(k) for k in keys]})
-    for column in cells.columns:
-        if column not in ("cell", "other"):
-            result.insert(len(result.columns) - 2, column, cells[column].iloc[0])
-    return result
+    def label(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        links = pd.concat(frames, ignore_index=True)
+        groups = list(zip(*(links[c].tolist() for c in group_cols))) if group_cols else [()] * len(links)
+        parent: dict = {}
+
+        def find(x):
+            root = x
+            while parent.setdefault(root, root) != root:
+                root = parent[root]
+            while parent[x] != root:
+                parent[x], x = root, parent[x]
+            return root
+
+        for g, a, b in zip(groups, links["cell"].tolist(), links["other"].tolist()):
+            ra, rb = find((g, a)), find((g, b))
+            if ra != rb:
+                low, high = (ra, rb) if ra[1] < rb[1] else (rb, ra)
+                parent[high] = low
+        keys = list(parent)
+        out = {c: [k[0][i] for k in keys] for i, c in enumerate(group_cols)}
+        out["cell"] = [k[1] for k in keys]
+        out["label"] = [find(k)[1] for k in keys]
+        yield pd.DataFrame(out)
+
+    return label
+
+
+def _box_gap(frac: Column, offset: Column, side: float) -> Column:
+    """Distance along one axis from a point (at fraction ``frac`` of its cube) to the cube ``offset`` away."""
+    return (
+        F.when(offset > 0, (offset - frac) * side)
+        .when(offset < 0, (frac + F.abs(offset) - 1) * side)
+        .otherwise(F.lit(0.0))
+    )
 
 
 def linked_components(nodes: DataFrame, group_cols: Sequence[str], max_km: float) -> DataFrame:
@@ -134,13 +160,23 @@ def linked_components(nodes: DataFrame, group_cols: Sequence[str], max_km: float
         F.floor(x / side).cast("bigint").alias("_cx"),
         F.floor(y / side).cast("bigint").alias("_cy"),
         F.floor(z / side).cast("bigint").alias("_cz"),
+        (x / side - F.floor(x / side)).alias("_fx"),
+        (y / side - F.floor(y / side)).alias("_fy"),
+        (z / side - F.floor(z / side)).alias("_fz"),
         cube_id.alias("cell"),
     )
-    spots = located.select(*group_cols, "lat", "lng", "_cx", "_cy", "_cz", "cell").distinct()
+    spots = located.select(*group_cols, "lat", "lng", "_cx", "_cy", "_cz", "_fx", "_fy", "_fz", "cell").distinct()
     offsets = F.array(
         *(F.struct(F.lit(a).alias("ox"), F.lit(b).alias("oy"), F.lit(c).alias("oz")) for a, b, c in _cube_offsets(reach))
     )
-    left = spots.select("*", F.inline(offsets)).select(
+    # Keep only neighbour cubes whose box lies within the chord of the point
+    # itself (with a small margin), not merely within reach of its cube.
+    box_distance = F.sqrt(
+        F.pow(_box_gap(F.col("_fx"), F.col("ox"), side), 2)
+        + F.pow(_box_gap(F.col("_fy"), F.col("oy"), side), 2)
+        + F.pow(_box_gap(F.col("_fz"), F.col("oz"), side), 2)
+    )
+    left = spots.select("*", F.inline(offsets)).where(box_distance <= F.lit(chord * (1 + 1e-6))).select(
         *(F.col(c).alias(f"a_{c}") for c in group_cols),
         F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"), F.col("cell").alias("a_cell"),
         (F.col("_cx") + F.col("ox")).alias("k_x"), (F.col("_cy") + F.col("oy")).alias("k_y"),
@@ -149,19 +185,26 @@ def linked_components(nodes: DataFrame, group_cols: Sequence[str], max_km: float
     right = spots.select(*group_cols, "lat", "lng", "cell", F.col("_cx").alias("k_x"), F.col("_cy").alias("k_y"), F.col("_cz").alias("k_z"))
     cond = [left[f"a_{c}"] == right[c] for c in group_cols] + [left[k] == right[k] for k in ("k_x", "k_y", "k_z")]
     links = (
-        left.join(right, cond)
+        left.join(right.hint("merge"), cond)
         .where(haversine_km("a_lat", "a_lng", "lat", "lng") <= F.lit(max_km))
         .select(*group_cols, F.col("a_cell").alias("cell"), F.col("cell").alias("other"))
         .distinct()
     )
-    selves = spots.select(*group_cols, "cell", F.col("cell").alias("other")).distinct()
-    graph = links.unionByName(selves)
+    # Only cubes with links to other cubes need the union-find; a cube
+    # without links is a cluster of its own. A group's cube graph is bounded
+    # by the group's extent in space, not by its number of rows.
     schema = ", ".join([f"{c} string" for c in group_cols] + ["cell bigint", "label bigint"])
-    labels = graph.groupBy(*group_cols).applyInPandas(_union_find_cells, schema=schema)
-    labelled = located.join(labels, [*group_cols, "cell"])
-    clusters = labelled.groupBy(*group_cols, "label").agg(
-        F.min("id").alias("component"), F.count(F.lit(1)).alias("size")
+    linked_labels = links.repartition(*group_cols).mapInPandas(_union_find(group_cols), schema=schema)
+    cube_stats = located.groupBy(*group_cols, "cell").agg(
+        F.min("id").alias("_min_id"), F.count(F.lit(1)).alias("_nodes")
+    )
+    per_cube = cube_stats.join(linked_labels, [*group_cols, "cell"], "left").select(
+        *group_cols, "cell", "_min_id", "_nodes", F.coalesce("label", "cell").alias("label")
+    )
+    clusters = per_cube.groupBy(*group_cols, "label").agg(
+        F.min("_min_id").alias("component"), F.sum("_nodes").alias("size")
     )
-    return labelled.join(clusters, [*group_cols, "label"]).select(
-        *group_cols, "id", "lat", "lng", "component", "size"
+    cube_clusters = per_cube.select(*group_cols, "cell", "label").join(clusters, [*group_cols, "label"])
+    return located.join(cube_clusters, [*group_cols, "cell"]).select(
+        *group_cols, "id", "lat", "lng", "component", F.col("size").cast("bigint").alias("size")
     )

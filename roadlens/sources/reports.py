@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.functions.time import parse_wall_clock
+from roadlens.functions.time import WALL_CLOCK_PATTERN
 from roadlens.schema import (
     DOUBLE_COLUMNS,
     INT_COLUMNS,
@@ -62,34 +61,47 @@ def read_raw_reports(spark: SparkSession, path: str, fmt: str | None = None) ->
 
 
 def bind_raw_columns(raw: DataFrame) -> DataFrame:
-    """Select the feed's columns by (normalised) name, as text, in feed order."""
+    """Select the feed's columns by (normalised) name, as text, in feed order.
+
+    A source that already has exactly the feed's names, all text, is used as
+    it is.
+    """
+    if list(raw.columns) == list(RAW_COLUMNS) and all(f.dataType.typeName() == "string" for f in raw.schema.fields):
+        return raw
     by_name = {snake_name(c): c for c in raw.columns}
     missing = [c for c in RAW_COLUMNS if c not in by_name]
     if missing:
         raise ValueError(f"raw reports lack columns: {missing}")
-    return raw.select(*(F.col(f"`{by_name[c]}`").cast("string").alias(c) for c in RAW_COLUMNS))
+    return raw.selectExpr(*(f"CAST(`{by_name[c]}` AS STRING) AS {c}" for c in RAW_COLUMNS))
+
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _flag(text: Column) -> Column:
-    return F.when(text == "True", F.lit(True)).when(text == "False", F.lit(False))
 
+def typed_sql_expressions() -> list[str]:
+    """One Spark SQL expression per typed column, converting the raw text of the same name.
 
-def typed_expressions() -> list[Column]:
-    """One expression per typed column, converting the raw text of the same name."""
+    Timestamps must match the feed's format before they are cast, so
+    day-first or impossible dates become NULL; numbers and integers use
+    ``try_cast``; flags accept exactly `True` and `False`.
+    """
     exprs = []
     for name, _kind in TYPED_COLUMNS:
-        raw = F.col(name)
         if name in TIMESTAMP_COLUMNS:
-            value = parse_wall_clock(raw)
+            value = (
+                f"CASE WHEN {name} RLIKE {_sql_text(WALL_CLOCK_PATTERN)} "
+                f"THEN try_cast({name} AS TIMESTAMP_NTZ) END"
+            )
         elif name in DOUBLE_COLUMNS:
-            value = raw.try_cast("double")
+            value = f"try_cast({name} AS DOUBLE)"
         elif name in INT_COLUMNS:
-            value = raw.try_cast("int")
+            value = f"try_cast({name} AS INT)"
         elif name in ROAD_FEATURE_COLUMNS:
-            value = _flag(raw)
+            value = f"CASE {name} WHEN 'True' THEN true WHEN 'False' THEN false END"
         else:
-            value = raw
-        exprs.append(value.alias(name))
+            value = name
+        exprs.append(f"{value} AS {name}")
     return exprs
 
 
@@ -99,7 +111,7 @@ def typed_reports(raw: DataFrame) -> DataFrame:
     A single projection, so Catalyst prunes it to the columns a report needs
     and the scan reads only those.
     """
-    return raw.select(*typed_expressions())
+    return raw.selectExpr(*typed_sql_expressions())
 
 
 def load_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
