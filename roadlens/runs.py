@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.jobs import ingest
 from roadlens.jobs import reports as job_reports
-from roadlens.plans import approx, changes, city_profile, conditions, exports, hotspots, spatial, trends, visibility
+from roadlens.plans import approx, changes, city_profile, conditions, exports, hotspots, models, spatial, trends, visibility
 from roadlens.sources.updates import UPDATES_TABLE, load_updates
 from roadlens.streaming import changes as stream_changes
 from roadlens.streaming import reports as stream_reports
@@ -330,3 +330,15 @@ def stream_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_changes.stream_apply_updates(
         spark, table_path(tables_dir, REPORTS_TABLE), table_path(tables_dir, UPDATES_TABLE), out, checkpoint
     )
+
+
+def severity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.severity_classifier(load_reports(spark, tables_dir))
+
+
+def monthly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_count_forecast(load_reports(spark, tables_dir))
+
+
+def accident_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.accident_zone_clusters(load_reports(spark, tables_dir))
