@@ -44,20 +44,16 @@ def parse_hotspot_text(text: Column | str) -> Column:
     example a list cut off mid-way) gives NULL, never a partial list.
     """
     t = _col(text)
-    lats = F.regexp_extract_all(t, F.lit(POINT_PATTERN), 1)
-    lngs = F.regexp_extract_all(t, F.lit(POINT_PATTERN), 2)
-    points = F.transform(
-        F.arrays_zip(lats.alias("lat"), lngs.alias("lng")),
-        lambda p: F.struct(
-            p["lat"].cast("double").alias("lat"), p["lng"].cast("double").alias("lng")
-        ),
-    )
-    n_triples = F.size(points) / 3
-    triples = F.transform(
-        F.sequence(F.lit(0), (n_triples - 1).cast("int")),
-        lambda i: F.slice(points, i * 3 + 1, 3),
-    )
-    parsed = F.when(F.size(points) == 0, F.array().cast(
-        "array<array<struct<lat:double,lng:double>>>"
-    )).otherwise(triples)
-    return F.when(hotspot_text_is_valid(t), parsed)
+    # Group k of the triple pattern is coordinate k of every triple, in order:
+    # lat1, lng1, lat2, lng2, lat3, lng3. Zipping the six lists gives the
+    # triples in one pass, with no per-element lookups into other arrays.
+    names = ("lat1", "lng1", "lat2", "lng2", "lat3", "lng3")
+    parts = [F.regexp_extract_all(t, F.lit(TRIPLE_PATTERN), k + 1).alias(n) for k, n in enumerate(names)]
+
+    def point(z, i: int) -> Column:
+        return F.struct(
+            z[f"lat{i}"].cast("double").alias("lat"), z[f"lng{i}"].cast("double").alias("lng")
+        )
+
+    triples = F.transform(F.arrays_zip(*parts), lambda z: F.array(point(z, 1), point(z, 2), point(z, 3)))
+    return F.when(hotspot_text_is_valid(t), triples)

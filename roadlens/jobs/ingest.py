@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans.quality import classify_reports, dedup_reports, passing_reports, validation_failures
+from roadlens.session import run_concurrently
 from roadlens.sources.reports import read_raw_reports, typed_reports
 
 
@@ -32,8 +33,12 @@ def validate_reports(
     from the quarantine. Each output is one pass over the input.
     """
     classified = classify_reports(read_raw_reports(spark, input_path, fmt))
-    passing_reports(classified).write.mode("overwrite").parquet(typed_path)
-    classified.where("size(reasons) > 0").write.mode("overwrite").parquet(quarantine_path)
+    run_concurrently(
+        [
+            lambda: passing_reports(classified).write.mode("overwrite").parquet(typed_path),
+            lambda: classified.where("size(reasons) > 0").write.mode("overwrite").parquet(quarantine_path),
+        ]
+    )
     return validation_failures(spark.read.parquet(quarantine_path))
 
 

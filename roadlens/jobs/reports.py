@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.plans import city_profile, conditions, hotspots, trends, visibility
-from roadlens.session import new_work_dir, remove_own_dir
+from roadlens.session import new_work_dir, remove_own_dir, run_concurrently
 from roadlens.sources.csv import read_report, require_absent, write_report, write_table
 from roadlens.sources.hotspot_exports import parse_export, read_hotspot_export
 from roadlens.sources.reports import read_raw_reports, typed_reports
@@ -64,12 +64,23 @@ def _total(df: DataFrame):
     return F.sum(F.col("n_low") + F.col("n_high"))
 
 
-def _summarise(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame:
-    rows = []
-    for name, df in written.items():
-        stats = df.agg(F.count(F.lit(1)).alias("rows"), _total(df).alias("total")).first()
-        rows.append((name, int(stats["rows"]), int(stats["total"] or 0)))
-    return spark.createDataFrame(rows, SUMMARY_DDL)
+def _write_and_count(spark: SparkSession, name: str, df: DataFrame, path: str, header: bool) -> tuple:
+    """Write one report, then read the written files back for its row count and total."""
+    if header:
+        write_report(df, path)
+    else:
+        write_table(df, path)
+    back = read_report(spark, path, df.schema, header=header)
+    stats = back.agg(F.count(F.lit(1)).alias("rows"), _total(back).alias("total")).first()
+    return name, int(stats["rows"]), int(stats["total"] or 0)
+
+
+def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], base: str, header: bool) -> DataFrame:
+    """Write every report concurrently (each is a small job) and summarise what was written."""
+    actions = [
+        (lambda n=name, d=df: _write_and_count(spark, n, d, f"{base}/{n}", header)) for name, df in outputs.items()
+    ]
+    return spark.createDataFrame(run_concurrently(actions), SUMMARY_DDL)
 
 
 def trend_report_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str | None = None) -> DataFrame:
@@ -82,12 +93,7 @@ def trend_report_job(spark: SparkSession, input_path: str, output_dir: str, fmt:
     """
     staged = stage_reports(spark, input_path, fmt)
     reports = spark.read.parquet(staged)
-    written = {}
-    for name, df in trend_reports(reports).items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        write_report(df, path)
-        written[name] = read_report(spark, path, df.schema)
-    summary = _summarise(spark, written)
+    summary = _write_all(spark, trend_reports(reports), output_dir.rstrip("/"), header=True)
     remove_own_dir(spark, staged)
     return summary
 
@@ -109,12 +115,7 @@ def hotspot_report_job(spark: SparkSession, input_path: str, output_dir: str, fm
         "city_weather_light_hour_counts": city_profile.city_weather_light_hour_counts(reports),
         "street_hotspots": hotspots.hotspot_json_text(hotspots.street_hotspots(reports)),
     }
-    written = {}
-    for name, df in outputs.items():
-        path = f"{base}/{name}"
-        write_table(df, path)
-        written[name] = read_report(spark, path, df.schema, header=False)
-    summary = _summarise(spark, written)
+    summary = _write_all(spark, outputs, base, header=False)
     remove_own_dir(spark, staged)
     return summary
 

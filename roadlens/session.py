@@ -67,3 +67,15 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
+
+
+def run_concurrently(actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads, so small jobs overlap on the cluster.
+
+    Returns the actions' results in order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
