@@ -81,12 +81,34 @@ def hour_start(ts: Column | str) -> Column:
     )
 
 
+def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock seconds from start to end as an exact decimal (microseconds kept).
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval on the
+    wall clock. ``timestamp_diff`` is avoided on purpose: it converts through
+    the session time zone, which shifts wall times inside a daylight-saving
+    gap by an hour.
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(24,6)")
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Wall-clock minutes from start to end, fractions kept."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    return exact_seconds_between(start, end).cast("double") / F.lit(60.0)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole wall-clock seconds from start to end, fractions dropped (toward zero)."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return (micros / F.lit(1_000_000)).cast("bigint")
+    return exact_seconds_between(start, end).cast("bigint")
+
+
+def wall_hour_number(ts: Column | str) -> Column:
+    """Hours since 1970-01-01 00:00 on the wall clock; non-decreasing in time, no time zone involved."""
+    t = _col(ts)
+    return F.unix_date(F.to_date(t)).cast("bigint") * F.lit(24) + F.hour(t)
+
+
+def wall_minute_number(ts: Column | str) -> Column:
+    """Minutes since 1970-01-01 00:00 on the wall clock, no time zone involved."""
+    t = _col(ts)
+    return wall_hour_number(t) * F.lit(60) + F.minute(t)

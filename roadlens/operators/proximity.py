@@ -26,15 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import chord_for_km, haversine_km, unit_vector
+from roadlens.functions.time import exact_seconds_between, wall_minute_number
 from roadlens.schema import EARTH_RADIUS_KM
 
 KM_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_KM / 360.0
 
 
 def _minutes_bucket(ts: Column, minutes: int) -> Column:
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
-    return F.floor(micros / F.lit(minutes * 60_000_000)).cast("bigint")
+    return F.floor(wall_minute_number(ts) / F.lit(minutes)).cast("bigint")
 
 
 def close_pairs(
@@ -67,10 +66,10 @@ def close_pairs(
     # Both sides grow with the data, and the planner's estimate of the
     # exploded side ignores the fan-out, so the join is pinned to sort-merge.
     joined = left.join(right.hint("merge"), cond)
-    gap = F.abs(F.timestamp_diff("MICROSECOND", F.col("a_t"), F.col("start_time")))
+    gap = F.abs(exact_seconds_between(F.col("a_t"), F.col("start_time")))
     close = joined.where(
         (F.col("a_id") != F.col("id"))
-        & (gap <= F.lit(max_minutes * 60_000_000))
+        & (gap <= F.lit(max_minutes * 60))
         & (haversine_km("a_lat", "a_lng", "lat", "lng") <= F.lit(max_km))
     )
     return close.select(

@@ -27,15 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import haversine_km
+from roadlens.functions.time import wall_hour_number
 
 _LAST_BUCKET = 2**62
 
 
 def hour_bucket(ts: Column | str) -> Column:
     """Wall-clock hours since 1970, non-decreasing in time; NULL times go to a last bucket."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.coalesce(F.timestamp_diff("HOUR", epoch, t), F.lit(_LAST_BUCKET).cast("bigint"))
+    return F.coalesce(wall_hour_number(ts), F.lit(_LAST_BUCKET).cast("bigint"))
 
 
 def point_order(time_col: str = "start_time", tie_cols: Sequence[str] = ("id", "lat", "lng")) -> list[Column]:

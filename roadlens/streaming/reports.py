@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from roadlens.functions.time import exact_seconds_between
 from roadlens.schema import RAW_COLUMNS
 from roadlens.session import path_exists
 from roadlens.sources.reports import TYPED_REPORTS_SQL, bind_raw_columns, typed_reports
@@ -112,9 +113,9 @@ def stream_late_update_quarantine(
     seconds, on-time ones to the pass-through table. Returns the quarantine.
     """
     messages = stream_files(spark, source, UPDATES_SCHEMA)
-    delay_micros = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at"))
-    flagged = messages.withColumn("_late", delay_micros > F.lit(max_delay_seconds * 1_000_000)).withColumn(
-        "delay_seconds", (delay_micros / F.lit(1_000_000)).cast("bigint")
+    delay = exact_seconds_between("sent_at", "received_at")
+    flagged = messages.withColumn("_late", delay > F.lit(max_delay_seconds)).withColumn(
+        "delay_seconds", delay.cast("bigint")
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
