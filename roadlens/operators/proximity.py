@@ -1,18 +1,18 @@
 """Finding nearby points without comparing every pair in a group.
 
-Both operators block points into cells sized to the distance threshold and
-join each point only with points of neighbouring cells, an equi-join Spark
-can hash-partition; exact distances are then checked on the candidates.
-
-* Pairs in time and space: cells are (group, 30-minute bucket, latitude
-  band). Two points within the thresholds are in the same or adjacent
-  buckets and bands, since a great-circle distance is never shorter than its
-  latitude difference.
-* Connected clusters: points become unit vectors, cut into cubes whose
-  diagonal is just under the threshold chord, so all points of one cube are
-  linked to each other and a cube stands for all its points. Only pairs
-  between neighbouring cubes are tested, and the components are found over
-  the graph of cubes.
+Points become unit vectors on the sphere and are cut into cubes sized to the
+distance threshold. Each point is joined only with points of the cubes its
+own position can reach (an equi-join Spark hash-partitions), and exact
+distances are checked on those candidates. A long street therefore spreads
+over many cubes: its points are never compared all against all.
+
+* Pairs in time and space: the blocking key is (group, 30-minute bucket,
+  cube) with cubes twice the threshold chord wide; a point looks into its
+  own and the next time bucket.
+* Connected clusters: cubes have a diagonal just under the threshold chord,
+  so all points of one cube are linked to each other and a cube stands for
+  all its points. Only pairs between neighbouring cubes are tested, and the
+  components are found over the graph of cubes.
 """
 
 from __future__ import annotations
@@ -27,15 +27,32 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geo import chord_for_km, haversine_km, unit_vector
 from roadlens.functions.time import exact_seconds_between, wall_minute_number
-from roadlens.schema import EARTH_RADIUS_KM
-
-KM_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_KM / 360.0
 
 
 def _minutes_bucket(ts: Column, minutes: int) -> Column:
     return F.floor(wall_minute_number(ts) / F.lit(minutes)).cast("bigint")
 
 
+def _cube_columns(side: float) -> list[Column]:
+    """Integer cube coordinates (``_cx``, ``_cy``, ``_cz``) and fractional positions inside the cube."""
+    cols = []
+    for axis, value in zip("xyz", unit_vector("lat", "lng")):
+        scaled = value / F.lit(side)
+        cols.append(F.floor(scaled).cast("bigint").alias(f"_c{axis}"))
+        cols.append((scaled - F.floor(scaled)).alias(f"_f{axis}"))
+    return cols
+
+
+def _reachable(side: float, chord: float) -> Column:
+    """True when the cube at offset (ox, oy, oz) lies within ``chord`` of the point itself."""
+    box_distance = F.sqrt(
+        F.pow(_box_gap(F.col("_fx"), F.col("ox"), side), 2)
+        + F.pow(_box_gap(F.col("_fy"), F.col("oy"), side), 2)
+        + F.pow(_box_gap(F.col("_fz"), F.col("oz"), side), 2)
+    )
+    return box_distance <= F.lit(chord * (1 + 1e-6))
+
+
 def close_pairs(
     points: DataFrame,
     group_cols: Sequence[str],
@@ -48,21 +65,42 @@ def close_pairs(
     ``lng``. Returns the group columns, ``id_a`` < ``id_b``, one row per pair
     however many of their rows qualify.
     """
-    band_deg = max_km / KM_PER_DEGREE * (1 + 1e-9)
+    chord = chord_for_km(max_km)
+    side = 2.0 * chord
     keyed = points.select(
         *group_cols, "id", "start_time", "lat", "lng",
         _minutes_bucket(F.col("start_time"), max_minutes).alias("_t"),
-        F.floor(F.col("lat") / F.lit(band_deg)).cast("bigint").alias("_y"),
+        *_cube_columns(side),
     ).distinct()
-    offsets = F.array(*(F.struct(F.lit(dt).alias("dt"), F.lit(dy).alias("dy")) for dt in (0, 1) for dy in (-1, 0, 1)))
-    left = keyed.select("*", F.inline(offsets)).select(
+    # A cube twice the chord wide: along each axis a point can only reach its
+    # own cube and the neighbour on the side of the cube it lies in, so 8
+    # cubes per time bucket are candidates, before pruning by box distance.
+    toward = {a: F.when(F.col(f"_f{a}") >= 0.5, F.lit(1)).otherwise(F.lit(-1)) for a in "xyz"}
+    offsets = F.array(
+        *(
+            F.struct(
+                F.lit(dt).alias("dt"),
+                (toward["x"] * i).alias("ox"), (toward["y"] * j).alias("oy"), (toward["z"] * k).alias("oz"),
+            )
+            for dt in (0, 1)
+            for i, j, k in itertools.product((0, 1), repeat=3)
+        )
+    )
+    left = keyed.select("*", F.inline(offsets)).where(_reachable(side, chord)).select(
         *(F.col(c).alias(f"a_{c}") for c in group_cols),
         F.col("id").alias("a_id"), F.col("start_time").alias("a_t"),
         F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"),
-        (F.col("_t") + F.col("dt")).alias("k_t"), (F.col("_y") + F.col("dy")).alias("k_y"),
+        (F.col("_t") + F.col("dt")).alias("k_t"),
+        (F.col("_cx") + F.col("ox")).alias("k_x"),
+        (F.col("_cy") + F.col("oy")).alias("k_y"),
+        (F.col("_cz") + F.col("oz")).alias("k_z"),
     )
-    right = keyed.select(*group_cols, "id", "start_time", "lat", "lng", F.col("_t").alias("k_t"), F.col("_y").alias("k_y"))
-    cond = [left[f"a_{c}"] == right[c] for c in group_cols] + [left["k_t"] == right["k_t"], left["k_y"] == right["k_y"]]
+    right = keyed.select(
+        *group_cols, "id", "start_time", "lat", "lng",
+        F.col("_t").alias("k_t"), F.col("_cx").alias("k_x"), F.col("_cy").alias("k_y"), F.col("_cz").alias("k_z"),
+    )
+    keys = ("k_t", "k_x", "k_y", "k_z")
+    cond = [left[f"a_{c}"] == right[c] for c in group_cols] + [left[k] == right[k] for k in keys]
     # Both sides grow with the data, and the planner's estimate of the
     # exploded side ignores the fan-out, so the join is pinned to sort-merge.
     joined = left.join(right.hint("merge"), cond)
@@ -148,34 +186,20 @@ def linked_components(nodes: DataFrame, group_cols: Sequence[str], max_km: float
     chord = chord_for_km(max_km)
     side = chord / math.sqrt(3.0) * (1 - 1e-9)
     reach = math.ceil(chord / side)
-    x, y, z = unit_vector("lat", "lng")
+    # One bigint per cube: each coordinate shifted to be non-negative, 21 bits apiece.
     cube_id = (
-        (F.floor(x / side).cast("bigint") + F.lit(1 << 20)) * F.lit(1 << 42)
-        + (F.floor(y / side).cast("bigint") + F.lit(1 << 20)) * F.lit(1 << 21)
-        + (F.floor(z / side).cast("bigint") + F.lit(1 << 20))
-    )
-    located = nodes.select(
-        *group_cols, "id", "lat", "lng",
-        F.floor(x / side).cast("bigint").alias("_cx"),
-        F.floor(y / side).cast("bigint").alias("_cy"),
-        F.floor(z / side).cast("bigint").alias("_cz"),
-        (x / side - F.floor(x / side)).alias("_fx"),
-        (y / side - F.floor(y / side)).alias("_fy"),
-        (z / side - F.floor(z / side)).alias("_fz"),
-        cube_id.alias("cell"),
+        (F.col("_cx") + F.lit(1 << 20)) * F.lit(1 << 42)
+        + (F.col("_cy") + F.lit(1 << 20)) * F.lit(1 << 21)
+        + (F.col("_cz") + F.lit(1 << 20))
     )
+    located = nodes.select(*group_cols, "id", "lat", "lng", *_cube_columns(side)).withColumn("cell", cube_id)
     spots = located.select(*group_cols, "lat", "lng", "_cx", "_cy", "_cz", "_fx", "_fy", "_fz", "cell").distinct()
     offsets = F.array(
         *(F.struct(F.lit(a).alias("ox"), F.lit(b).alias("oy"), F.lit(c).alias("oz")) for a, b, c in _cube_offsets(reach))
     )
     # Keep only neighbour cubes whose box lies within the chord of the point
-    # itself (with a small margin), not merely within reach of its cube.
-    box_distance = F.sqrt(
-        F.pow(_box_gap(F.col("_fx"), F.col("ox"), side), 2)
-        + F.pow(_box_gap(F.col("_fy"), F.col("oy"), side), 2)
-        + F.pow(_box_gap(F.col("_fz"), F.col("oz"), side), 2)
-    )
-    left = spots.select("*", F.inline(offsets)).where(box_distance <= F.lit(chord * (1 + 1e-6))).select(
+    # itself, not merely within reach of its cube.
+    left = spots.select("*", F.inline(offsets)).where(_reachable(side, chord)).select(
         *(F.col(c).alias(f"a_{c}") for c in group_cols),
         F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"), F.col("cell").alias("a_cell"),
         (F.col("_cx") + F.col("ox")).alias("k_x"), (F.col("_cy") + F.col("oy")).alias("k_y"),
