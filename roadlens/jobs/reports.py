@@ -13,10 +13,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.plans import city_profile, conditions, hotspots, trends, visibility
+from roadlens.plans import city_profile, conditions, hotspots, spatial, trends, visibility
 from roadlens.session import new_work_dir, remove_own_dir, run_concurrently
 from roadlens.sources.csv import read_report, require_absent, write_report, write_table
-from roadlens.sources.hotspot_exports import parse_export, read_hotspot_export
+from roadlens.sources.hotspot_exports import parse_export, read_hotspot_export, write_points
 from roadlens.sources.reports import read_raw_reports, typed_reports
 
 _log = logging.getLogger(__name__)
@@ -39,6 +39,14 @@ def stage_reports(spark: SparkSession, input_path: str, fmt: str | None = None)
     return staged
 
 
+TREND_REPORT_NAMES = (
+    "state_accident_counts", "state_severity_counts", "yearly_accident_counts", "monthly_accident_counts",
+    "weekday_accident_counts", "hourly_accident_counts", "weather_monthly_timeline", "top_city_monthly_counts",
+    "visibility_severity_by_state", "city_weather_day_part_counts", "city_severity_day_part_counts",
+    "city_top_streets", "city_road_feature_counts",
+)
+
+
 def trend_reports(reports: DataFrame) -> dict[str, DataFrame]:
     """The thirteen trend reports, by name, over one typed table."""
     return {
@@ -129,8 +137,52 @@ def hotspot_point_extraction_job(spark: SparkSession, export_path: str, output_p
     """
     parsed = parse_export(read_hotspot_export(spark, export_path))
     points = hotspots.flatten_hotspots(parsed.where(F.col("hotspots").isNotNull()))
-    points.write.mode("overwrite").option("header", True).option("escape", '"').csv(output_path)
+    write_points(points, output_path)
     rejected = parsed.where(F.col("hotspots").isNull()).count()
     if rejected:
         _log.warning("%d hotspot export rows did not parse", rejected)
     return read_report(spark, output_path, "city string, street string, lat double, lng double"), rejected
+
+
+
+def report_builders() -> dict:
+    """Every flat report a batch run can write, by name, as a function of the typed reports."""
+    builders = {name: (lambda r, n=name: trend_reports(r)[n]) for name in TREND_REPORT_NAMES}
+    builders.update(
+        {
+            "weather_condition_ranking": conditions.weather_condition_ranking,
+            "city_accident_ranking": conditions.city_accident_ranking,
+            "city_weather_light_counts": city_profile.city_weather_light_counts,
+            "city_weather_light_hour_counts": city_profile.city_weather_light_hour_counts,
+            "busiest_streets": hotspots.busiest_streets,
+            "street_hotspots": lambda r: hotspots.hotspot_json_text(hotspots.street_hotspots(r)),
+            "hotspot_points": hotspots.hotspot_points,
+            "geo_cell_counts": spatial.geo_cell_counts,
+        }
+    )
+    return builders
+
+
+def run_reports(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    names: list[str] | None = None,
+    fmt: str | None = None,
+) -> DataFrame:
+    """Compute any named reports (by default the thirteen trend reports) and write each as one CSV file.
+
+    The raw feed is read and typed once into a staging table; each report
+    goes to ``<output_dir>/<name>`` with a header, replacing earlier output.
+    Returns the rows written and the total of each report's counts.
+    """
+    builders = report_builders()
+    chosen = list(names) if names else list(TREND_REPORT_NAMES)
+    unknown = [n for n in chosen if n not in builders]
+    if unknown:
+        raise ValueError(f"unknown reports: {unknown}")
+    staged = stage_reports(spark, input_path, fmt)
+    reports = spark.read.parquet(staged)
+    summary = _write_all(spark, {n: builders[n](reports) for n in chosen}, output_dir.rstrip("/"), header=True)
+    remove_own_dir(spark, staged)
+    return summary

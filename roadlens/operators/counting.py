@@ -97,3 +97,35 @@ def count_matrix(
     grid = long.groupBy(row).pivot(column, list(values)).agg(F.sum(measure))
     renamed = [F.col(f"`{v}`").cast("bigint").alias(n) for v, n in zip(values, names)]
     return grid.select(row, *renamed)
+
+
+CALENDAR_PARTS = {
+    "year": F.year,
+    "month": F.month,
+    "weekday": F.dayofweek,
+    "hour": F.hour,
+}
+
+
+def count_by_time(df: DataFrame, parts: Sequence[str], *keys: str, time_col: str = "start_time") -> DataFrame:
+    """Rows per calendar part(s) of a timestamp (year, month, weekday, hour), optionally with other keys."""
+    return count_by(df, *(CALENDAR_PARTS[p](time_col).alias(p) for p in parts), *keys)
+
+
+def regroup(counts: DataFrame, *keys: str | Column, measure: str = "n") -> DataFrame:
+    """Sum finer counts into coarser groups (for example hours into day parts)."""
+    return counts.groupBy(*keys).agg(F.sum(measure).cast("bigint").alias(measure))
+
+
+def align_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner equi-join of two count tables on their keys; keys present on one side only drop out.
+
+    Both sides are aggregates; Spark picks the join strategy from their
+    measured sizes.
+    """
+    return left.join(right, list(on), "inner")
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct non-NULL values of a column in ascending order (series keys for charts)."""
+    return df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)

@@ -41,3 +41,8 @@ def low_visibility(df: DataFrame, max_miles: float = LOW_VISIBILITY_MILES) -> Da
 def has_point(df: DataFrame) -> DataFrame:
     """Rows with both a latitude and a longitude."""
     return require(df, "start_lat", "start_lng")
+
+
+def has_feature(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose road-feature flag is true (NULL flags are not true)."""
+    return df.where(F.col(flag))

@@ -1,9 +1,10 @@
 """Weather and city rankings, monthly timelines and their grid layouts.
 
-Timelines for a computed top-k aggregate the table once at (key, year, month)
-grain; the top-k list is derived from that same aggregate, so Spark reuses
-one exchange for both and scans the table once. The list holds at most k
-rows, which is what makes broadcasting it safe.
+Timelines for a computed top-k aggregate the table at (key, year, month)
+grain and derive the top-k list from that aggregate. The list holds at most
+k rows, which is what makes broadcasting it safe; Catalyst pushes the
+semi-join with it below the aggregate, so the second pass aggregates only
+the rows of the k keys.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.time import month_label, month_name, parse_month_label
-from roadlens.operators.counting import count_by, count_matrix, keep_keys, rank_by_count, top_k
+from roadlens.operators.counting import count_by, count_matrix, distinct_values, keep_keys, rank_by_count, top_k
 from roadlens.operators.filters import keep_values, require
 from roadlens.schema import TOP_CITIES, TOP_WEATHER
 from roadlens.sources.reports import TYPED_REPORTS_SQL
@@ -38,7 +39,7 @@ GROUP BY 1 ORDER BY n DESC, weather_condition"""
 
 def weather_condition_values(reports: DataFrame) -> DataFrame:
     """Distinct non-NULL weather conditions in ascending order, as chart series keys."""
-    return require(reports, "weather_condition").select("weather_condition").distinct().orderBy("weather_condition")
+    return distinct_values(reports, "weather_condition")
 
 
 WEATHER_CONDITION_VALUES_SQL = f"""{_WITH}

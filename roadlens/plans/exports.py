@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans.trends import STATE_ACCIDENT_COUNTS_SQL, state_accident_counts, state_severity_counts
-from roadlens.sources.csv import read_report, write_report
+from roadlens.sources.csv import read_report, write_report, write_series
 from roadlens.sources.reports import TYPED_REPORTS_SQL
 
 STATE_COUNTS_DDL = "state string, n bigint"
@@ -30,12 +30,6 @@ def severity_series_export(spark: SparkSession, reports: DataFrame, path: str) -
     severity goes to the default partition folder and reads back as NULL.
     """
     counts = state_severity_counts(reports).select("state", "severity", "n")
-    (
-        counts.write.mode("overwrite")
-        .partitionBy("severity")
-        .option("header", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    write_series(counts, "severity", path)
     back = read_report(spark, path, "state string, n bigint, severity int")
     return back.select("state", "severity", "n")

@@ -51,3 +51,11 @@ def require_absent(spark: SparkSession, paths: list[str]) -> None:
     taken = [p for p in paths if path_exists(spark, p)]
     if taken:
         raise FileExistsError(f"output already exists: {taken}")
+
+
+def write_series(df: DataFrame, key: str, path: str) -> None:
+    """Write one CSV folder (with a header) per value of ``key``, replacing earlier output.
+
+    A NULL key goes to the default partition folder and reads back as NULL.
+    """
+    df.write.mode("overwrite").partitionBy(key).option("header", True).option("escape", '"').csv(path)

@@ -42,3 +42,8 @@ def parse_export(export: DataFrame) -> DataFrame:
         count.alias("n"),
         parse_hotspot_text("blind_spots").alias("hotspots"),
     )
+
+
+def write_points(points: DataFrame, path: str) -> None:
+    """Write flat hotspot points as CSV with a header, replacing earlier output."""
+    points.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)

@@ -19,6 +19,7 @@ from roadlens.schema import (
     ROAD_FEATURE_COLUMNS,
     TIMESTAMP_COLUMNS,
     TYPED_COLUMNS,
+    UNUSED_COLUMNS,
 )
 
 REPORTS_TABLE = "accident_reports"
@@ -142,3 +143,8 @@ def _duckdb_typed_select() -> str:
 # DuckDB SQL for the typed reports over a view named accident_reports; the
 # reference form every report's SQL starts from.
 TYPED_REPORTS_SQL = _duckdb_typed_select()
+
+
+def drop_unused(raw: DataFrame) -> DataFrame:
+    """Raw reports without the nine columns no report uses."""
+    return raw.drop(*UNUSED_COLUMNS)
