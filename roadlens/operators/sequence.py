@@ -90,7 +90,9 @@ def step_distances(sequenced: DataFrame) -> DataFrame:
     return sequenced.withColumn("km", haversine_km("prev_lat", "prev_lng", "lat", "lng"))
 
 
-def cut_triples(sequenced: DataFrame, group_cols: Sequence[str], size: int = 3) -> DataFrame:
+def cut_triples(
+    sequenced: DataFrame, group_cols: Sequence[str], size: int = 3, first_time_col: str | None = None
+) -> DataFrame:
     """Cut each group's numbered points into consecutive, non-overlapping chunks of ``size``.
 
     Returns one row per complete chunk: the group columns, ``chunk``
@@ -98,6 +100,8 @@ def cut_triples(sequenced: DataFrame, group_cols: Sequence[str], size: int = 3)
     to ``lat<size>, lng<size>`` and the step distances ``km1`` to
     ``km<size-1>`` between consecutive points. Incomplete trailing chunks are
     dropped. Chunks are tiny and spread evenly, whatever the group sizes.
+    With ``first_time_col``, the first point's value of that column is kept
+    as ``first_time``.
     """
     slot = (F.col("pos") % size).cast("int")
     chunked = sequenced.withColumn("chunk", (F.col("pos") / size).cast("bigint")).withColumn("_slot", slot)
@@ -105,6 +109,8 @@ def cut_triples(sequenced: DataFrame, group_cols: Sequence[str], size: int = 3)
     for i in range(size):
         coords.append(F.max(F.when(F.col("_slot") == i, F.col("lat"))).alias(f"lat{i + 1}"))
         coords.append(F.max(F.when(F.col("_slot") == i, F.col("lng"))).alias(f"lng{i + 1}"))
+    if first_time_col:
+        coords.append(F.max(F.when(F.col("_slot") == 0, F.col(first_time_col))).alias("first_time"))
     grouped = chunked.groupBy(*group_cols, "chunk").agg(F.count(F.lit(1)).alias("_n"), *coords)
     kms = [
         haversine_km(f"lat{i}", f"lng{i}", f"lat{i + 1}", f"lng{i + 1}").alias(f"km{i}") for i in range(1, size)
@@ -114,6 +120,7 @@ def cut_triples(sequenced: DataFrame, group_cols: Sequence[str], size: int = 3)
         F.col("chunk").cast("int").alias("chunk"),
         *(F.col(f"{a}{i}") for i in range(1, size + 1) for a in ("lat", "lng")),
         *kms,
+        *([F.col("first_time")] if first_time_col else []),
     )
 
 

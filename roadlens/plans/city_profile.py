@@ -171,3 +171,18 @@ parts AS (
 SELECT day_part,
   {", ".join(f"CAST(sum(n) FILTER (WHERE severity = {s}) AS BIGINT) AS severity_{s}" for s in range(1, 5))}
 FROM parts WHERE day_part IS NOT NULL AND severity IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+
+def severity_by_road_feature(reports: DataFrame) -> DataFrame:
+    """Accidents near each road feature, per severity level (NULL a group); zero counts kept.
+
+    One aggregate with a conditional count per feature, then unpivoted: the
+    table is scanned once.
+    """
+    return count_flags(reports, ["severity"], ROAD_FEATURE_COLUMNS, ROAD_FEATURES, "feature").select(
+        "feature", "severity", "n"
+    )
+
+
+SEVERITY_BY_ROAD_FEATURE_SQL = f"""{_WITH}
+SELECT feature, severity, n FROM ({_feature_union_sql("", "severity")})"""

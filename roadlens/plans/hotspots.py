@@ -231,3 +231,41 @@ SELECT p.city, p.street, p.id, p.start_time, CAST(p.pos AS INTEGER) AS pos, p.la
 FROM points p LEFT JOIN points q
   ON q.city IS NOT DISTINCT FROM p.city AND q.street IS NOT DISTINCT FROM p.street AND q.pos = p.pos - 1"""
 
+
+
+def street_hotspot_trend(
+    reports: DataFrame, k: int = HOTSPOT_STREETS, max_step_km: float = HOTSPOT_MAX_STEP_KM
+) -> DataFrame:
+    """Qualifying hotspot triples of the busiest streets per calendar year of the triple's first point.
+
+    Shows whether a street's hotspots are new or persistent. A triple whose
+    first point has no start time counts under a NULL year.
+    """
+    top = busiest_streets(reports, k)
+    points = keep_keys(street_points(reports), top, STREET, bounded_by=k)
+    triples = qualifying(
+        cut_triples(sequence_points(points, STREET), STREET, HOTSPOT_SIZE, first_time_col="start_time"),
+        max_step_km,
+        HOTSPOT_SIZE,
+    )
+    return triples.groupBy(*STREET, F.year("first_time").alias("year")).agg(
+        F.count(F.lit(1)).alias("triples")
+    ).orderBy(F.col("city").asc_nulls_last(), F.col("street").asc_nulls_last(), F.col("year").asc_nulls_last())
+
+
+STREET_HOTSPOT_TREND_SQL = f"""{_WITH},
+top AS (
+  SELECT city, street FROM typed_reports GROUP BY 1, 2
+  ORDER BY count(*) DESC, city NULLS LAST, street NULLS LAST LIMIT 100),
+top_reports AS (
+  SELECT r.* FROM typed_reports r JOIN top t
+  ON r.city IS NOT DISTINCT FROM t.city AND r.street IS NOT DISTINCT FROM t.street),
+{_ORDERED_POINTS_SQL.format(source="top_reports")},
+firsts AS (
+  SELECT city, street, pos // 3 AS chunk, start_time FROM points WHERE pos % 3 = 0),
+{_TRIPLES_SQL}
+SELECT s.city, s.street, CAST(year(f.start_time) AS INTEGER) AS year, count(*) AS triples
+FROM scored s JOIN firsts f
+  ON f.city IS NOT DISTINCT FROM s.city AND f.street IS NOT DISTINCT FROM s.street AND f.chunk = s.chunk
+WHERE s.km1 <= 9.995 AND s.km2 <= 9.995
+GROUP BY 1, 2, 3"""

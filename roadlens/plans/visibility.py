@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.labels import is_high_band, is_low_band
-from roadlens.operators.counting import count_by
+from roadlens.operators.counting import count_by, count_matrix
 from roadlens.operators.filters import is_low_visibility, low_visibility
 from roadlens.schema import LOW_VISIBILITY_MILES
 from roadlens.sources.reports import TYPED_REPORTS_SQL
@@ -83,3 +83,39 @@ SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTE
 FROM typed_reports WHERE visibility_mi <= 5.0 AND severity IN (1, 2, 3, 4)
 GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
 
+
+
+# Visibility bands in miles: [0, 1), [1, 3), [3, 5], (5, 10), [10, ...); band 3 ends at the low-visibility limit.
+VISIBILITY_BANDS = ("under_1", "1_to_3", "3_to_5", "5_to_10", "10_plus")
+
+
+def visibility_band(visibility: str = "visibility_mi"):
+    """Name of the visibility band of a reading; NULL stays NULL."""
+    v = F.col(visibility)
+    return (
+        F.when(v < 1, "under_1").when(v < 3, "1_to_3").when(v <= 5, "3_to_5").when(v < 10, "5_to_10")
+        .when(v >= 10, "10_plus")
+    )
+
+
+def weather_visibility_bands(reports: DataFrame) -> DataFrame:
+    """Accidents per weather condition (NULL a group) and visibility band, laid out as a grid.
+
+    One row per weather condition with at least one reading in a band; a
+    cell is NULL when the condition has no accident in that band.
+    """
+    banded = count_by(reports.where(F.col("visibility_mi").isNotNull()), "weather_condition", visibility_band().alias("band"))
+    return count_matrix(
+        banded, "weather_condition", "band", VISIBILITY_BANDS, tuple(f"vis_{b}" for b in VISIBILITY_BANDS)
+    ).orderBy(F.col("weather_condition").asc_nulls_last())
+
+
+WEATHER_VISIBILITY_BANDS_SQL = f"""{_WITH},
+banded AS (
+  SELECT weather_condition,
+    CASE WHEN visibility_mi < 1 THEN 'under_1' WHEN visibility_mi < 3 THEN '1_to_3'
+      WHEN visibility_mi <= 5 THEN '3_to_5' WHEN visibility_mi < 10 THEN '5_to_10' ELSE '10_plus' END AS band
+  FROM typed_reports WHERE visibility_mi IS NOT NULL)
+SELECT weather_condition,
+  {", ".join(f"CAST(sum(1) FILTER (WHERE band = '{b}') AS BIGINT) AS vis_{b}" for b in VISIBILITY_BANDS)}
+FROM banded GROUP BY 1"""

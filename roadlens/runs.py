@@ -342,3 +342,15 @@ def monthly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accident_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.accident_zone_clusters(load_reports(spark, tables_dir))
+
+
+def severity_by_road_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return city_profile.severity_by_road_feature(load_reports(spark, tables_dir))
+
+
+def weather_visibility_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visibility.weather_visibility_bands(load_reports(spark, tables_dir))
+
+
+def street_hotspot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.street_hotspot_trend(load_reports(spark, tables_dir))

@@ -21,6 +21,7 @@ SQL_CASES = {
     "hotspot_points": hotspots.HOTSPOT_POINTS_SQL,
     "all_street_hotspots": hotspots.ALL_STREET_HOTSPOTS_SQL,
     "street_step_distances": hotspots.STREET_STEP_DISTANCES_SQL,
+    "street_hotspot_trend": hotspots.STREET_HOTSPOT_TREND_SQL,
 }
 
 

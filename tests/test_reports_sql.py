@@ -50,6 +50,8 @@ CASES = {
     "city_weather_light_hour_counts": city_profile.CITY_WEATHER_LIGHT_HOUR_COUNTS_SQL,
     "weather_day_part_matrix": city_profile.WEATHER_DAY_PART_MATRIX_SQL,
     "day_part_severity_matrix": city_profile.DAY_PART_SEVERITY_MATRIX_SQL,
+    "severity_by_road_feature": city_profile.SEVERITY_BY_ROAD_FEATURE_SQL,
+    "weather_visibility_bands": visibility.WEATHER_VISIBILITY_BANDS_SQL,
 }
 
 
