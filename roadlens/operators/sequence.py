@@ -55,27 +55,35 @@ def sequence_points(
     ``lat`` and ``lng`` columns.
     """
     order = point_order(time_col, tie_cols)
-    keyed = points.withColumn("_g", F.struct(*group_cols)).withColumn("_b", hour_bucket(time_col))
-    local_w = Window.partitionBy("_g", "_b").orderBy(*order)
+    # Points without a time all sort last, ordered by the first tie column;
+    # a prefix of it keeps that order, so it splits them into sub-buckets.
+    untimed_part = F.when(F.col(time_col).isNull(), F.substring(F.col(tie_cols[0]).cast("string"), 1, 8))
+    keyed = (
+        points.withColumn("_g", F.struct(*group_cols))
+        .withColumn("_b", hour_bucket(time_col))
+        .withColumn("_s", F.coalesce(untimed_part, F.lit("")))
+    )
+    local_w = Window.partitionBy("_g", "_b", "_s").orderBy(*order)
     local = (
         keyed.withColumn("_local", F.row_number().over(local_w) - 1)
         .withColumn("_lag_lat", F.lag("lat").over(local_w))
         .withColumn("_lag_lng", F.lag("lng").over(local_w))
     )
-    buckets = local.groupBy("_g", "_b").agg(
+    buckets = local.groupBy("_g", "_b", "_s").agg(
         F.count(F.lit(1)).alias("_size"),
         F.max_by(F.struct(F.col("lat").alias("lat"), F.col("lng").alias("lng")), "_local").alias("_last"),
     )
-    before = Window.partitionBy("_g").orderBy("_b")
+    before = Window.partitionBy("_g").orderBy("_b", "_s")
     offsets = buckets.select(
         "_g",
         "_b",
+        "_s",
         F.coalesce(
             F.sum("_size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
         F.lag("_last").over(before).alias("_prev_last"),
     )
-    joined = local.join(offsets, ["_g", "_b"])
+    joined = local.join(offsets, ["_g", "_b", "_s"])
     first_in_bucket = F.col("_local") == 0
     return joined.select(
         *points.columns,

@@ -98,6 +98,17 @@ def test_numbering_spans_hour_buckets(spark):
     assert all(r["km"] is not None for r in steps[1:])
 
 
+def test_untimed_points_follow_id_order_across_sub_buckets(spark):
+    """Points without a start time come last, in id order, even when their ids fall in different sub-buckets."""
+    timed = [(f"T-{i}", "C", "S", datetime(2020, 1, 1, i), 1.0, 2.0) for i in range(3)]
+    ids = [f"{p}-{n:04d}-x" for p in ("A", "AB", "B", "Z9") for n in (7, 12, 300)] + ["A", "Zz"]
+    untimed = [(i, "C", "S", None, 1.0, 2.0) for i in ids]
+    df = spark.createDataFrame(timed + untimed, REPORT_DDL)
+    steps = hotspots.street_step_distances(df).orderBy("pos").collect()
+    assert [r["id"] for r in steps] == [t[0] for t in timed] + sorted(ids)
+    assert [r["pos"] for r in steps] == list(range(len(steps)))
+
+
 def test_street_point_lists_brute_force(spark, odd_dir):
     reports = load_reports(spark, odd_dir)
     got = {(r["city"], r["street"]): (r["n"], [(p["lat"], p["lng"]) for p in r["points"]])
