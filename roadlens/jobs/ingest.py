@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.plans.changes import current_reports
 from roadlens.plans.quality import classify_reports, dedup_reports, passing_reports, validation_failures
 from roadlens.session import run_concurrently
 from roadlens.sources.reports import read_raw_reports, typed_reports
+from roadlens.sources.updates import read_updates
 
 
 def ingest_reports(spark: SparkSession, input_path: str, output_path: str, fmt: str | None = None) -> DataFrame:
@@ -46,3 +48,16 @@ def dedup_report_table(spark: SparkSession, input_path: str, output_path: str, f
     """Collapse repeated reports to one row per id and write the result as Parquet."""
     dedup_reports(typed_reports(read_raw_reports(spark, input_path, fmt))).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+def merge_report_updates(
+    spark: SparkSession, reports_path: str, updates_path: str, current_path: str, fmt: str | None = None
+) -> DataFrame:
+    """Apply the change feed to the raw reports and write the current reports table as Parquet.
+
+    Re-sent messages count once, deleted reports are removed, inserts and
+    updates are upserted. Replaces the table at ``current_path`` and returns it.
+    """
+    reports = typed_reports(read_raw_reports(spark, reports_path, fmt))
+    current_reports(reports, read_updates(spark, updates_path)).write.mode("overwrite").parquet(current_path)
+    return spark.read.parquet(current_path)

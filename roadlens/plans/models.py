@@ -2,7 +2,8 @@
 
 All three train and score with Spark: ``pyspark.ml`` pipelines for the
 classifier and the zones, and built-in regression aggregates for the
-forecast. Nothing is collected to the driver but model coefficients.
+forecast. Nothing reaches the driver but model coefficients and one scalar
+(the last month of the data).
 """
 
 from __future__ import annotations
@@ -83,14 +84,12 @@ def severity_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
 def holdout_accuracy(scored: DataFrame) -> DataFrame:
     """Accuracy of the classifier on held-out labelled reports, beside the majority-class baseline."""
     held = scored.where(F.col("is_holdout") & F.col("severity").between(1, 4))
-    per_class = held.groupBy("severity").agg(F.count(F.lit(1)).alias("n"))
-    majority = per_class.agg(F.max("n").alias("m"))
-    stats = held.agg(
+    per_class = held.groupBy("severity").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("severity") == F.col("predicted_severity")).alias("correct"),
     )
-    return stats.crossJoin(majority).select(
-        (F.col("correct") / F.col("n")).alias("accuracy"), (F.col("m") / F.col("n")).alias("baseline")
+    return per_class.agg(
+        (F.sum("correct") / F.sum("n")).alias("accuracy"), (F.max("n") / F.sum("n")).alias("baseline")
     )
 
 
@@ -113,9 +112,10 @@ def monthly_count_forecast(reports: DataFrame, horizon: int = 12) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     span = monthly.groupBy("state").agg(F.min("t").alias("first_t"))
-    last_t = monthly.agg(F.max("t").alias("last_t"))
-    grid = span.crossJoin(last_t).select(
-        "state", "last_t", F.explode(F.sequence("first_t", "last_t")).alias("t")
+    # The last month of the data: one scalar, read once.
+    last_month = monthly.agg(F.max("t")).first()[0]
+    grid = span.select(
+        "state", F.lit(last_month).alias("last_t"), F.explode(F.sequence("first_t", F.lit(last_month))).alias("t")
     )
     series = grid.join(monthly, ["state", "t"], "left").select(
         "state", "t", "last_t", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n")

@@ -258,7 +258,12 @@ def parse_hotspot_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_report_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.current_reports(load_reports(spark, tables_dir), load_updates(spark, tables_dir))
+    return ingest.merge_report_updates(
+        spark,
+        table_path(tables_dir, REPORTS_TABLE),
+        table_path(tables_dir, UPDATES_TABLE),
+        new_work_dir(spark, "current-reports"),
+    )
 
 
 def update_latency_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:

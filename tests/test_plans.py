@@ -67,7 +67,7 @@ def test_hotspots_broadcast_only_the_top_streets(spark, sf_small):
 
 @pytest.mark.parametrize(
     "name",
-    ["state_severity_counts", "street_hotspots", "all_street_hotspots", "street_step_distances", "apply_report_updates"],
+    ["state_severity_counts", "street_hotspots", "all_street_hotspots", "street_step_distances"],
 )
 def test_results_do_not_depend_on_partitioning(spark, odd_dir, name, monkeypatch):
     import roadlens.runs as run_module
@@ -83,3 +83,13 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir, name, monkeypatch
 
     monkeypatch.setattr(run_module, "load_reports", shuffled)
     assert norm(getattr(runs, name)(spark, odd_dir)) == original
+
+
+def test_change_merge_does_not_depend_on_partitioning(spark, odd_dir):
+    from roadlens.plans.changes import current_reports
+    from roadlens.sources.updates import load_updates
+
+    reports, updates = load_reports(spark, odd_dir), load_updates(spark, odd_dir)
+    original = Counter(repr(tuple(r)) for r in current_reports(reports, updates).collect())
+    shuffled = current_reports(reports.repartition(11), updates.repartition(5).sortWithinPartitions("received_at"))
+    assert Counter(repr(tuple(r)) for r in shuffled.collect()) == original
