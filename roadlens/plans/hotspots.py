@@ -75,7 +75,10 @@ def street_hotspots(
         F.array_sort(F.collect_list(F.struct("chunk", _triple_array(size).alias("points")))).alias("_l")
     )
     t, l = top.alias("t"), lists.alias("l")
-    joined = t.join(F.broadcast(l), null_safe_condition(t, l, STREET), "left")
+    # At most k rows on each side, but a busy street's list can be large, so
+    # no broadcast is forced here; adaptive execution broadcasts it only if
+    # its measured size is small.
+    joined = t.join(l, null_safe_condition(t, l, STREET), "left")
     hotspots = F.coalesce(
         F.transform(F.col("l._l"), lambda x: x["points"]), F.array().cast(POINT_TYPE)
     )
