@@ -12,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from roadlens.session import path_exists
 
+# How every report is written: RFC 4180 quoting, and text kept exactly as it
+# is (Spark's writer would otherwise trim leading and trailing spaces, and
+# `Oak St ` is not `Oak St`).
+CSV_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write one CSV file with a header into ``path``, replacing earlier output.
@@ -25,14 +30,14 @@ def write_report(df: DataFrame, path: str) -> None:
         df.coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
-        .option("escape", '"')
+        .options(**CSV_WRITE_OPTIONS)
         .csv(path)
     )
 
 
 def write_table(df: DataFrame, path: str, header: bool = False) -> None:
     """Write multi-part CSV, headerless by default; fails if ``path`` already exists."""
-    df.write.mode("errorifexists").option("header", header).option("escape", '"').csv(path)
+    df.write.mode("errorifexists").option("header", header).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: str | StructType, header: bool = True) -> DataFrame:
@@ -58,4 +63,4 @@ def write_series(df: DataFrame, key: str, path: str) -> None:
 
     A NULL key goes to the default partition folder and reads back as NULL.
     """
-    df.write.mode("overwrite").partitionBy(key).option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").partitionBy(key).option("header", True).options(**CSV_WRITE_OPTIONS).csv(path)

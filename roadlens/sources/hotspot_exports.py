@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import parse_hotspot_text
+from roadlens.sources.csv import CSV_WRITE_OPTIONS
 from roadlens.sources.reports import table_path
 
 EXPORTS_TABLE = "hotspot_exports"
@@ -46,4 +47,4 @@ def parse_export(export: DataFrame) -> DataFrame:
 
 def write_points(points: DataFrame, path: str) -> None:
     """Write flat hotspot points as CSV with a header, replacing earlier output."""
-    points.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    points.write.mode("overwrite").option("header", True).options(**CSV_WRITE_OPTIONS).csv(path)

@@ -41,12 +41,16 @@ def _infer_format(path: str) -> str:
     return "parquet" if path.rstrip("/").endswith(".parquet") else "csv"
 
 
-def read_raw_reports(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_raw_reports(
+    spark: SparkSession, path: str, fmt: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read raw reports as text, binding columns by header name.
 
     CSV is read with a header and no type inference; Parquet is read as is.
     Headers are normalised to snake_case, so both `Start_Time` and
-    `start_time` bind. Missing columns fail loudly.
+    `start_time` bind. Missing columns fail loudly. ``multi_line`` allows
+    quoted values with line breaks, at the price of reading each CSV file in
+    one task; leave it off for feeds without them so large files split.
     """
     fmt = fmt or _infer_format(path)
     if fmt == "csv":
@@ -54,6 +58,7 @@ def read_raw_reports(spark: SparkSession, path: str, fmt: str | None = None) ->
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
+            .option("multiLine", multi_line)
             .csv(path)
         )
     else:

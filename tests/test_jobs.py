@@ -172,3 +172,48 @@ def test_point_extraction_job(spark, odd_dir):
             expected[(r["city"], r["street"], lat, lng)] += 1
     assert rejected == bad
     assert Counter(map(tuple, points.collect())) == expected
+
+
+def test_csv_feed_ingests_like_parquet(spark, odd_dir):
+    """The whole dirty table, written as CSV with a header, types exactly as the Parquet copy does."""
+    folder = _scratch()
+    feed = os.path.join(folder, "feed")
+    from roadlens.sources.csv import CSV_WRITE_OPTIONS
+
+    spark.read.parquet(table_path(odd_dir, "accident_reports")).write.option("header", True).options(**CSV_WRITE_OPTIONS).csv(feed)
+    from_csv = ingest.ingest_reports(spark, feed, os.path.join(folder, "typed"), fmt="csv")
+    from_parquet = load_reports(spark, odd_dir)
+    assert Counter(tuple(r) for r in from_csv.collect()) == Counter(tuple(r) for r in from_parquet.collect())
+
+
+def test_csv_values_with_commas_quotes_and_line_breaks(spark):
+    """A made-up row whose description holds a comma, quotes and a line break."""
+    from roadlens.schema import RAW_COLUMNS
+    from roadlens.sources.reports import read_raw_reports
+
+    folder = _scratch()
+    path = os.path.join(folder, "feed.csv")
+    values = dict.fromkeys(RAW_COLUMNS, "")
+    values.update(id="A-9", description='Lane closed, "right" side\nuse detour', state="TX")
+
+    def quote(v):
+        return '"' + v.replace('"', '""') + '"' if any(c in v for c in ',"\n') else v
+
+    with open(path, "w") as f:
+        f.write(",".join(RAW_COLUMNS) + "\n")
+        f.write(",".join(quote(values[c]) for c in RAW_COLUMNS) + "\n")
+    row = read_raw_reports(spark, path, multi_line=True).first()
+    assert row["description"] == 'Lane closed, "right" side\nuse detour'
+    assert row["state"] == "TX"
+
+
+def test_report_csv_keeps_outer_spaces(spark):
+    """Street texts that differ only by a trailing space stay distinct after a CSV round trip."""
+    from roadlens.sources.csv import read_report, write_report
+
+    path = os.path.join(_scratch(), "streets")
+    df = spark.createDataFrame([("Oak St", 2), ("Oak St ", 1), (" Oak St", 1)], "street string, n bigint")
+    write_report(df, path)
+    assert sorted(tuple(r) for r in read_report(spark, path, "street string, n bigint").collect()) == sorted(
+        tuple(r) for r in df.collect()
+    )
