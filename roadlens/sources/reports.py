@@ -146,7 +146,7 @@ def _duckdb_typed_select() -> str:
 
 
 # DuckDB SQL for the typed reports over a view named accident_reports; the
-# reference form every report's SQL starts from.
+# form every report's DuckDB SQL starts from.
 TYPED_REPORTS_SQL = _duckdb_typed_select()
 
 

@@ -1,4 +1,4 @@
-"""Hotspot detection: reference SQL, hand-made street cases and brute-force checks."""
+"""Hotspot detection: DuckDB SQL, hand-made street cases and brute-force checks."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ def test_duplicate_points_are_kept(spark):
     assert sorted(r["lat"] for r in pts.collect()) == [0, 0, 0, 5, 5, 5]
 
 
-def test_haversine_reference_distances(spark):
+def test_haversine_known_distances(spark):
     df = spark.createDataFrame(
         [(0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 0.0, 180.0), (0.0, None, 1.0, 0.0)],
         "a double, b double, c double, d double",

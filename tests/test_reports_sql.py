@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows as that SQL run by DuckDB.
+"""Every report with DuckDB SQL beside it gives the same rows as that SQL run by DuckDB.
 
 Runs over the smallest tables and over the table copy with nulls, repeated
 rows and repeated keys.
