@@ -272,3 +272,25 @@ FROM scored s JOIN firsts f
   ON f.city IS NOT DISTINCT FROM s.city AND f.street IS NOT DISTINCT FROM s.street AND f.chunk = s.chunk
 WHERE s.km1 <= 9.995 AND s.km2 <= 9.995
 GROUP BY 1, 2, 3"""
+
+
+def street_point_chunks(reports: DataFrame, chunk_size: int = 1000) -> DataFrame:
+    """Every street's ordered points in consecutive chunks of at most ``chunk_size``.
+
+    The same points in the same order as ``street_point_lists``, but no row
+    holds more than ``chunk_size`` points, so a street with a huge share of
+    the table becomes many bounded rows. Returns city, street, chunk (from
+    0), first_pos (the number of the chunk's first point) and points.
+    """
+    seq = sequence_points(street_points(reports), STREET)
+    chunked = seq.withColumn("chunk", (F.col("pos") / chunk_size).cast("bigint"))
+    grouped = chunked.groupBy(*STREET, "chunk").agg(
+        F.min("pos").alias("first_pos"),
+        F.array_sort(F.collect_list(F.struct("pos", "lat", "lng"))).alias("_pts"),
+    )
+    return grouped.select(
+        *STREET,
+        "chunk",
+        "first_pos",
+        F.transform("_pts", lambda p: F.struct(p["lat"].alias("lat"), p["lng"].alias("lng"))).alias("points"),
+    )

@@ -359,3 +359,7 @@ def weather_visibility_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def street_hotspot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspots.street_hotspot_trend(load_reports(spark, tables_dir))
+
+
+def street_point_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.street_point_chunks(load_reports(spark, tables_dir))

@@ -147,3 +147,15 @@ def test_street_hotspots_consistent_with_triples(spark, odd_dir):
     for r in lists.collect():
         assert r["triples"] == per_street.get((r["city"], r["street"]), 0)
     assert lists.agg(F.sum("triples")).first()[0] * 3 == hotspots.hotspot_points(reports).count()
+
+
+def test_point_chunks_reassemble_point_lists(spark, odd_dir):
+    reports = load_reports(spark, odd_dir)
+    lists = {(r["city"], r["street"]): [(p["lat"], p["lng"]) for p in r["points"]]
+             for r in hotspots.street_point_lists(reports).collect() if r["points"]}
+    chunks: dict = {}
+    for r in hotspots.street_point_chunks(reports, chunk_size=7).collect():
+        assert len(r["points"]) <= 7 and r["first_pos"] == r["chunk"] * 7
+        chunks.setdefault((r["city"], r["street"]), []).append((r["chunk"], [(p["lat"], p["lng"]) for p in r["points"]]))
+    rebuilt = {k: [pt for _, pts in sorted(v) for pt in pts] for k, v in chunks.items()}
+    assert rebuilt == lists
