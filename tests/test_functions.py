@@ -119,6 +119,8 @@ TIME_DEPENDENT = (
     "hotspot_triples",
     "nearby_accident_pairs",
     "update_latency_by_source",
+    "stream_hourly_city_windows",
+    "stream_late_update_quarantine",
 )
 
 
