@@ -86,6 +86,7 @@ def test_low_visibility_is_inclusive(spark):
 
 
 def test_bad_text_becomes_null_without_error(spark):
+    # A made-up raw row whose every value is the unconvertible text "x".
     values = dict.fromkeys(RAW_COLUMNS, "x")
     values.update(amenity="True", bump="False")
     raw = spark.createDataFrame([tuple(values[c] for c in RAW_COLUMNS)], ", ".join(f"{c} string" for c in RAW_COLUMNS))

@@ -33,7 +33,10 @@ def test_ingest_matches_typed_sql(spark, odd_dir):
 
 
 def test_ingest_binds_csv_by_header_name(spark):
-    """A CSV feed with original header names, reordered columns and bad values is typed by name."""
+    """A CSV feed with original header names, reordered columns and bad values is typed by name.
+
+    The feed is made up for the test.
+    """
     folder = _scratch()
     path = os.path.join(folder, "feed.csv")
     from roadlens.schema import RAW_COLUMNS
