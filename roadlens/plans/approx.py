@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.time import minutes_between
+from roadlens.functions.time import day_part, minutes_between, nearest_hour
 from roadlens.operators.counting import count_by, top_k
 from roadlens.operators.filters import require
 from roadlens.sources.reports import TYPED_REPORTS_SQL
@@ -58,3 +58,25 @@ def approx_top_cities(reports: DataFrame, k: int = 20) -> DataFrame:
 APPROX_TOP_CITIES_SQL = f"""WITH typed_reports AS ({TYPED_REPORTS_SQL})
 SELECT city, CAST(count(*) AS DOUBLE) AS n_est FROM typed_reports WHERE city IS NOT NULL
 GROUP BY city ORDER BY count(*) DESC, city LIMIT 20"""
+
+
+def city_duration_profile(reports: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Per city and day part (nearest hour): accidents with a valid time span and their median duration.
+
+    Shows where accidents take longest to clear. The median comes from a
+    quantile sketch, so it is within ``n / accuracy`` ranks of the exact one.
+    """
+    spans = reports.where(
+        F.col("city").isNotNull()
+        & F.col("start_time").isNotNull()
+        & F.col("end_time").isNotNull()
+        & (F.col("end_time") >= F.col("start_time"))
+    ).select(
+        "city",
+        day_part(nearest_hour("start_time")).alias("day_part"),
+        minutes_between("start_time", "end_time").alias("minutes"),
+    )
+    return spans.groupBy("city", "day_part").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes"),
+    ).orderBy("city", "day_part")

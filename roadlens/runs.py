@@ -363,3 +363,7 @@ def street_hotspot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def street_point_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspots.street_point_chunks(load_reports(spark, tables_dir))
+
+
+def city_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.city_duration_profile(load_reports(spark, tables_dir))

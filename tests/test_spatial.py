@@ -110,3 +110,24 @@ def test_approx_top_cities_counts_close(spark, odd_dir):
     for r in rows:
         assert abs(r["n_est"] - exact[r["city"]]) <= 0.01 * exact[r["city"]]
         assert exact[r["city"]] >= 0.98 * twentieth
+
+
+def test_city_duration_profile_median_ranks(spark, odd_dir):
+    from datetime import timedelta
+
+    got = {(r["city"], r["day_part"]): (r["n"], r["median_minutes"]) for r in runs.city_duration_profile(spark, odd_dir).collect()}
+    groups: dict = {}
+    for r in load_reports(spark, odd_dir).collect():
+        if r["city"] is None or r["start_time"] is None or r["end_time"] is None or r["end_time"] < r["start_time"]:
+            continue
+        hour = (r["start_time"] + timedelta(minutes=30)).hour
+        part = ("Early Morning" if 5 <= hour <= 8 else "Late Morning" if 9 <= hour <= 12 else "Early Afternoon"
+                if 13 <= hour <= 15 else "Late Afternoon" if 16 <= hour <= 17 else "Early Evening" if 18 <= hour <= 20 else "Night")
+        groups.setdefault((r["city"], part), []).append((r["end_time"] - r["start_time"]).total_seconds() / 60)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n, median = got[key]
+        assert n == len(values)
+        ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, median, abs_tol=1e-9)]
+        assert ranks and min(abs(r - 0.5 * n) for r in ranks) <= max(1.0, 0.01 * n) + 1
