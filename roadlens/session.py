@@ -79,3 +79,11 @@ def run_concurrently(actions, max_workers: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         futures = [pool.submit(action) for action in actions]
         return [f.result() for f in futures]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing file (rather than a folder)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())

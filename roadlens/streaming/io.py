@@ -15,11 +15,11 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlens.session import path_exists
+from roadlens.session import is_file, path_exists
 
 
 def stream_files(
@@ -38,8 +38,8 @@ def stream_files(
         reader = reader.option("header", True).option("escape", '"')
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = posixpath.split(path.rstrip("/"))
-    if "." in name:
+    if is_file(spark, path):
+        folder, name = posixpath.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.load(path)
@@ -65,9 +65,6 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], schem
     if not path_exists(spark, out_dir):
         return spark.createDataFrame([], schema)
     batches = spark.read.parquet(out_dir)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        batches.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .select(*schema.fieldNames())
-    )
+    values = [c for c in schema.fieldNames() if c not in keys]
+    newest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *(F.col(f"_v.{c}").alias(c) for c in values)).select(*schema.fieldNames())
