@@ -1,24 +1,25 @@
 """Applying the streamed change feed to the reports as messages arrive.
 
 Messages can arrive late and out of order, yet they apply in order of
-(sent_at, update_id). So each micro-batch does not patch rows in place: it
+(sent_at, update_id). So a micro-batch does not patch rows in place: it
 appends its messages to a message log and recomputes the current state of
-the ids it touched from their base row and all their logged messages, with
-the same operator as the batch merge. The result is independent of arrival
-order and batching.
+just the ids it touched, from their base row and all their logged messages,
+with the same operator as the batch merge. The result is independent of
+arrival order and batching.
 
-Tables are bucketed by a hash of the id, so a batch rereads and rewrites
-only the buckets it touched:
+The current table is kept merge-on-read, in three folders bucketed by a hash
+of the id:
 
 * ``base/bucket=<b>``: the starting reports, one row per id, written once.
 * ``log/epoch=<e>/bucket=<b>``: the unique messages of batch ``e``.
-* ``current/epoch=<e>/bucket=<b>``: a new version of bucket ``b``.
-* ``manifest/epoch=<e>``: the buckets batch ``e`` rewrote, written last.
-
-A bucket's current version is its newest manifest entry, or its base rows
-if it was never touched. Every write of a batch goes to folders named by
-the batch id, in overwrite mode, so a batch re-run after a failure redoes
-exactly the same work.
+* ``delta/epoch=<e>/bucket=<b>``: the recomputed rows of the ids batch ``e``
+  touched, with ``present`` false for ids that no longer exist.
+
+A batch writes only rows of ids it touched and reads only the buckets they
+fall in; it never rewrites the table. The current table is the newest delta
+row of each id, or its base row if no batch touched it. Every write of a
+batch goes to folders named by its batch id, in overwrite mode, so a batch
+re-run after a failure redoes exactly the same work.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from roadlens.sources.updates import UPDATES_SCHEMA, typed_update_values, unique
 from roadlens.streaming.io import run_until_caught_up, stream_files
 
 BUCKETS = 64
+OUTPUT_COLUMNS = (*CURRENT_COLUMNS, "last_update_id")
 
 
 def bucket_of(id_col: str = "id", buckets: int = BUCKETS):
@@ -44,7 +46,7 @@ def bucket_of(id_col: str = "id", buckets: int = BUCKETS):
 
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    return {k: f"{root}/{k}" for k in ("base", "log", "current", "manifest")}
+    return {k: f"{root}/{k}" for k in ("base", "log", "delta")}
 
 
 def _write_base(spark: SparkSession, reports_path: str, base_dir: str, buckets: int) -> None:
@@ -55,41 +57,10 @@ def _write_base(spark: SparkSession, reports_path: str, base_dir: str, buckets:
     base.withColumn("bucket", bucket_of(buckets=buckets)).write.mode("overwrite").partitionBy("bucket").parquet(base_dir)
 
 
-def _latest_versions(spark: SparkSession, manifest_dir: str, before_epoch: int | None) -> dict[int, int]:
-    """Newest epoch per rewritten bucket, from the manifest (one small row per bucket and batch)."""
-    if not path_exists(spark, manifest_dir):
-        return {}
-    manifest = spark.read.parquet(manifest_dir)
-    if before_epoch is not None:
-        manifest = manifest.where(F.col("epoch") < before_epoch)
-    rows = manifest.groupBy("bucket").agg(F.max("epoch").alias("epoch")).collect()
-    return {r["bucket"]: r["epoch"] for r in rows}
-
-
-def read_current(
-    spark: SparkSession,
-    root: str,
-    buckets: list[int] | None = None,
-    before_epoch: int | None = None,
-    bucket_count: int = BUCKETS,
-) -> DataFrame:
-    """Current reports (optionally only some buckets, as of before a given batch)."""
-    paths = _paths(root)
-    versions = _latest_versions(spark, paths["manifest"], before_epoch)
-    wanted = set(range(bucket_count)) if buckets is None else set(buckets)
-    base = spark.read.parquet(paths["base"])
-    untouched = sorted(wanted - set(versions))
-    parts = [base.where(F.col("bucket").isin(untouched)).drop("bucket")] if untouched else []
-    for bucket in sorted(wanted & set(versions)):
-        folder = f"{paths['current']}/epoch={versions[bucket]}/bucket={bucket}"
-        if path_exists(spark, folder):
-            parts.append(spark.read.schema(base.drop("bucket").schema).parquet(folder))
-    if not parts:
-        return spark.createDataFrame([], base.drop("bucket").schema)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+def _unique_typed(history: DataFrame) -> DataFrame:
+    """Logged messages are typed already; copies sent again in later batches still count once."""
+    first_seen = F.min_by(F.struct(*[c for c in history.columns if c != "update_id"]), "received_at")
+    return history.groupBy("update_id").agg(first_seen.alias("m")).select("update_id", "m.*")
 
 
 def _apply_batch(spark: SparkSession, root: str, buckets: int):
@@ -99,35 +70,51 @@ def _apply_batch(spark: SparkSession, root: str, buckets: int):
         messages = typed_update_values(unique_messages(batch)).withColumn("bucket", bucket_of(buckets=buckets))
         messages.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths['log']}/epoch={epoch}")
         logged = spark.read.parquet(f"{paths['log']}/epoch={epoch}")
+        # At most one row per bucket: the buckets this batch touched.
         touched = sorted(r["bucket"] for r in logged.select("bucket").distinct().collect())
-        if touched:
-            history = (
-                spark.read.parquet(paths["log"])
-                .where(F.col("bucket").isin(touched) & (F.col("epoch") <= epoch))
-                .drop("bucket", "epoch")
-            )
-            touched_ids = logged.select("id").distinct()
-            all_messages = _unique_typed(history)
-            previous = read_current(spark, root, touched, before_epoch=epoch, bucket_count=buckets)
-            base = spark.read.parquet(paths["base"]).where(F.col("bucket").isin(touched)).drop("bucket")
-            base_touched = base.join(touched_ids, "id", "left_semi").drop("last_update_id")
-            recomputed = apply_changes(
-                base_touched, all_messages.join(touched_ids, "id", "left_semi"), VALUE_FIELDS, FIXED_FIELDS
-            ).select(*CURRENT_COLUMNS, "last_update_id")
-            kept = previous.join(touched_ids, "id", "left_anti")
-            version = kept.unionByName(recomputed).withColumn("bucket", bucket_of(buckets=buckets))
-            version.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths['current']}/epoch={epoch}")
-        spark.createDataFrame([(b, epoch) for b in touched], "bucket int, epoch bigint").write.mode(
-            "overwrite"
-        ).parquet(f"{paths['manifest']}/epoch={epoch}")
+        if not touched:
+            return
+        touched_ids = logged.select("id", "bucket").distinct()
+        in_touched = F.col("bucket").isin(touched)
+        history = (
+            spark.read.parquet(paths["log"])
+            .where(in_touched & (F.col("epoch") <= epoch))
+            .join(touched_ids, ["id", "bucket"], "left_semi")
+            .drop("bucket", "epoch")
+        )
+        base = (
+            spark.read.parquet(paths["base"])
+            .where(in_touched)
+            .join(touched_ids, ["id", "bucket"], "left_semi")
+            .drop("bucket", "last_update_id")
+        )
+        recomputed = apply_changes(base, _unique_typed(history), VALUE_FIELDS, FIXED_FIELDS).select(
+            *OUTPUT_COLUMNS, F.lit(True).alias("present")
+        )
+        gone = touched_ids.join(recomputed.select("id"), "id", "left_anti").select(
+            "id", F.lit(False).alias("present")
+        )
+        delta = recomputed.unionByName(gone, allowMissingColumns=True).withColumn("bucket", bucket_of(buckets=buckets))
+        delta.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths['delta']}/epoch={epoch}")
 
     return apply
 
 
-def _unique_typed(history: DataFrame) -> DataFrame:
-    """Logged messages are typed already; copies sent again in later batches still count once."""
-    first_seen = F.min_by(F.struct(*[c for c in history.columns if c != "update_id"]), "received_at")
-    return history.groupBy("update_id").agg(first_seen.alias("m")).select("update_id", "m.*")
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current reports: each id's newest delta row, or its base row if no batch touched it.
+
+    Deleted ids (a newest delta row that is not present) are left out. The
+    newest row per id is a ``max_by`` aggregate, combined on every mapper.
+    """
+    paths = _paths(root)
+    base = spark.read.parquet(paths["base"]).select(*OUTPUT_COLUMNS)
+    if not path_exists(spark, paths["delta"]):
+        return base
+    deltas = spark.read.parquet(paths["delta"])
+    values = [c for c in OUTPUT_COLUMNS if c != "id"] + ["present"]
+    newest = deltas.groupBy("id").agg(F.max_by(F.struct(*values), "epoch").alias("_v")).select("id", "_v.*")
+    untouched = base.join(newest.select("id"), "id", "left_anti")
+    return untouched.unionByName(newest.where(F.col("present")).select(*OUTPUT_COLUMNS))
 
 
 def stream_apply_updates(
@@ -149,4 +136,4 @@ def stream_apply_updates(
         _write_base(spark, reports_path, paths["base"], buckets)
     stream = stream_files(spark, updates_source, UPDATES_SCHEMA, "parquet", max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(_apply_batch(spark, root, buckets)), checkpoint)
-    return read_current(spark, root, bucket_count=buckets).select(*CURRENT_COLUMNS, "last_update_id")
+    return read_current(spark, root)
