@@ -17,9 +17,13 @@ of the id:
 
 A batch writes only rows of ids it touched and reads only the buckets they
 fall in; it never rewrites the table. The current table is the newest delta
-row of each id, or its base row if no batch touched it. Every write of a
-batch goes to folders named by its batch id, in overwrite mode, so a batch
-re-run after a failure redoes exactly the same work.
+row of each id, or its base row if no batch touched it. Once enough deltas
+have accumulated, a snapshot of the current table (``snapshot/epoch=<e>``)
+is written, and reads start from the newest snapshot and merge only the
+deltas after it.
+
+Every write of a batch goes to folders named by its batch id, in overwrite
+mode, so a batch re-run after a failure redoes exactly the same work.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from roadlens.operators.changes import apply_changes, latest_version
 from roadlens.plans.changes import CURRENT_COLUMNS, FIXED_FIELDS, VALUE_FIELDS
 from roadlens.schema import TYPED_COLUMNS
-from roadlens.session import path_exists
+from roadlens.session import list_partition_values, path_exists
 from roadlens.sources.reports import read_raw_reports, typed_reports
 from roadlens.sources.updates import UPDATES_SCHEMA, typed_update_values, unique_messages
 from roadlens.streaming.io import run_until_caught_up, stream_files
@@ -46,7 +50,7 @@ def bucket_of(id_col: str = "id", buckets: int = BUCKETS):
 
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    return {k: f"{root}/{k}" for k in ("base", "log", "delta")}
+    return {k: f"{root}/{k}" for k in ("base", "log", "delta", "snapshot")}
 
 
 def _write_base(spark: SparkSession, reports_path: str, base_dir: str, buckets: int) -> None:
@@ -100,17 +104,30 @@ def _apply_batch(spark: SparkSession, root: str, buckets: int):
     return apply
 
 
+def _epochs(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(v) for v in list_partition_values(spark, folder, "epoch"))
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current reports: each id's newest delta row, or its base row if no batch touched it.
 
-    Deleted ids (a newest delta row that is not present) are left out. The
-    newest row per id is a ``max_by`` aggregate, combined on every mapper.
+    Reading starts from the newest snapshot, if there is one, and merges only
+    later deltas. Deleted ids (a newest delta row that is not present) are
+    left out. The newest row per id is a ``max_by`` aggregate, combined on
+    every mapper.
     """
     paths = _paths(root)
-    base = spark.read.parquet(paths["base"]).select(*OUTPUT_COLUMNS)
-    if not path_exists(spark, paths["delta"]):
+    snapshots = _epochs(spark, paths["snapshot"])
+    if snapshots:
+        base = spark.read.parquet(f"{paths['snapshot']}/epoch={snapshots[-1]}").select(*OUTPUT_COLUMNS)
+    else:
+        base = spark.read.parquet(paths["base"]).select(*OUTPUT_COLUMNS)
+    later = [e for e in _epochs(spark, paths["delta"]) if not snapshots or e > snapshots[-1]]
+    if not later:
         return base
-    deltas = spark.read.parquet(paths["delta"])
+    deltas = spark.read.option("basePath", paths["delta"]).parquet(
+        *(f"{paths['delta']}/epoch={e}" for e in later)
+    )
     values = [c for c in OUTPUT_COLUMNS if c != "id"] + ["present"]
     newest = deltas.groupBy("id").agg(F.max_by(F.struct(*values), "epoch").alias("_v")).select("id", "_v.*")
     untouched = base.join(newest.select("id"), "id", "left_anti")
@@ -125,15 +142,33 @@ def stream_apply_updates(
     checkpoint: str,
     buckets: int = BUCKETS,
     max_files_per_trigger: int | None = None,
+    snapshot_after: int = 20,
 ) -> DataFrame:
     """Apply the streamed change feed to the reports and return the current table.
 
     The base table is written once; a restarted run finds it and resumes the
-    stream from its checkpoint.
+    stream from its checkpoint. After catching up, a snapshot is written if
+    ``snapshot_after`` deltas have accumulated since the last one.
     """
     paths = _paths(root)
     if not path_exists(spark, f"{paths['base']}/_SUCCESS"):
         _write_base(spark, reports_path, paths["base"], buckets)
     stream = stream_files(spark, updates_source, UPDATES_SCHEMA, "parquet", max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(_apply_batch(spark, root, buckets)), checkpoint)
+    maybe_snapshot(spark, root, snapshot_after)
     return read_current(spark, root)
+
+
+def maybe_snapshot(spark: SparkSession, root: str, snapshot_after: int) -> bool:
+    """Write a snapshot of the current table once ``snapshot_after`` deltas have piled up since the last one.
+
+    The snapshot is named by the newest delta epoch it includes, so later
+    reads skip every delta up to it. Returns whether a snapshot was written.
+    """
+    paths = _paths(root)
+    snapshots = _epochs(spark, paths["snapshot"])
+    pending = [e for e in _epochs(spark, paths["delta"]) if not snapshots or e > snapshots[-1]]
+    if len(pending) < max(1, snapshot_after):
+        return False
+    read_current(spark, root).write.mode("overwrite").parquet(f"{paths['snapshot']}/epoch={pending[-1]}")
+    return True

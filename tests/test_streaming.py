@@ -96,3 +96,18 @@ def test_stream_apply_updates_matches_batch_merge(spark, odd_dir):
     _land(files[2:], landing)
     final = stream_changes.stream_apply_updates(spark, reports_path, landing, out, cp, buckets=8, max_files_per_trigger=1)
     assert_same_rows(final, odd_dir, changes.APPLY_REPORT_UPDATES_SQL)
+
+
+def test_stream_apply_updates_snapshot_keeps_result(spark, odd_dir):
+    """With a snapshot after every second batch, the current table still equals the batch merge."""
+    folder = tempfile.mkdtemp(prefix="roadlens-merge-")
+    files = _split_into_files(spark, table_path(odd_dir, "report_updates"), folder, 5)
+    landing, out, cp = (os.path.join(folder, d) for d in ("landing", "out", "cp"))
+    reports_path = table_path(odd_dir, "accident_reports")
+    for chunk in (files[:2], files[2:4], files[4:]):
+        _land(chunk, landing)
+        final = stream_changes.stream_apply_updates(
+            spark, reports_path, landing, out, cp, buckets=8, max_files_per_trigger=1, snapshot_after=2
+        )
+    assert os.path.isdir(os.path.join(out, "snapshot"))
+    assert_same_rows(final, odd_dir, changes.APPLY_REPORT_UPDATES_SQL)
