@@ -111,3 +111,27 @@ def test_stream_apply_updates_snapshot_keeps_result(spark, odd_dir):
         )
     assert os.path.isdir(os.path.join(out, "snapshot"))
     assert_same_rows(final, odd_dir, changes.APPLY_REPORT_UPDATES_SQL)
+
+
+def test_stream_dedup_remembers_ids_across_restarts(spark, odd_dir):
+    """Rows of one id split over two runs of the stream still pass only once."""
+    folder = tempfile.mkdtemp(prefix="roadlens-dedup-")
+    source = table_path(odd_dir, "accident_reports")
+    staging = os.path.join(folder, "staging")
+    raw = spark.read.parquet(source)
+    # Two files holding every row, so each id (and its repeats) arrives in both runs.
+    raw.coalesce(1).write.parquet(os.path.join(staging, "first"))
+    raw.coalesce(1).write.parquet(os.path.join(staging, "second"))
+    files = [
+        os.path.join(staging, part, f)
+        for part in ("first", "second")
+        for f in os.listdir(os.path.join(staging, part))
+        if f.endswith(".parquet")
+    ]
+    landing, out, cp = (os.path.join(folder, d) for d in ("landing", "out", "cp"))
+    shutil.copytree(os.path.dirname(files[0]), landing, ignore=shutil.ignore_patterns("_*", ".*"))
+    stream_reports.stream_dedup_reports(spark, landing, out, cp).count()
+    shutil.copy(files[1], os.path.join(landing, "again-" + os.path.basename(files[1])))
+    final = stream_reports.stream_dedup_reports(spark, landing, out, cp)
+    ids = [r["id"] for r in final.collect()]
+    assert len(ids) == len(set(ids)) == raw.select("id").distinct().count()
