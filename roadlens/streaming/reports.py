@@ -24,7 +24,7 @@ from roadlens.schema import RAW_COLUMNS
 from roadlens.session import path_exists
 from roadlens.sources.reports import TYPED_REPORTS_SQL, bind_raw_columns, typed_reports
 from roadlens.sources.updates import UPDATES_SCHEMA
-from roadlens.streaming.io import batch_folder_writer, latest_per_key, run_until_caught_up, stream_files
+from roadlens.streaming.io import batch_folder_writer, latest_per_key, run_until_caught_up, snapshot_latest, stream_files
 
 RAW_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
 STATE_COUNTS_SCHEMA = StructType([StructField("state", StringType()), StructField("n", LongType())])
@@ -55,7 +55,9 @@ def typed_report_stream(
     return typed_reports(bind_raw_columns(raw))
 
 
-def stream_state_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+def stream_state_counts(
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, fmt: str = "parquet", snapshot_after: int = 20
+) -> DataFrame:
     """Keep running accident counts per state (NULL a group) as reports stream in; returns the current counts.
 
     The counts live in the query's state store; each batch writes the states
@@ -64,11 +66,12 @@ def stream_state_counts(spark: SparkSession, source: str, out_dir: str, checkpoi
     counts = typed_report_stream(spark, source, fmt).groupBy("state").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out_dir))
     run_until_caught_up(writer, checkpoint)
+    snapshot_latest(spark, out_dir, ["state"], STATE_COUNTS_SCHEMA, snapshot_after)
     return latest_per_key(spark, out_dir, ["state"], STATE_COUNTS_SCHEMA)
 
 
 def stream_hourly_city_windows(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, fmt: str = "parquet"
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, fmt: str = "parquet", snapshot_after: int = 20
 ) -> DataFrame:
     """Count streamed reports per city in hourly event-time windows; late rows still count.
 
@@ -81,6 +84,7 @@ def stream_hourly_city_windows(
     ).select("city", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n")
     writer = windows.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out_dir))
     run_until_caught_up(writer, checkpoint)
+    snapshot_latest(spark, out_dir, ["city", "window_start"], CITY_WINDOWS_SCHEMA, snapshot_after)
     return latest_per_key(spark, out_dir, ["city", "window_start"], CITY_WINDOWS_SCHEMA)
 
 

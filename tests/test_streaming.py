@@ -47,6 +47,19 @@ def test_stream_state_counts_survive_restart(spark, sf_small):
     assert _rows(final) == _rows(trends.state_accident_counts(load_reports(spark, sf_small)))
 
 
+def test_stream_state_counts_with_snapshots(spark, sf_small):
+    """Snapshots of the newest counts change nothing in what readers see."""
+    folder = tempfile.mkdtemp(prefix="roadlens-stream-")
+    files = _split_into_files(spark, table_path(sf_small, "accident_reports"), folder, 5)
+    landing, out, cp = (os.path.join(folder, d) for d in ("landing", "out", "cp"))
+    expected = _rows(trends.state_accident_counts(load_reports(spark, sf_small)))
+    for chunk in (files[:2], files[2:4], files[4:]):
+        _land(chunk, landing)
+        final = stream_reports.stream_state_counts(spark, landing, out, cp, snapshot_after=1)
+    assert os.path.isdir(out + "_snapshots")
+    assert _rows(final) == expected
+
+
 def test_stream_state_counts_runner(spark, sf_small):
     final = runs.stream_state_counts(spark, sf_small)
     assert _rows(final) == _rows(trends.state_accident_counts(load_reports(spark, sf_small)))
