@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.functions.time import WALL_CLOCK_PATTERN
+from roadlens.session import list_files
 from roadlens.schema import (
     DOUBLE_COLUMNS,
     INT_COLUMNS,
@@ -37,8 +38,20 @@ def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
-def _infer_format(path: str) -> str:
-    return "parquet" if path.rstrip("/").endswith(".parquet") else "csv"
+_FORMATS = {".parquet": "parquet", ".csv": "csv", ".orc": "orc", ".json": "json"}
+
+
+def infer_format(spark: SparkSession, path: str) -> str:
+    """File format of a feed, from its name or, for a folder, from the data files inside; CSV if unknown."""
+    for suffix, fmt in _FORMATS.items():
+        if path.rstrip("/").endswith(suffix):
+            return fmt
+    for name in list_files(spark, path):
+        base = name.rsplit("/", 1)[-1]
+        for suffix, fmt in _FORMATS.items():
+            if suffix in base:
+                return fmt
+    return "csv"
 
 
 def read_raw_reports(
@@ -52,7 +65,7 @@ def read_raw_reports(
     quoted values with line breaks, at the price of reading each CSV file in
     one task; leave it off for feeds without them so large files split.
     """
-    fmt = fmt or _infer_format(path)
+    fmt = fmt or infer_format(spark, path)
     if fmt == "csv":
         raw = (
             spark.read.option("header", True)

@@ -220,3 +220,14 @@ def test_report_csv_keeps_outer_spaces(spark):
     assert sorted(tuple(r) for r in read_report(spark, path, "street string, n bigint").collect()) == sorted(
         tuple(r) for r in df.collect()
     )
+
+
+def test_feed_format_is_found_inside_a_folder(spark, sf_small):
+    from roadlens.sources.reports import infer_format
+
+    folder = os.path.join(_scratch(), "typed_feed")
+    spark.read.parquet(table_path(sf_small, "accident_reports")).write.parquet(folder)
+    assert infer_format(spark, folder) == "parquet"
+    assert infer_format(spark, table_path(sf_small, "accident_reports")) == "parquet"
+    typed = ingest.ingest_reports(spark, folder, os.path.join(_scratch(), "out"))
+    assert typed.count() == spark.read.parquet(folder).count()
