@@ -231,3 +231,18 @@ def test_feed_format_is_found_inside_a_folder(spark, sf_small):
     assert infer_format(spark, table_path(sf_small, "accident_reports")) == "parquet"
     typed = ingest.ingest_reports(spark, folder, os.path.join(_scratch(), "out"))
     assert typed.count() == spark.read.parquet(folder).count()
+
+
+def test_point_extraction_from_headerless_csv_export(spark, odd_dir):
+    """The export as it is shipped: headerless CSV whose list text holds commas and quotes."""
+    from roadlens.sources.csv import CSV_WRITE_OPTIONS
+
+    folder = _scratch()
+    export = os.path.join(folder, "export")
+    spark.read.parquet(table_path(odd_dir, "hotspot_exports")).write.options(**CSV_WRITE_OPTIONS).csv(export)
+    points, rejected = job_reports.hotspot_point_extraction_job(spark, export, os.path.join(folder, "points"))
+    from_parquet, rejected_parquet = job_reports.hotspot_point_extraction_job(
+        spark, table_path(odd_dir, "hotspot_exports"), os.path.join(folder, "points_parquet")
+    )
+    assert rejected == rejected_parquet
+    assert Counter(map(tuple, points.collect())) == Counter(map(tuple, from_parquet.collect()))
