@@ -39,31 +39,26 @@ def stage_reports(spark: SparkSession, input_path: str, fmt: str | None = None)
     return staged
 
 
-TREND_REPORT_NAMES = (
-    "state_accident_counts", "state_severity_counts", "yearly_accident_counts", "monthly_accident_counts",
-    "weekday_accident_counts", "hourly_accident_counts", "weather_monthly_timeline", "top_city_monthly_counts",
-    "visibility_severity_by_state", "city_weather_day_part_counts", "city_severity_day_part_counts",
-    "city_top_streets", "city_road_feature_counts",
-)
+TREND_BUILDERS = {
+    "state_accident_counts": trends.state_accident_counts,
+    "state_severity_counts": trends.state_severity_counts,
+    "yearly_accident_counts": trends.yearly_accident_counts,
+    "monthly_accident_counts": trends.monthly_accident_counts,
+    "weekday_accident_counts": trends.weekday_accident_counts,
+    "hourly_accident_counts": trends.hourly_accident_counts,
+    "weather_monthly_timeline": conditions.weather_monthly_timeline,
+    "top_city_monthly_counts": conditions.top_city_monthly_counts,
+    "visibility_severity_by_state": visibility.visibility_severity_by_state,
+    "city_weather_day_part_counts": city_profile.city_weather_day_part_counts,
+    "city_severity_day_part_counts": city_profile.city_severity_day_part_counts,
+    "city_top_streets": city_profile.city_top_streets,
+    "city_road_feature_counts": city_profile.city_road_feature_counts,
+}
 
 
 def trend_reports(reports: DataFrame) -> dict[str, DataFrame]:
     """The thirteen trend reports, by name, over one typed table."""
-    return {
-        "state_accident_counts": trends.state_accident_counts(reports),
-        "state_severity_counts": trends.state_severity_counts(reports),
-        "yearly_accident_counts": trends.yearly_accident_counts(reports),
-        "monthly_accident_counts": trends.monthly_accident_counts(reports),
-        "weekday_accident_counts": trends.weekday_accident_counts(reports),
-        "hourly_accident_counts": trends.hourly_accident_counts(reports),
-        "weather_monthly_timeline": conditions.weather_monthly_timeline(reports),
-        "top_city_monthly_counts": conditions.top_city_monthly_counts(reports),
-        "visibility_severity_by_state": visibility.visibility_severity_by_state(reports),
-        "city_weather_day_part_counts": city_profile.city_weather_day_part_counts(reports),
-        "city_severity_day_part_counts": city_profile.city_severity_day_part_counts(reports),
-        "city_top_streets": city_profile.city_top_streets(reports),
-        "city_road_feature_counts": city_profile.city_road_feature_counts(reports),
-    }
+    return {name: build(reports) for name, build in TREND_BUILDERS.items()}
 
 
 def _total(df: DataFrame):
@@ -147,7 +142,7 @@ def hotspot_point_extraction_job(spark: SparkSession, export_path: str, output_p
 
 def report_builders() -> dict:
     """Every flat report a batch run can write, by name, as a function of the typed reports."""
-    builders = {name: (lambda r, n=name: trend_reports(r)[n]) for name in TREND_REPORT_NAMES}
+    builders = dict(TREND_BUILDERS)
     builders.update(
         {
             "weather_condition_ranking": conditions.weather_condition_ranking,
@@ -177,7 +172,7 @@ def run_reports(
     Returns the rows written and the total of each report's counts.
     """
     builders = report_builders()
-    chosen = list(names) if names else list(TREND_REPORT_NAMES)
+    chosen = list(names) if names else list(TREND_BUILDERS)
     unknown = [n for n in chosen if n not in builders]
     if unknown:
         raise ValueError(f"unknown reports: {unknown}")

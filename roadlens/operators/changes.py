@@ -14,7 +14,8 @@ messages it has), the final state is read off a few order-aware aggregates:
 
 All of these are ``max``/``min``/``max_by`` aggregates, which Spark combines
 partially on every mapper, so a hot id never gathers its messages in one
-task. The only join is of per-id aggregates with the messages, on id.
+task. The messages are joined once, with each id's last delete; the other
+joins are between one-row-per-id tables.
 """
 
 from __future__ import annotations
@@ -66,13 +67,12 @@ def apply_changes(
     deletes = messages.groupBy("id").agg(F.max(F.when(F.col("op") == "delete", _order())).alias("_d"))
     live = messages.join(deletes, "id").where(F.col("_d").isNull() | (_order() > F.col("_d")))
     per_id = live.groupBy("id").agg(
-        F.first("_d").alias("_d"),
         F.min(F.when(F.col("op") == "insert", _order())).alias("_i"),
         F.max(_order()).alias("_last"),
         *(c for f in value_fields for c in _last_given(f)),
     )
-    # Ids whose only messages precede their last delete still need that delete.
-    per_id = deletes.join(per_id.drop("_d"), "id", "left")
+    # Every id with messages keeps its last delete, even if nothing follows it.
+    per_id = deletes.join(per_id, "id", "left")
 
     b = base.select("id", *(F.col(c).alias(f"_b_{c}") for c in (*fixed_fields, *value_fields)), F.lit(True).alias("_in_base"))
     merged = b.join(per_id, "id", "full_outer")
