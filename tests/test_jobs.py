@@ -246,3 +246,14 @@ def test_point_extraction_from_headerless_csv_export(spark, odd_dir):
     )
     assert rejected == rejected_parquet
     assert Counter(map(tuple, points.collect())) == Counter(map(tuple, from_parquet.collect()))
+
+
+def test_empty_report_is_one_csv_file_with_header(spark):
+    from roadlens.sources.csv import write_report
+
+    path = os.path.join(_scratch(), "empty")
+    write_report(spark.createDataFrame([], "street string, n bigint"), path)
+    files = [f for f in glob.glob(os.path.join(path, "*")) if not os.path.basename(f).startswith(("_", "."))]
+    assert len(files) == 1
+    with open(files[0]) as f:
+        assert f.read() == "street,n\n"
