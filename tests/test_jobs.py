@@ -257,3 +257,32 @@ def test_empty_report_is_one_csv_file_with_header(spark):
     assert len(files) == 1
     with open(files[0]) as f:
         assert f.read() == "street,n\n"
+
+
+def test_hotspot_job_json_lists_survive_headerless_csv(spark, sf_small):
+    """The JSON hotspot lists written by the job parse back to the same triples."""
+    import json
+
+    from roadlens.plans import hotspots
+    from roadlens.sources.csv import read_report
+
+    out = os.path.join(_scratch(), "hotspots")
+    job_reports.hotspot_report_job(spark, table_path(sf_small, "accident_reports"), out)
+    written = read_report(
+        spark, os.path.join(out, "street_hotspots"), "city string, street string, n bigint, hotspots_json string", header=False
+    ).collect()
+    expected = {
+        (r["city"], r["street"]): [[(p["lat"], p["lng"]) for p in t] for t in r["hotspots"]]
+        for r in hotspots.street_hotspots(load_reports(spark, sf_small)).collect()
+    }
+    assert len(written) == len(expected)
+    for r in written:
+        parsed = [[(p["lat"], p["lng"]) for p in t] for t in json.loads(r["hotspots_json"])]
+        assert parsed == expected[(r["city"], r["street"])]
+
+
+def test_run_reports_rejects_unknown_names(spark, sf_small):
+    from roadlens.jobs.reports import run_reports
+
+    with pytest.raises(ValueError):
+        run_reports(spark, table_path(sf_small, "accident_reports"), os.path.join(_scratch(), "x"), ["no_such_report"])
