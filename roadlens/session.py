@@ -1,18 +1,20 @@
 """Where jobs keep their state: output folders, checkpoints and stream progress.
 
 Every path comes from the session's ``spark.checkpoint.dir``, the shared
-folder a cluster names for lineage cuts and streaming state. Only when that
-setting is absent (a local test session) does the library choose its own
-folder, and it says so in a warning.
+folder a cluster names for lineage cuts and streaming state. Only a session
+that runs in one process may leave that setting out: the library then uses a
+temporary folder and says so in a warning. With separate executors, which
+would each write to their own disk, it raises an error instead.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
 
@@ -26,6 +28,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not runs_in_one_process(sc.master):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder that the driver and all executors share; "
+                f"executors of {sc.master} cannot see each other's local folders"
+            )
         root = tempfile.mkdtemp(prefix="roadlens-checkpoints-")
         _log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
     if sc.getCheckpointDir() is None:
@@ -33,11 +40,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def runs_in_one_process(master: str) -> bool:
+    """Whether a master URL means that driver and executors are one process, as ``local[8]`` does."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path, unique to this call, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_stage(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write an intermediate result under the checkpoint folder and return the written table.
+
+    Later steps read the files instead of computing the result again, also
+    when executors are lost.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on whatever file system it names (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
