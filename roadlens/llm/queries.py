@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import benchmark_overlap, language, near_duplicates, token_counts, token_files
+from roadlens.llm import (
+    benchmark_overlap,
+    language,
+    language_model,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    quality,
+    sharding,
+    token_counts,
+    token_files,
+)
 from roadlens.session import new_work_dir
 
 
@@ -66,3 +77,42 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(fold() == 0, F.lit(True))
     found = language.identify_languages(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def uniform_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_documents(spark, tables_dir).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return sharding.shard_documents(docs, shards=24).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def temperature_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The uses of each document in a mix that passes no source more than twice."""
+    return mixing.mix_sources(read_documents(spark, tables_dir), max_repeats=2.0)
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All texts with personal numbers and dates replaced, and how many of each kind.
+
+    The key comes from the session setting ``roadlens.pseudonym.key``.
+    """
+    key = spark.conf.get("roadlens.pseudonym.key", "change me")
+    return pseudonyms.pseudonymise(read_documents(spark, tables_dir), key).select("doc_id", "text", "replaced")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements, failure bits and the current policy's verdict per document."""
+    ledger = quality.quality_ledger(read_documents(spark, tables_dir))
+    return ledger.withColumns({"base_failed": ~quality.kept_by("base"), "kept": quality.kept_by("v2")})
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each text is, by word counts and by a network, learned from four fifths of the documents."""
+    held_out = F.coalesce(fold() == 1, F.lit(True))
+    found = language_model.score_documents(read_documents(spark, tables_dir), ~held_out)
+    return found.withColumn("held_out", held_out)
