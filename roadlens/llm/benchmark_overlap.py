@@ -23,12 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.words import ALPHANUMERIC, shingles, word_slices
+from roadlens.llm.words import ALPHANUMERIC, bitmap_of, in_bitmap, shingles, word_slices
 from roadlens.session import write_stage
 
 SHINGLE_WORDS = 5
-#: Bits of the shingle bitmap sent to all tasks: 2 MB for a benchmark of any size. False hits only cost candidates.
-BITMAP_BITS = 1 << 24
 
 _PASSAGES = "array<struct<at:int,size:int,words:string,keys:array<bigint>>>"
 
@@ -47,7 +45,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window_words: int = 1
     """
     windows = write_stage(_windows(items, window_words), "benchmark-windows")
     sizes = [(r["size"], r["shortest"]) for r in windows.groupBy("size").agg(F.min("length").alias("shortest")).collect()]
-    scanned = _scan(docs, sizes, _bitmap(windows)).withColumn("row", F.monotonically_increasing_id())
+    scanned = _scan(docs, sizes, bitmap_of(windows.select(F.explode("keys")))).withColumn("row", F.monotonically_increasing_id())
     scanned = write_stage(scanned, "passages")
 
     keyed = (
@@ -135,32 +133,16 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """A set bit for every benchmark shingle; at most BITMAP_BITS / 64 rows come to the driver."""
-    cells = (
-        windows.select(F.explode("keys").alias("key"))
-        .groupBy(F.expr(f"cast(shiftrightunsigned(key, 6) & {BITMAP_BITS // 64 - 1} as int)").alias("cell"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits"))
-        .collect()
-    )
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    for cell, bits in cells:
-        bitmap[cell] = bits
-    return bitmap.view(np.uint64)
-
-
 def _scan(docs: DataFrame, sizes: list[tuple[int, int]], bitmap: np.ndarray) -> DataFrame:
     """Word counts, and the passages whose shingles are all in the bitmap and which are long enough for a window."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    cells = np.uint64(len(bitmap) - 1)
 
     def passages(words) -> list[list[tuple]]:
         found = [[] for _ in words.counts]
         hashes = words.hashes()
         for size, shortest in sizes:
             keys, at = shingles(hashes, words.first, size)
-            hit = (shared.value[(keys >> np.uint64(6)) & cells] >> (keys & np.uint64(63))) & np.uint64(1)
-            hits = np.flatnonzero(hit)
+            hits = np.flatnonzero(in_bitmap(keys, shared.value))
             if not len(hits):
                 continue
             row = np.searchsorted(words.first, at[hits], "right") - 1

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.words import SPACED, distinct_shingles, word_slices
+from roadlens.llm.words import SPACED, bitmap_of, distinct_shingles, in_bitmap, word_slices
 from roadlens.operators.components import connected_components
 from roadlens.session import write_stage
 
@@ -34,7 +34,7 @@ from roadlens.session import write_stage
 SKETCH_SIZE = 24
 #: A list of up to so many classes pairs them all; a longer one pairs each with its typical members.
 SHORT_LIST = 64
-TYPICAL_MEMBERS = 8
+TYPICAL_MEMBERS = 32
 #: Standard errors by which the estimate may fall short before a pair is dropped unchecked.
 MARGIN = 4.5
 
@@ -117,7 +117,7 @@ def _candidates(typical: DataFrame) -> DataFrame:
     leaders = (
         long.join(shared, "class_id")
         .groupBy("value", F.pmod(F.xxhash64("class_id"), F.lit(TYPICAL_MEMBERS)))
-        .agg(F.max(F.struct("weight", "class_id"))["class_id"].alias("leader"))
+        .agg(F.max_by("class_id", F.struct("weight", -F.col("class_id"))).alias("leader"))
         .select("value", "leader")
     )
     led = long.join(leaders, "value").where("class_id <> leader")
@@ -136,19 +136,20 @@ def _estimated(pairs: DataFrame, typical: DataFrame, similarity: float) -> DataF
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity_pct: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     pairs = write_stage(pairs, "similar-pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Texts are far larger than the sets of the few documents in pairs, so they are filtered where they are read.
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap_of(pairs.select("a").union(pairs.select("b"))))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+            batch = batch.filter(pa.array(in_bitmap(ids, wanted.value)))
             for words in word_slices(batch.column(1), SPACED):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[words.rows], _long_lists(distinct_shingles(words, size))], ["doc_id", "shingles"]
                 )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sets = write_stage(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id bigint, shingles array<bigint>"), "shingles"
-    )
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    sets = write_stage(texts.mapInArrow(full_sets, "doc_id bigint, shingles array<bigint>"), "shingles")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes of text turned into arrays at once; a longer single text makes a slice of its own.
 SLICE_BYTES = 2 << 20
@@ -82,6 +84,31 @@ class Words:
         ).decode("utf-8", "replace")
 
 
+#: Bits of a bitmap sent to all tasks: 2 MB whatever it filters.
+BITMAP_BITS = 1 << 24
+
+
+def bitmap_of(keys: DataFrame) -> np.ndarray:
+    """A bit for each value of a bigint column, by its lowest bits; at most BITMAP_BITS / 64 rows come to the driver."""
+    cells = (
+        keys.toDF("key")
+        .groupBy(F.expr(f"cast(shiftrightunsigned(key, 6) & {BITMAP_BITS // 64 - 1} as int)").alias("cell"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits"))
+        .where("cell IS NOT NULL")
+        .collect()
+    )
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+    for cell, bits in cells:
+        bitmap[cell] = bits
+    return bitmap.view(np.uint64)
+
+
+def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Which unsigned 64-bit keys may be among those of the bitmap; the others surely are not."""
+    cells = (keys >> np.uint64(6)) & np.uint64(len(bitmap) - 1)
+    return (bitmap[cells] >> (keys & np.uint64(63))) & np.uint64(1) == 1
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `size` words that lie inside one text, and the word each run begins with."""
     n = len(hashes) - size + 1
