@@ -8,7 +8,7 @@ from collections.abc import Callable
 class Memo(dict):
     """Maps keys to ``compute(key)``; starts afresh once it holds ``limit`` keys, so memory stays bounded."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 600_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

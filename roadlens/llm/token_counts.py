@@ -12,6 +12,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -84,24 +85,38 @@ class TokenCounter:
         ranks = {pair: rank for rank, pair in enumerate(pairs)}
         letters, end = byte_letters(), model["end_of_word_suffix"] or ""
 
-        def count(word: str) -> int:
+        library = Tokenizer.from_str(vocabulary_json)
+        special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
+        split_special = regex.compile("|".join(map(regex.escape, special))).split if special else lambda text: [text]
+
+        def count_word(word: str) -> int:
             symbols = [letters[b] for b in word.encode()]
             symbols[-1] += end
             return len(symbols) - merges_needed(symbols, ranks)
 
+        def count(chunk: str) -> int:
+            if has_recent_characters(chunk):
+                return len(library.encode(chunk, add_special_tokens=False).ids)
+            parts = split_special(chunk)
+            # A capital sigma is lower-cased by itself here, whatever follows it.
+            plain = (unicodedata.normalize("NFC", p).replace("\u03a3", "\u03c3").lower() for p in parts)
+            return len(parts) - 1 + sum(count_word(w) for p in plain for w in WORDS.findall(p))
+
         self._counts = Memo(count)
-        special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
-        self._library = Tokenizer.from_str(vocabulary_json)
-        self._special = regex.compile("|".join(map(regex.escape, special))) if special else None
 
     def __call__(self, text: str) -> int:
-        """Tokens of a whole text. Strings of special tokens inside it count as one token each."""
-        if has_recent_characters(text):
-            return len(self._library.encode(text, add_special_tokens=False).ids)
-        parts = self._special.split(text) if self._special else [text]
-        # A capital sigma is lower-cased by itself here, whatever follows it.
-        plain = (unicodedata.normalize("NFC", p).replace("\u03a3", "\u03c3").lower() for p in parts)
-        return len(parts) - 1 + sum(sum(map(self._counts.__getitem__, WORDS.findall(p))) for p in plain)
+        """Tokens of a whole text. Strings of special tokens inside it count as one token each.
+
+        No token spans a space, so what stands between spaces is counted once
+        wherever it recurs.
+        """
+        return sum(map(self._counts.__getitem__, text.split(" ")))
+
+
+@lru_cache(maxsize=1)
+def _counter(vocabulary_json: str) -> TokenCounter:
+    """The counter of this worker process, which later tasks find with all it has counted."""
+    return TokenCounter(vocabulary_json)
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 2048) -> DataFrame:
@@ -115,7 +130,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 2048) -> Da
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(shared.value)
+        counter = _counter(shared.value)
         for batch in batches:
             totals = [counter(t.as_py()) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(

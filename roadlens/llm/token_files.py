@@ -7,8 +7,10 @@ wants some documents skip the stripes and row groups without them.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +37,46 @@ ORC_OPTIONS = {
 
 
 class Encoder:
-    """Token ids of texts as bytes, four per id. Each distinct piece of text goes through the library once."""
+    """Token ids of texts as bytes, four per id.
+
+    Tokens may begin with a space but never go on after one, so a text is cut
+    at its spaces and each distinct chunk goes through the library once.
+    """
 
     def __init__(self, vocabulary_json: str):
-        self.library = Tokenizer.from_str(vocabulary_json)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        library = Tokenizer.from_str(vocabulary_json)
+        special = [t.content for t in library.get_added_tokens_decoder().values()]
         letters = dict(enumerate(byte_letters()))
-        model = self.library.model
+        tokenize = library.model.tokenize
+
+        def encode_piece(piece: str) -> bytes:
+            tokens = tokenize(piece.encode().decode("latin-1").translate(letters))
+            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+        pieces = Memo(encode_piece, 200_000)
 
-        def encode(piece: str) -> bytes:
-            tokens = model.tokenize(piece.encode().decode("latin-1").translate(letters))
-            return np.array([t.id for t in tokens], "<u4").tobytes()
+        def encode(text: str) -> bytes:
+            if any(s in text for s in special) or has_recent_characters(text):
+                ids = library.encode(text, add_special_tokens=False).ids
+                return struct.pack(f"<{len(ids)}I", *ids)
+            return b"".join(map(pieces.__getitem__, PIECES.findall(text)))
 
-        self.pieces = Memo(encode)
+        def encode_after_space(chunk: str) -> bytes | None:
+            """None where the space is part of a longer run of white space, which is a token of its own."""
+            return None if not chunk or chunk[0].isspace() else encode(" " + chunk)
+
+        self._encode, self._after_space = encode, Memo(encode_after_space)
 
     def __call__(self, text: str) -> bytes:
-        if any(s in text for s in self.special) or has_recent_characters(text):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        start, *chunks = text.split(" ")
+        encoded = list(map(self._after_space.__getitem__, chunks))
+        return self._encode(text) if None in encoded else self._encode(start) + b"".join(encoded)
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary_json: str) -> Encoder:
+    """The encoder of this worker process, which later tasks find with all it has encoded."""
+    return Encoder(vocabulary_json)
 
 
 def write_token_files(docs: DataFrame, vocabulary_path: str, path: str, end_id: int = 0) -> None:
@@ -67,7 +91,7 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, path: str, end_id:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             encoded, size, first = [], 0, 0
             for row, text in enumerate(batch.column(1), 1):
