@@ -1,0 +1,39 @@
+"""Small tables of texts, with odd rows, for the corpus operators."""
+
+import random
+
+import pytest
+
+#: Odd texts: none, empty, blank, one word, repeated, control characters, and other scripts.
+ODD = [None, "", " \n\t ", "word", "word", "a\x00b \x1f c", "Ünïcödé ß 中文 \U0001f600", "same same same same same same same"]
+
+
+def sentence(rng: random.Random, n: int) -> str:
+    """Made-up prose."""
+    return " ".join("".join(rng.choice("aeioustrnl") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+
+
+@pytest.fixture(scope="session")
+def documents(spark):
+    """Made-up documents with odd texts, clashing extra columns, a repeated id and a NULL id."""
+    rng = random.Random(4)
+    texts = ODD + [sentence(rng, rng.randrange(1, 200)) for _ in range(60)] + [sentence(rng, 6000)]
+    base = sentence(rng, 120).split()
+    for i in range(12):  # near copies of one text
+        edited = list(base)
+        for _ in range(i):
+            edited[rng.randrange(len(edited))] = sentence(rng, 1)
+        texts.append(" ".join(edited))
+    rows = [(i, t, ["en", "fr", None][i % 3], ["big", "big", "big", "small", None][i % 5], i) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words long")
+
+
+@pytest.fixture(scope="session")
+def odd_ids(spark):
+    rows = [(1, "one text of some length", "en", "s"), (1, "another text", "en", None), (None, "one text of some length", None, "s")]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+
+
+@pytest.fixture(scope="session")
+def empty(documents):
+    return documents.limit(0)
