@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +52,17 @@ class LanguageModel:
     """Predicts the language of texts; ``languages`` are the labels it was fitted with."""
 
     languages: list[str]
-    column: np.ndarray  #: n-gram code to column of the presence matrix; the last column gathers unknown n-grams
+    grams: np.ndarray  #: codes of the n-grams in any landmark, in rising order
     landmarks: np.ndarray  #: n-grams by landmark texts, each scaled by the root of its n-gram count
     weights: np.ndarray  #: landmarks by languages
 
+    @cached_property
+    def column(self) -> np.ndarray:
+        """N-gram code to column of the presence matrix; the last column gathers unknown n-grams."""
+        column = np.full(1 << 24, len(self.grams), np.int32)
+        column[self.grams] = np.arange(len(self.grams))
+        return column
+
     def kernel(self, texts: list[bytes]) -> np.ndarray:
         """Similarity of each text to each landmark. Long texts go in slices; only presence is kept."""
         present = np.zeros((len(texts), len(self.landmarks) + 1), np.float32)
@@ -81,12 +89,10 @@ def fit(texts: list[bytes], labels: list[str]) -> LanguageModel:
         if seen[label] <= LANDMARKS:
             marks.append(np.unique(_grams(text)))
     known = np.unique(np.concatenate([np.empty(0, np.int32), *marks]))
-    column = np.full(1 << 24, len(known), np.int32)
-    column[known] = np.arange(len(known))
     landmarks = np.zeros((len(known), len(marks)), np.float32)
     for i, grams in enumerate(marks):
-        landmarks[column[grams], i] = len(grams) ** -0.5
-    model = LanguageModel(languages, column, landmarks, np.zeros((len(marks), len(languages)), np.float32))
+        landmarks[np.searchsorted(known, grams), i] = len(grams) ** -0.5
+    model = LanguageModel(languages, known, landmarks, np.zeros((len(marks), len(languages)), np.float32))
     if not languages:
         return model
 
@@ -141,7 +147,9 @@ def identify_languages(docs: DataFrame, training: Column) -> DataFrame:
     are ``und`` with score 0, as is everything when no row can be learned
     from. Repeated rows are predicted alike. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_on(docs, training))
+    model = fit_on(docs, training)
+    model.__dict__.pop("column", None)  # tasks build this table themselves
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
