@@ -9,6 +9,8 @@ recomputes from that table rather than from the raw text.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +34,23 @@ REPORT_COLUMNS = (
 )
 
 
-def stage_reports(spark: SparkSession, input_path: str, fmt: str | None = None) -> str:
-    """Convert the raw feed once and write the narrow typed table to a fresh staging folder; returns its path."""
+@contextmanager
+def staged_reports(
+    spark: SparkSession, input_path: str, fmt: str | None = None, multi_line: bool = False
+) -> Iterator[DataFrame]:
+    """The raw feed, converted once into a narrow typed table that is deleted afterwards, also after a failure."""
     staged = new_work_dir(spark, "staged-reports")
-    typed_reports(read_raw_reports(spark, input_path, fmt)).select(*REPORT_COLUMNS).write.parquet(staged)
-    return staged
+    try:
+        raw = read_raw_reports(spark, input_path, fmt, multi_line)
+        typed_reports(raw).select(*REPORT_COLUMNS).write.parquet(staged)
+        yield spark.read.parquet(staged)
+    finally:
+        remove_own_dir(spark, staged)
 
 
+# Reports whose rows grow with the feed; they are written in parts.
+LARGE_REPORTS = ("hotspot_points", "street_hotspots", "geo_cell_counts", "city_weather_light_hour_counts")
+
 TREND_BUILDERS = {
     "state_accident_counts": trends.state_accident_counts,
     "state_severity_counts": trends.state_severity_counts,
@@ -62,20 +74,24 @@ def trend_reports(reports: DataFrame) -> dict[str, DataFrame]:
 
 
 def _total(df: DataFrame):
+    """The sum of a report's counts, or NULL for a report that counts nothing."""
     if "n" in df.columns:
         return F.sum("n")
-    return F.sum(F.col("n_low") + F.col("n_high"))
+    if "n_low" in df.columns:
+        return F.sum(F.col("n_low") + F.col("n_high"))
+    return F.lit(None).cast("bigint")
 
 
 def _write_and_count(spark: SparkSession, name: str, df: DataFrame, path: str, header: bool) -> tuple:
     """Write one report, then read the written files back for its row count and total."""
     if header:
-        write_report(df, path)
+        write_report(df, path, one_file=name not in LARGE_REPORTS)
     else:
         write_table(df, path)
     back = read_report(spark, path, df.schema, header=header)
     stats = back.agg(F.count(F.lit(1)).alias("rows"), _total(back).alias("total")).first()
-    return name, int(stats["rows"]), int(stats["total"] or 0)
+    counts = {"n", "n_low"} & set(df.columns)
+    return name, int(stats["rows"]), int(stats["total"] or 0) if counts else None
 
 
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], base: str, header: bool) -> DataFrame:
@@ -86,7 +102,9 @@ def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], base: str, he
     return spark.createDataFrame(run_concurrently(actions), SUMMARY_DDL)
 
 
-def trend_report_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str | None = None) -> DataFrame:
+def trend_report_job(
+    spark: SparkSession, input_path: str, output_dir: str, fmt: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Compute the thirteen trend reports from a raw feed and write each as one CSV file with a header.
 
     Each report goes to ``<output_dir>/<report name>``, replacing earlier
@@ -94,14 +112,13 @@ def trend_report_job(spark: SparkSession, input_path: str, output_dir: str, fmt:
     per report: its name, the rows written and the sum of its counts, read
     back from the written files.
     """
-    staged = stage_reports(spark, input_path, fmt)
-    reports = spark.read.parquet(staged)
-    summary = _write_all(spark, trend_reports(reports), output_dir.rstrip("/"), header=True)
-    remove_own_dir(spark, staged)
-    return summary
+    with staged_reports(spark, input_path, fmt, multi_line) as reports:
+        return _write_all(spark, trend_reports(reports), output_dir.rstrip("/"), header=True)
 
 
-def hotspot_report_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str | None = None) -> DataFrame:
+def hotspot_report_job(
+    spark: SparkSession, input_path: str, output_dir: str, fmt: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Write the two condition rankings and the street hotspot lists as headerless CSV folders.
 
     Fails before writing anything if any of the three folders exists.
@@ -111,16 +128,9 @@ def hotspot_report_job(spark: SparkSession, input_path: str, output_dir: str, fm
     base = output_dir.rstrip("/")
     names = ("city_weather_light_counts", "city_weather_light_hour_counts", "street_hotspots")
     require_absent(spark, [f"{base}/{n}" for n in names])
-    staged = stage_reports(spark, input_path, fmt)
-    reports = spark.read.parquet(staged)
-    outputs = {
-        "city_weather_light_counts": city_profile.city_weather_light_counts(reports),
-        "city_weather_light_hour_counts": city_profile.city_weather_light_hour_counts(reports),
-        "street_hotspots": hotspots.hotspot_json_text(hotspots.street_hotspots(reports)),
-    }
-    summary = _write_all(spark, outputs, base, header=False)
-    remove_own_dir(spark, staged)
-    return summary
+    builders = report_builders()
+    with staged_reports(spark, input_path, fmt, multi_line) as reports:
+        return _write_all(spark, {n: builders[n](reports) for n in names}, base, header=False)
 
 
 def hotspot_point_extraction_job(spark: SparkSession, export_path: str, output_path: str) -> tuple[DataFrame, int]:
@@ -165,19 +175,17 @@ def run_reports(
     names: list[str] | None = None,
     fmt: str | None = None,
 ) -> DataFrame:
-    """Compute any named reports (by default the thirteen trend reports) and write each as one CSV file.
+    """Compute any named reports (by default the thirteen trend reports) and write each as CSV.
 
     The raw feed is read and typed once into a staging table; each report
-    goes to ``<output_dir>/<name>`` with a header, replacing earlier output.
-    Returns the rows written and the total of each report's counts.
+    goes to ``<output_dir>/<name>`` with a header, replacing earlier output, as one
+    file or, where its rows grow with the feed, as several. Returns the rows
+    written and the total of each report's counts, NULL if it has none.
     """
     builders = report_builders()
     chosen = list(names) if names else list(TREND_BUILDERS)
     unknown = [n for n in chosen if n not in builders]
     if unknown:
         raise ValueError(f"unknown reports: {unknown}")
-    staged = stage_reports(spark, input_path, fmt)
-    reports = spark.read.parquet(staged)
-    summary = _write_all(spark, {n: builders[n](reports) for n in chosen}, output_dir.rstrip("/"), header=True)
-    remove_own_dir(spark, staged)
-    return summary
+    with staged_reports(spark, input_path, fmt) as reports:
+        return _write_all(spark, {n: builders[n](reports) for n in chosen}, output_dir.rstrip("/"), header=True)

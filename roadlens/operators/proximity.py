@@ -21,12 +21,12 @@ import itertools
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import chord_for_km, haversine_km, unit_vector
 from roadlens.functions.time import exact_seconds_between, wall_minute_number
+from roadlens.operators.components import connected_components
 
 
 def _minutes_bucket(ts: Column, minutes: int) -> Column:
@@ -127,45 +127,6 @@ def _cube_offsets(reach: int) -> list[tuple[int, int, int]]:
     return out
 
 
-def _union_find(group_cols: Sequence[str]):
-    """A ``mapInPandas`` function labelling the cube graphs of all groups in one partition.
-
-    Input rows are links (group, cube, other cube); all links of a group
-    are in the same partition. Each cube gets the smallest cube id of its
-    component as its label. One call handles every group of the partition,
-    so there is no per-group Python overhead.
-    """
-
-    def label(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        links = pd.concat(frames, ignore_index=True)
-        groups = list(zip(*(links[c].tolist() for c in group_cols))) if group_cols else [()] * len(links)
-        parent: dict = {}
-
-        def find(x):
-            root = x
-            while parent.setdefault(root, root) != root:
-                root = parent[root]
-            while parent[x] != root:
-                parent[x], x = root, parent[x]
-            return root
-
-        for g, a, b in zip(groups, links["cell"].tolist(), links["other"].tolist()):
-            ra, rb = find((g, a)), find((g, b))
-            if ra != rb:
-                low, high = (ra, rb) if ra[1] < rb[1] else (rb, ra)
-                parent[high] = low
-        keys = list(parent)
-        out = {c: [k[0][i] for k in keys] for i, c in enumerate(group_cols)}
-        out["cell"] = [k[1] for k in keys]
-        out["label"] = [find(k)[1] for k in keys]
-        yield pd.DataFrame(out)
-
-    return label
-
-
 def _box_gap(frac: Column, offset: Column, side: float) -> Column:
     """Distance along one axis from a point (at fraction ``frac`` of its cube) to the cube ``offset`` away."""
     return (
@@ -213,11 +174,10 @@ def linked_components(nodes: DataFrame, group_cols: Sequence[str], max_km: float
         .select(*group_cols, F.col("a_cell").alias("cell"), F.col("cell").alias("other"))
         .distinct()
     )
-    # Only cubes with links to other cubes need the union-find; a cube
-    # without links is a cluster of its own. A group's cube graph is bounded
-    # by the group's extent in space, not by its number of rows.
-    schema = ", ".join([f"{c} string" for c in group_cols] + ["cell bigint", "label bigint"])
-    linked_labels = links.repartition(*group_cols).mapInPandas(_union_find(group_cols), schema=schema)
+    # A cube without links is a cluster of its own.
+    node = lambda cell: F.struct(*group_cols, F.col(cell).alias("cell"))
+    labels = connected_components(links.select(node("cell").alias("a"), node("other").alias("b")))
+    linked_labels = labels.select("node.*", F.col("component.cell").alias("label"))
     cube_stats = located.groupBy(*group_cols, "cell").agg(
         F.min("id").alias("_min_id"), F.count(F.lit(1)).alias("_nodes")
     )

@@ -84,6 +84,14 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(names)
 
 
+def oldest_file(spark: SparkSession, folder: str) -> str:
+    """The data file of a folder that was there first; ties go by name."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = list_files(spark, folder)
+    return min(files, key=lambda f: (fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(f)).getModificationTime(), f))
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (a staging table)."""
     jvm = spark.sparkContext._jvm

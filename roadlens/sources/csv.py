@@ -18,16 +18,16 @@ from roadlens.session import path_exists
 CSV_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write one CSV file with a header into ``path``, replacing earlier output.
+def write_report(df: DataFrame, path: str, one_file: bool = True) -> None:
+    """Write CSV with a header into ``path``, replacing earlier output: one file, or one per partition.
 
-    ``coalesce(1)`` narrows only the last stage, after the report's own
+    For one file, ``coalesce(1)`` narrows only the last stage, after the report's own
     shuffle, so the aggregation upstream keeps its parallelism; a sorted
     report keeps its order because coalescing concatenates the range
-    partitions in order. Reports are aggregates, small by construction.
+    partitions in order. Use it for reports that are small by construction.
     """
     (
-        df.coalesce(1)
+        (df.coalesce(1) if one_file else df)
         .write.mode("overwrite")
         .option("header", True)
         .options(**CSV_WRITE_OPTIONS)

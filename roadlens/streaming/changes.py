@@ -7,9 +7,10 @@ just the ids it touched, from their base row and all their logged messages,
 with the same operator as the batch merge. The result is independent of
 arrival order and batching.
 
-The current table is kept merge-on-read, in three folders bucketed by a hash
+The current table is kept merge-on-read, in folders bucketed by a hash
 of the id:
 
+* ``layout``: the number of buckets, kept with the table.
 * ``base/bucket=<b>``: the starting reports, one row per id, written once.
 * ``log/epoch=<e>/bucket=<b>``: the unique messages of batch ``e``.
 * ``delta/epoch=<e>/bucket=<b>``: the recomputed rows of the ids batch ``e``
@@ -50,7 +51,7 @@ def bucket_of(id_col: str = "id", buckets: int = BUCKETS):
 
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    return {k: f"{root}/{k}" for k in ("base", "log", "delta", "snapshot")}
+    return {k: f"{root}/{k}" for k in ("layout", "base", "log", "delta", "snapshot")}
 
 
 def _write_base(spark: SparkSession, reports_path: str, base_dir: str, buckets: int) -> None:
@@ -61,6 +62,14 @@ def _write_base(spark: SparkSession, reports_path: str, base_dir: str, buckets:
     base.withColumn("bucket", bucket_of(buckets=buckets)).write.mode("overwrite").partitionBy("bucket").parquet(base_dir)
 
 
+def _kept_buckets(spark: SparkSession, root: str, buckets: int) -> int:
+    """The bucket count the table was laid out with; a new table takes the given one and keeps it."""
+    layout = _paths(root)["layout"]
+    if not path_exists(spark, f"{layout}/_SUCCESS"):
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(layout)
+    return spark.read.parquet(layout).first()["buckets"]
+
+
 def _unique_typed(history: DataFrame) -> DataFrame:
     """Logged messages are typed already; copies sent again in later batches still count once."""
     first_seen = F.min_by(F.struct(*[c for c in history.columns if c != "update_id"]), "received_at")
@@ -146,11 +155,13 @@ def stream_apply_updates(
 ) -> DataFrame:
     """Apply the streamed change feed to the reports and return the current table.
 
-    The base table is written once; a restarted run finds it and resumes the
-    stream from its checkpoint. After catching up, a snapshot is written if
+    The base table is written once, in ``buckets`` buckets; a restarted run
+    finds it, keeps its bucket count whatever ``buckets`` says, and resumes
+    the stream from its checkpoint. After catching up, a snapshot is written if
     ``snapshot_after`` deltas have accumulated since the last one.
     """
     paths = _paths(root)
+    buckets = _kept_buckets(spark, root, buckets)
     if not path_exists(spark, f"{paths['base']}/_SUCCESS"):
         _write_base(spark, reports_path, paths["base"], buckets)
     stream = stream_files(spark, updates_source, UPDATES_SCHEMA, "parquet", max_files_per_trigger)

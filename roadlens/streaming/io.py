@@ -31,11 +31,12 @@ def stream_files(
 ) -> DataFrame:
     """A file stream over ``path``: a landing folder, or one file (matched by name inside its folder).
 
-    CSV files are read with a header and RFC 4180 quoting.
+    CSV files are read with RFC 4180 quoting; a header that differs from the
+    schema is an error.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.option("header", True).option("escape", '"').option("enforceSchema", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):

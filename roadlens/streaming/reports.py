@@ -8,6 +8,8 @@ batch and neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,8 +23,8 @@ from pyspark.sql.types import (
 
 from roadlens.functions.time import exact_seconds_between
 from roadlens.schema import RAW_COLUMNS
-from roadlens.session import path_exists
-from roadlens.sources.reports import TYPED_REPORTS_SQL, bind_raw_columns, typed_reports
+from roadlens.session import is_file, list_files, oldest_file, path_exists
+from roadlens.sources.reports import TYPED_REPORTS_SQL, bind_raw_columns, snake_name, typed_reports
 from roadlens.sources.updates import UPDATES_SCHEMA
 from roadlens.streaming.io import batch_folder_writer, latest_per_key, run_until_caught_up, snapshot_latest, stream_files
 
@@ -50,11 +52,36 @@ LATE_SCHEMA = StructType(
 def typed_report_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw report files as they land, typed exactly as the batch ingest types them."""
-    raw = stream_files(spark, source, RAW_SCHEMA, fmt, max_files_per_trigger)
+    """Raw report files as they land, typed exactly as the batch ingest types them.
+
+    Columns are bound by the header that the feed has when the stream starts,
+    in whatever order and spelling. A file with another header stops the
+    stream with an error.
+    """
+    raw = stream_files(spark, source, feed_schema(spark, source, fmt), fmt, max_files_per_trigger)
     return typed_reports(bind_raw_columns(raw))
 
 
+def feed_schema(spark: SparkSession, source: str, fmt: str) -> StructType:
+    """Column names and types of the files in a feed; the standard ones while it has no file.
+
+    For CSV the first file that landed decides, so later ones are held to it.
+    Raises an error if Parquet files spell a column in different ways, since
+    the rows of one of them would then read as NULL.
+    """
+    if not is_file(spark, source) and not list_files(spark, source):
+        return RAW_SCHEMA
+    if fmt == "csv":
+        first = source if is_file(spark, source) else oldest_file(spark, source)
+        return spark.read.option("header", True).option("escape", '"').csv(first).schema
+    schema = spark.read.format(fmt).option("mergeSchema", True).load(source).schema
+    spellings = Counter(snake_name(c) for c in schema.names)
+    mixed = [c for c, n in spellings.items() if n > 1]
+    if mixed:
+        raise ValueError(f"files of the feed name these columns differently: {mixed}")
+    return schema
+
+
 def stream_state_counts(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, fmt: str = "parquet", snapshot_after: int = 20
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from roadlens import runs
 from roadlens.jobs import ingest
 from roadlens.jobs import reports as job_reports
-from roadlens.plans import quality, trends
+from roadlens.jobs.__main__ import main
+from roadlens.plans import hotspots, quality, trends
 from roadlens.sources.hotspot_exports import load_hotspot_export, parse_export
 from roadlens.sources.reports import TYPED_REPORTS_SQL, load_reports, table_path
 
@@ -127,7 +128,8 @@ def test_hotspot_report_job_refuses_existing_output(spark, sf_small):
     rows = load_reports(spark, sf_small).count()
     assert summary["city_weather_light_counts"][1] == rows
     assert summary["city_weather_light_hour_counts"][1] == rows
-    assert summary["street_hotspots"][0] == min(100, summary["street_hotspots"][0])
+    busy = hotspots.street_hotspots(load_reports(spark, sf_small))
+    assert summary["street_hotspots"] == tuple(busy.agg(F.count("*"), F.sum("n")).first())
     before = sorted(os.listdir(os.path.join(out, "street_hotspots")))
     with pytest.raises(FileExistsError):
         job_reports.hotspot_report_job(spark, source, out)
@@ -286,3 +288,22 @@ def test_run_reports_rejects_unknown_names(spark, sf_small):
 
     with pytest.raises(ValueError):
         run_reports(spark, table_path(sf_small, "accident_reports"), os.path.join(_scratch(), "x"), ["no_such_report"])
+
+
+def test_every_report_can_be_written(spark, sf_small):
+    out, names = os.path.join(_scratch(), "all"), list(job_reports.report_builders())
+    summary = {r["report"]: r for r in job_reports.run_reports(spark, table_path(sf_small, "accident_reports"), out, names).collect()}
+    reports = load_reports(spark, sf_small)
+    for name, build in job_reports.report_builders().items():
+        assert summary[name]["rows"] == build(reports).count(), name
+    assert summary["hotspot_points"]["total"] is None
+
+
+def test_jobs_start_from_the_command_line(spark, sf_small, capsys):
+    out, source = os.path.join(_scratch(), "reports"), table_path(sf_small, "accident_reports")
+    assert main(["hotspot", source, out]) == 0
+    assert "street_hotspots" in capsys.readouterr().out
+    assert main(["hotspot", source, out]) == 1 and "already exists" in capsys.readouterr().err
+    assert main(["trend", source + "-missing", out]) == 2
+    with pytest.raises(SystemExit):
+        main(["trend", source])

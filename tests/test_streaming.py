@@ -7,12 +7,13 @@ import shutil
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlens import runs
 from roadlens.functions.time import hour_start
 from roadlens.plans import changes, trends
-from roadlens.sources.reports import load_reports, table_path
+from roadlens.sources.reports import load_reports, read_raw_reports, table_path, typed_reports
 from roadlens.streaming import changes as stream_changes
 from roadlens.streaming import reports as stream_reports
 
@@ -107,7 +108,8 @@ def test_stream_apply_updates_matches_batch_merge(spark, odd_dir):
     reports_path = table_path(odd_dir, "accident_reports")
     stream_changes.stream_apply_updates(spark, reports_path, landing, out, cp, buckets=8, max_files_per_trigger=1)
     _land(files[2:], landing)
-    final = stream_changes.stream_apply_updates(spark, reports_path, landing, out, cp, buckets=8, max_files_per_trigger=1)
+    # The restart asks for another bucket count; the table keeps its own.
+    final = stream_changes.stream_apply_updates(spark, reports_path, landing, out, cp, buckets=12, max_files_per_trigger=1)
     assert_same_rows(final, odd_dir, changes.APPLY_REPORT_UPDATES_SQL)
 
 
@@ -148,3 +150,24 @@ def test_stream_dedup_remembers_ids_across_restarts(spark, odd_dir):
     final = stream_reports.stream_dedup_reports(spark, landing, out, cp)
     ids = [r["id"] for r in final.collect()]
     assert len(ids) == len(set(ids)) == raw.select("id").distinct().count()
+
+
+def _original_headers(raw):
+    """The feed in reverse column order, with capitalised headers such as `Start_Time`."""
+    return raw.select([F.col(c).alias(c.title()) for c in reversed(raw.columns)])
+
+
+def test_streamed_feeds_bind_columns_by_header(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="roadlens-headers-")
+    raw = _original_headers(spark.read.parquet(table_path(odd_dir, "accident_reports"))).where("Id IS NOT NULL").limit(300)
+    raw = raw.select([F.regexp_replace(c, "[\\r\\n]", " ").alias(c) for c in raw.columns])
+    for fmt in ("csv", "parquet"):
+        landing, out, cp = (os.path.join(folder, fmt, d) for d in ("landing", "out", "cp"))
+        raw.coalesce(1).write.option("header", True).option("escape", '"').format(fmt).save(landing)
+        got = stream_reports.incremental_report_ingest(spark, landing, out, cp, fmt=fmt)
+        assert _rows(got) == _rows(typed_reports(read_raw_reports(spark, landing, fmt)))
+        assert got.where("id LIKE 'A-%'").count() == 300
+        other = raw.select(sorted(raw.columns)).withColumnRenamed("Visibility_Mi", "Visibility(mi)")
+        other.coalesce(1).write.mode("append").option("header", True).option("escape", '"').format(fmt).save(landing)
+        with pytest.raises(Exception):
+            stream_reports.incremental_report_ingest(spark, landing, out, cp, fmt=fmt)
