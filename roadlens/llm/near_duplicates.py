@@ -11,7 +11,9 @@ of the union, so the shared part of that sample estimates the similarity.
    or from a large family of near copies. Texts that merely share the passage
    and are near-duplicates too also meet in the short lists of their other
    values; members of a family are compared with the family's most typical
-   members, which connects it without pairing everyone.
+   members, which connects it without pairing everyone. This may miss a
+   member that is close to none of these and shares no rarer value with a
+   text it is linked to; a higher ``TYPICAL_MEMBERS`` makes that rarer.
 3. The union estimate drops pairs that are clearly unlike, and the full sets
    decide the rest exactly.
 4. Connected components of the confirmed links are the groups.
