@@ -8,15 +8,17 @@ of the union, so the shared part of that sample estimates the similarity.
 1. Documents with equal sets collapse into one class, so copies never meet.
 2. Inverted lists (sketch value to classes) propose pairs. Short lists pair
    all their members. A long list comes from a passage that many texts share,
-   or from a large family of near copies. Texts that merely share the passage
-   and are near-duplicates too also meet in the short lists of their other
-   values; members of a family are compared with the family's most typical
-   members, which connects it without pairing everyone. This may miss a
-   member that is close to none of these and shares no rarer value with a
-   text it is linked to; a higher ``TYPICAL_MEMBERS`` makes that rarer.
+   or from a large family of near copies. Only texts with little of their own
+   beside such common values can be linked through them alone, and those are
+   first compared with the most typical members of each list, which connects
+   a family without pairing everyone.
 3. The union estimate drops pairs that are clearly unlike, and the full sets
-   decide the rest exactly.
-4. Connected components of the confirmed links are the groups.
+   decide the rest exactly. Connected components of the links are groups.
+4. A second pass looks at what the typical members may have missed: texts that
+   long lists connect, but that are still in different groups. The shingles a
+   text shares with no other of them bound its similarity to all of them,
+   which settles most pairs; the full sets decide the others. Its work grows
+   with the texts outside a family's largest group times the family's size.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.words import SPACED, bitmap_of, distinct_shingles, in_bitmap, word_slices
@@ -34,9 +36,11 @@ from roadlens.session import write_stage
 
 #: Values kept per document. Two sets of similarity 0.75 share none of them once in 10**14 pairs.
 SKETCH_SIZE = 24
-#: A list of up to so many classes pairs them all; a longer one pairs each with its typical members.
+#: A list of up to so many classes pairs them all at once; a longer one begins with its typical members.
 SHORT_LIST = 64
 TYPICAL_MEMBERS = 32
+#: Tasks over which the second look at one family is spread.
+FAMILY_SHARES = 32
 #: Standard errors by which the estimate may fall short before a pair is dropped unchecked.
 MARGIN = 4.5
 
@@ -64,8 +68,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
         "classes",
     )
     typical = members.where("sketch IS NOT NULL").select("class_id", "sketch")
-    pairs = _estimated(_candidates(typical), typical, similarity_pct / 100)
-    groups = connected_components(_confirmed(pairs, docs, shingle_words, similarity_pct))
+    least = similarity_pct / 100 - MARGIN * (similarity_pct * (100 - similarity_pct) / 1e4 / SKETCH_SIZE) ** 0.5
+
+    lists = write_stage(_inverted_lists(typical), "inverted-lists")
+    common = write_stage(_common_texts(lists, typical, least), "common-texts")
+    long = lists.where(F.col("length") > SHORT_LIST).join(common.select("class_id", "weight"), "class_id")
+    met = _pairs_of_short_lists(lists).union(_pairs_with_typical_members(long)).distinct()
+    pairs = write_stage(_estimated(met, typical, least), "similar-pairs")
+    in_question = pairs.select("a").union(pairs.select("b")).union(common.select("class_id"))
+    sets = write_stage(_full_sets(docs, in_question, shingle_words), "shingles")
+    groups = connected_components(_confirmed(pairs, sets, similarity_pct))
+
+    apart = write_stage(_pairs_still_apart(long, common, sets, groups, similarity_pct, least), "pairs-apart")
+    links = groups.toDF("a", "b").union(_confirmed(apart, sets, similarity_pct))
+    groups = connected_components(links)
     alone = sketched.where("n_shingles = 0 OR doc_id IS NULL").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
     )
@@ -82,7 +98,7 @@ def _long_lists(sets: list[np.ndarray]) -> pa.Array:
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, set size, two checksums that tell equal sets, and the smallest hashes in rising order."""
+    """doc_id, set size, two checksums that tell equal sets, and the smallest hashes, halved to keep their order as signed numbers."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +111,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(sums[:, 0].view(np.int64)),
                         pa.array(sums[:, 1].copy().view(np.int64)),
-                        _long_lists([s[:SKETCH_SIZE] for s in sets]),
+                        _long_lists([s[:SKETCH_SIZE] >> np.uint64(1) for s in sets]),
                     ],
                     ["doc_id", "n_shingles", "set_sum", "set_xor", "sketch"],
                 )
@@ -105,41 +121,53 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _candidates(typical: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of classes that meet in an inverted list."""
+def _inverted_lists(typical: DataFrame) -> DataFrame:
+    """Sketch values that several classes have: ``value``, ``class_id``, and the ``length`` of the value's list."""
     values = typical.select("class_id", F.explode("sketch").alias("value"))
-    lengths = values.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    lists = write_stage(values.join(lengths, "value"), "inverted-lists")
+    return values.join(values.groupBy("value").agg(F.count("*").alias("length")).where("length > 1"), "value")
+
+
+def _common_texts(lists: DataFrame, typical: DataFrame, least: float) -> DataFrame:
+    """Classes with enough values in long lists to be linked through these alone.
+
+    The higher its ``weight``, the fewer edits of its own a member of a family has.
+    """
+    in_long = lists.where(F.col("length") > SHORT_LIST).groupBy("class_id")
+    weights = in_long.agg(F.count("*").alias("n_common"), F.sum("length").alias("weight"))
+    return typical.join(weights, "class_id").where(F.col("n_common") >= F.lit(least) * F.size("sketch"))
+
+
+def _pairs_of_short_lists(lists: DataFrame) -> DataFrame:
     short = lists.where(F.col("length") <= SHORT_LIST).select("value", F.col("class_id").alias("a"))
-    pairs = short.join(short.withColumnRenamed("a", "b"), "value").where("a < b").select("a", "b")
+    return short.join(short.withColumnRenamed("a", "b"), "value").where("a < b").select("a", "b")
 
-    long = lists.where(F.col("length") > SHORT_LIST)
-    # The more of its values lie in long lists, the fewer edits of its own a member has.
-    shared = long.groupBy("class_id").agg(F.sum("length").alias("weight"))
+
+def _pairs_with_typical_members(long: DataFrame) -> DataFrame:
     leaders = (
-        long.join(shared, "class_id")
-        .groupBy("value", F.pmod(F.xxhash64("class_id"), F.lit(TYPICAL_MEMBERS)))
+        long.groupBy("value", F.pmod(F.xxhash64("class_id"), F.lit(TYPICAL_MEMBERS)))
         .agg(F.max_by("class_id", F.struct("weight", -F.col("class_id"))).alias("leader"))
         .select("value", "leader")
     )
     led = long.join(leaders, "value").where("class_id <> leader")
-    return pairs.union(led.select(F.least("class_id", "leader"), F.greatest("class_id", "leader"))).distinct()
+    return led.select(F.least("class_id", "leader").alias("a"), F.greatest("class_id", "leader").alias("b"))
+
+
+def _alike(one: str, other: str, least: float) -> Column:
+    """Whether the estimate from two sketches does not rule the wanted similarity out."""
+    sample = F.slice(F.array_sort(F.array_union(one, other)), 1, SKETCH_SIZE)
+    shared = F.size(F.array_intersect(F.array_intersect(one, other), sample))
+    return shared >= F.lit(least) * F.size(sample)
 
 
-def _estimated(pairs: DataFrame, typical: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose estimated similarity does not rule the wanted one out."""
+def _estimated(pairs: DataFrame, typical: DataFrame, least: float) -> DataFrame:
     both = pairs.join(typical.toDF("a", "sketch_a"), "a").join(typical.toDF("b", "sketch_b"), "b")
-    sample = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
-    shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), sample))
-    least = similarity - MARGIN * (similarity * (1 - similarity) / SKETCH_SIZE) ** 0.5
-    return both.where(shared >= F.lit(least) * F.size(sample)).select("a", "b")
+    return both.where(_alike("sketch_a", "sketch_b", least)).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity_pct: int) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
-    pairs = write_stage(pairs, "similar-pairs")
-    # Texts are far larger than the sets of the few documents in pairs, so they are filtered where they are read.
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap_of(pairs.select("a").union(pairs.select("b"))))
+def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and ``shingles`` of at least the documents with the given ids."""
+    # Texts are far larger than the sets of the few documents in question, so they are filtered where they are read.
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap_of(ids))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,8 +179,74 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity_pct: int
                 )
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sets = write_stage(texts.mapInArrow(full_sets, "doc_id bigint, shingles array<bigint>"), "shingles")
+    return texts.mapInArrow(full_sets, "doc_id bigint, shingles array<bigint>")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     return both.where(100 * shared >= similarity_pct * union).select("a", "b")
+
+
+def _shareable(common: DataFrame, sets: DataFrame) -> DataFrame:
+    """Set size ``n`` of each common text, and how many of its shingles (``n_met``) another one has too.
+
+    Both are NULL for an id with several texts, about which they say nothing.
+    """
+    sets = sets.join(common.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    own = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("class_id"))
+        .where("n = 1")
+        .groupBy("class_id")
+        .agg(F.count("*").alias("n_own"))
+    )
+    sizes = sets.groupBy(F.col("doc_id").alias("class_id")).agg(
+        F.when(F.count("*") == 1, F.max(F.size("shingles"))).alias("n")
+    )
+    return sizes.join(own, "class_id", "left").select(
+        "class_id", "n", (F.col("n") - F.coalesce("n_own", F.lit(0))).alias("n_met")
+    )
+
+
+def _pairs_still_apart(
+    long: DataFrame, common: DataFrame, sets: DataFrame, groups: DataFrame, similarity_pct: int, least: float
+) -> DataFrame:
+    """Pairs of texts that long lists connect, that are in different groups so far, and may be similar enough."""
+    texts = write_stage(
+        common.select("class_id", "sketch")
+        .join(_shareable(common, sets), "class_id")
+        .join(groups.toDF("class_id", "component"), "class_id", "left")
+        .withColumn("component", F.coalesce("component", "class_id"))
+        .where(f"n IS NULL OR 100 * n_met >= {similarity_pct} * n"),
+        "texts-in-long-lists",
+    )
+    # Two texts meet in many lists; what the lists connect is a family, in which they meet once.
+    met = long.join(texts.select("class_id"), "class_id", "left_semi")
+    first = met.groupBy("value").agg(F.min("class_id").alias("first"))
+    families = connected_components(met.join(first, "value").select("class_id", "first").toDF("a", "b"))
+    members = write_stage(texts.join(families.toDF("class_id", "family"), "class_id"), "families")
+    largest = (
+        members.groupBy("family", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("family")
+        .agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
+    )
+    # A large family is spread over many tasks: each has some of the texts outside its largest group, and all members.
+    outside = members.join(largest, "family").where("component <> largest")
+    x = outside.withColumn("share", F.pmod(F.xxhash64("class_id"), F.lit(FAMILY_SHARES)).cast("int")).alias("x")
+    y = members.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(FAMILY_SHARES - 1)))).alias("y")
+    most = F.least("x.n_met", "y.n_met")
+    return x.join(
+        y,
+        (F.col("x.family") == F.col("y.family"))
+        & (F.col("x.share") == F.col("y.share"))
+        & (F.col("x.component") != F.col("y.component"))
+        # Two members outside the largest group meet twice.
+        & ((F.col("y.component") == F.col("x.largest")) | (F.col("x.class_id") < F.col("y.class_id")))
+        & F.coalesce(100 * most >= similarity_pct * (F.col("x.n") + F.col("y.n") - most), F.lit(True))
+        & _alike("x.sketch", "y.sketch", least),
+    ).select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))

@@ -85,8 +85,10 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch):
             if a < b and shared and 100 * shared >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    for short_list in (near_duplicates.SHORT_LIST, 3):  # the second takes the way of long lists
+    # The second takes the way of long lists; in the third, one typical member misses links of others.
+    for short_list, typical_members in ((near_duplicates.SHORT_LIST, near_duplicates.TYPICAL_MEMBERS), (3, 32), (3, 1)):
         monkeypatch.setattr(near_duplicates, "SHORT_LIST", short_list)
+        monkeypatch.setattr(near_duplicates, "TYPICAL_MEMBERS", typical_members)
         got = {r["doc_id"]: r for r in rows(near_duplicates.near_duplicates(documents))}
         assert {i: r["component_id"] for i, r in got.items()} == group
         assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (group[i] == i) for i, r in got.items())
