@@ -13,9 +13,8 @@ messages it has), the final state is read off a few order-aware aggregates:
   it is not before the point where the record (re)starts.
 
 All of these are ``max``/``min``/``max_by`` aggregates, which Spark combines
-partially on every mapper, so a hot id never gathers its messages in one
-task. The messages are joined once, with each id's last delete; the other
-joins are between one-row-per-id tables.
+partially on every mapper. Only the inserts are joined with each id's last
+delete; the other joins are between one-row-per-id tables.
 """
 
 from __future__ import annotations
@@ -32,14 +31,14 @@ def _order() -> Column:
 
 
 def latest_version(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per id: among its differing rows, the latest end_time, then the higher severity (NULLs lowest).
+    """One row per id with the given columns: among its rows, the latest end_time, then the higher severity.
 
-    Remaining ties go to the greatest remaining values, so the choice is
-    deterministic. All returned columns come from the same row.
+    Remaining ties go to the greatest value of the other columns, in the order
+    given; NULLs are lowest. All values come from the same row, and no other
+    column is read.
     """
-    rest = [c for c in typed.columns if c not in ("id", "end_time", "severity")]
-    preference = F.struct(F.col("end_time"), F.col("severity"), *(F.col(c) for c in rest))
-    kept = typed.groupBy("id").agg(F.max(preference).alias("_row"))
+    ranked = ["end_time", "severity", *(c for c in columns if c not in ("id", "end_time", "severity"))]
+    kept = typed.groupBy("id").agg(F.max(F.struct(*ranked)).alias("_row"))
     return kept.select("id", *(F.col(f"_row.{c}").alias(c) for c in columns if c != "id"))
 
 
@@ -64,15 +63,19 @@ def apply_changes(
     messages never set. Returns id, the fixed and value fields and
     ``last_update_id`` (the last applied message, NULL if none applied).
     """
-    deletes = messages.groupBy("id").agg(F.max(F.when(F.col("op") == "delete", _order())).alias("_d"))
-    live = messages.join(deletes, "id").where(F.col("_d").isNull() | (_order() > F.col("_d")))
-    per_id = live.groupBy("id").agg(
-        F.min(F.when(F.col("op") == "insert", _order())).alias("_i"),
+    per_id = messages.groupBy("id").agg(
+        F.max(F.when(F.col("op") == "delete", _order())).alias("_d"),
         F.max(_order()).alias("_last"),
         *(c for f in value_fields for c in _last_given(f)),
     )
-    # Every id with messages keeps its last delete, even if nothing follows it.
-    per_id = deletes.join(per_id, "id", "left")
+    inserts = messages.where(F.col("op") == "insert").select("id", _order().alias("_at"))
+    starts = (
+        inserts.join(per_id.select("id", "_d"), "id")
+        .where(F.col("_d").isNull() | (F.col("_at") > F.col("_d")))
+        .groupBy("id")
+        .agg(F.min("_at").alias("_i"))
+    )
+    per_id = per_id.join(starts, "id", "left")
 
     b = base.select("id", *(F.col(c).alias(f"_b_{c}") for c in (*fixed_fields, *value_fields)), F.lit(True).alias("_in_base"))
     merged = b.join(per_id, "id", "full_outer")

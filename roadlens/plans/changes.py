@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from roadlens.functions.time import seconds_between
 from roadlens.operators.changes import apply_changes, latest_version
 from roadlens.schema import UPDATE_VALUE_COLUMNS
-from roadlens.sources.reports import TYPED_COLUMNS, TYPED_REPORTS_SQL
+from roadlens.sources.reports import TYPED_REPORTS_SQL
 from roadlens.sources.updates import typed_update_values, unique_messages
 
+# Base columns the merge needs; rows of an id that tie on end time and severity are ranked by the rest in this order.
+BASE_COLUMNS = (
+    "end_time", "severity", "start_time", "state", "city", "weather_condition", "visibility_mi", "description",
+)
 CURRENT_COLUMNS = (
     "id", "severity", "start_time", "end_time", "city", "state",
     "weather_condition", "visibility_mi", "description",
@@ -24,7 +28,7 @@ def current_reports(reports: DataFrame, updates: DataFrame) -> DataFrame:
 
     Re-sent copies of a message (same update_id) count once.
     """
-    base = latest_version(reports, [name for name, _ in TYPED_COLUMNS])
+    base = latest_version(reports, BASE_COLUMNS)
     messages = typed_update_values(unique_messages(updates))
     merged = apply_changes(base, messages, VALUE_FIELDS, FIXED_FIELDS)
     return merged.select(*CURRENT_COLUMNS, "last_update_id")
@@ -41,9 +45,7 @@ _TYPED_UPDATES_SQL = r"""SELECT update_id, id, op, sent_at, received_at,
   FROM (SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY received_at) AS copy_no
         FROM report_updates) WHERE copy_no = 1"""
 
-_BASE_ORDER = ", ".join(
-    f"{c} DESC NULLS LAST" for c in ["end_time", "severity"] + [n for n, _ in TYPED_COLUMNS if n not in ("id", "end_time", "severity")]
-)
+_BASE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in BASE_COLUMNS)
 
 APPLY_REPORT_UPDATES_SQL = f"""WITH typed_reports AS ({TYPED_REPORTS_SQL}),
 base AS (

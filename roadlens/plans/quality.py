@@ -1,9 +1,9 @@
 """Data quality: row-level checks for quarantine, and collapsing repeated reports.
 
 Both work on the raw feed converted once; neither needs a per-row Python
-function. Deduplication aggregates twice, first by the whole row (exact
-copies collapse on every mapper before the shuffle) and then by id, so an id
-repeated a million times ships partial counts, not its rows.
+function. Deduplication compares whole rows by digest, and copies collapse on
+every mapper before the shuffle, so an id repeated a million times ships
+partial counts, not its rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.time import parse_wall_clock
-from roadlens.schema import TYPED_COLUMNS
+from roadlens.schema import DOUBLE_COLUMNS, INT_COLUMNS, ROAD_FEATURE_COLUMNS, TIMESTAMP_COLUMNS, TYPED_COLUMNS
 from roadlens.sources.reports import RAW_COLUMNS, TYPED_REPORTS_SQL, typed_reports
 
 CHECKS = ("bad_start_time", "bad_severity", "bad_location")
@@ -70,19 +70,61 @@ def dedup_reports(typed: DataFrame) -> DataFrame:
     ``versions`` counts distinct whole rows (NULL equal to NULL). The kept
     version is the one with the latest end time, then the highest severity
     (NULLs lowest), then the greatest remaining values; all its columns come
-    from that one row.
+    from that one row. Whole rows are compared by a SHA-256 digest, so only
+    the digest and the returned columns are shuffled.
     """
-    columns = [name for name, _ in TYPED_COLUMNS]
-    distinct_rows = typed.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    preference = F.struct(
-        F.col("end_time"), F.col("severity"),
-        *(F.col(c) for c in columns if c not in ("end_time", "severity", "id")),
+    whole_row = F.sha2(F.to_json(F.struct(*(name for name, _ in TYPED_COLUMNS))), 256)
+    kept = F.struct("end_time", "severity", *(c for c in DEDUP_COLUMNS if c not in ("end_time", "severity")))
+    per_id = typed.select("id", whole_row.alias("_digest"), kept.alias("_kept")).groupBy("id").agg(
+        F.count("*").alias("copies"), F.count_distinct("_digest").alias("versions"), F.max("_kept").alias("_kept")
     )
-    per_id = distinct_rows.groupBy("id").agg(
-        F.sum("_copies").alias("copies"),
-        F.count(F.lit(1)).alias("versions"),
-        F.max(preference).alias("_kept"),
+    return per_id.select("id", "copies", "versions", *(F.col(f"_kept.{c}").alias(c) for c in DEDUP_COLUMNS))
+
+
+def column_quality_profile(raw: DataFrame) -> DataFrame:
+    """Per raw column: NULLs, values that do not convert at ingest, distinct texts and the most common one.
+
+    Of equally common texts the smallest by code point is named. Every column
+    has a row, also if it holds only NULLs or the table is empty. The columns
+    are turned into (column, value) rows and counted per distinct value first,
+    so each text is converted and compared once.
+    """
+    counts = (
+        raw.select(*RAW_COLUMNS).unpivot([], list(RAW_COLUMNS), "column", "value")
+        .groupBy("column", "value")
+        .agg(F.count("*").alias("n"))
+    )
+    column, value = F.col("column"), F.col("value")
+    converts = (
+        F.when(column.isin(*TIMESTAMP_COLUMNS), parse_wall_clock("value").isNotNull())
+        .when(column.isin(*DOUBLE_COLUMNS), value.try_cast("double").isNotNull())
+        .when(column.isin(*INT_COLUMNS), value.try_cast("int").isNotNull())
+        .when(column.isin(*ROAD_FEATURE_COLUMNS), value.isin("True", "False"))
+        .otherwise(F.lit(True))
     )
-    return per_id.select(
-        "id", "copies", "versions", *(F.col(f"_kept.{c}").alias(c) for c in DEDUP_COLUMNS)
+    profile = counts.groupBy("column").agg(
+        F.sum(F.when(value.isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(value.isNotNull() & ~converts, F.col("n"))).alias("unconverted"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("minus_n"), "value"))).alias("top"),
     )
+    columns = raw.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, RAW_COLUMNS))).alias("column"))
+    none = F.lit(0).cast("bigint")
+    return columns.join(profile, "column", "left").select(
+        "column",
+        *(F.coalesce(c, none).alias(c) for c in ("nulls", "unconverted", "distinct_values")),
+        F.col("top.value").alias("top_value"),
+        F.coalesce(-F.col("top.minus_n"), none).alias("top_n"),
+    )
+
+
+def _profile_sql(name: str) -> str:
+    converted = f"count(r.{name}) - count(t.{name})" if name in dict(TYPED_COLUMNS) else "0"
+    return f"""SELECT '{name}' AS column, count(*) - count(r.{name}) AS nulls, {converted} AS unconverted,
+  count(DISTINCT r.{name}) AS distinct_values,
+  (SELECT {name} FROM accident_reports WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
+  coalesce((SELECT count(*) FROM accident_reports WHERE {name} IS NOT NULL GROUP BY {name} ORDER BY 1 DESC LIMIT 1), 0) AS top_n
+FROM accident_reports r POSITIONAL JOIN ({TYPED_REPORTS_SQL}) t"""
+
+
+COLUMN_QUALITY_PROFILE_SQL = "\nUNION ALL ".join(map(_profile_sql, RAW_COLUMNS))

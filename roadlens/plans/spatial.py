@@ -32,6 +32,48 @@ WHERE try_cast(start_lat AS DOUBLE) IS NOT NULL AND try_cast(start_lng AS DOUBLE
 GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
+def hot_cell_scores(reports: DataFrame) -> DataFrame:
+    """Getis-Ord Gi* score of every occupied grid cell: how far accidents around it exceed an even spread.
+
+    A cell's neighbourhood is itself and the occupied cells that touch it.
+    Every cell sends its count to the nine cells around it, so no join is
+    needed. The score is NULL where all cells have equal counts, or where a
+    neighbourhood holds all of them.
+    """
+    cells = geo_cell_counts(reports)
+    whole = cells.agg(
+        F.struct(
+            F.count("*").alias("cells"), F.avg("n").alias("mean"), F.stddev_pop("n").alias("spread"),
+            (F.min("n") == F.max("n")).alias("even"),
+        )
+    ).scalar()
+    steps = F.array(*(F.struct(F.lit(i).alias("up"), F.lit(j).alias("right")) for i in (-1, 0, 1) for j in (-1, 0, 1)))
+    own = F.when((F.col("up") == 0) & (F.col("right") == 0), F.col("n"))
+    around = (
+        cells.select("*", F.inline(steps))
+        .groupBy((F.col("lat_cell") + F.col("up")).alias("lat_cell"), (F.col("lng_cell") + F.col("right")).alias("lng_cell"))
+        .agg(F.max(own).alias("own"), F.count("*").alias("cells"), F.sum("n").alias("n_around"))
+        .where("own IS NOT NULL")
+    )
+    size, total = F.col("cells").cast("double"), whole["cells"].cast("double")
+    expected_spread = whole["spread"] * F.sqrt((total * size - size * size) / (total - 1))
+    score = F.when(~whole["even"] & (size < total), (F.col("n_around") - whole["mean"] * size) / expected_spread)
+    return around.select("lat_cell", "lng_cell", F.col("own").alias("n"), "cells", "n_around", score.alias("score"))
+
+
+HOT_CELL_SCORES_SQL = f"""WITH cells AS ({GEO_CELL_COUNTS_SQL}),
+whole AS (SELECT count(*) AS total, avg(n) AS mean, stddev_pop(n) AS spread FROM cells),
+around AS (
+  SELECT a.lat_cell, a.lng_cell, a.n, count(*) AS cells, CAST(sum(b.n) AS BIGINT) AS n_around
+  FROM cells a JOIN cells b ON b.lat_cell BETWEEN a.lat_cell - 1 AND a.lat_cell + 1
+    AND b.lng_cell BETWEEN a.lng_cell - 1 AND a.lng_cell + 1
+  GROUP BY ALL)
+SELECT lat_cell, lng_cell, n, cells, n_around,
+  CASE WHEN spread > 0 AND cells < total THEN
+    (n_around - mean * cells) / (spread * sqrt((total * cells - cells * cells) / (total - 1))) END AS score
+FROM around, whole"""
+
+
 def nearby_accident_pairs(reports: DataFrame, max_km: float = 0.5, max_minutes: int = 30) -> DataFrame:
     """Pairs of different accidents on one street within ``max_km`` and ``max_minutes`` of each other."""
     points = require(reports, "city", "street", "start_time", "start_lat", "start_lng").select(

@@ -12,13 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.jobs import ingest
 from roadlens.jobs import reports as job_reports
-from roadlens.plans import approx, changes, city_profile, conditions, exports, hotspots, models, spatial, trends, visibility
+from roadlens.plans import (
+    approx,
+    changes,
+    city_profile,
+    conditions,
+    drilldown,
+    exports,
+    history,
+    hotspots,
+    models,
+    patterns,
+    quality,
+    spatial,
+    trends,
+    visibility,
+    weather_fill,
+)
 from roadlens.sources.updates import UPDATES_TABLE, load_updates
 from roadlens.streaming import changes as stream_changes
 from roadlens.streaming import reports as stream_reports
 from roadlens.session import new_work_dir
 from roadlens.sources.hotspot_exports import EXPORTS_TABLE, load_hotspot_export, parse_export
-from roadlens.sources.reports import REPORTS_TABLE, load_reports, table_path
+from roadlens.sources.reports import REPORTS_TABLE, load_reports, read_raw_reports, table_path
 
 
 def state_accident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,3 +459,38 @@ def street_point_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and day part (nearest hour): accidents with a valid time span and their median duration."""
     return approx.city_duration_profile(load_reports(spark, tables_dir))
+
+
+def place_drilldown_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and distinct accidents of every place, from the whole table down to the street."""
+    return drilldown.place_drilldown_totals(load_reports(spark, tables_dir))
+
+
+def peak_open_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, the most accidents open at one moment and when that was first reached."""
+    return drilldown.peak_open_accidents(load_reports(spark, tables_dir))
+
+
+def hot_cell_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Getis-Ord score of every occupied map cell."""
+    return spatial.hot_cell_scores(load_reports(spark, tables_dir))
+
+
+def severe_condition_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of circumstances shared by at least one report in a hundred, and their lift for severe ones."""
+    return patterns.severe_condition_patterns(load_reports(spark, tables_dir))
+
+
+def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unconvertible, distinct and most common values of every raw column."""
+    return quality.column_quality_profile(read_raw_reports(spark, table_path(tables_dir, REPORTS_TABLE)))
+
+
+def missing_weather_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports without a weather condition, with the nearest reading of their station."""
+    return weather_fill.missing_weather_fill(read_raw_reports(spark, table_path(tables_dir, REPORTS_TABLE)))
+
+
+def report_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each report has had, with the time it held."""
+    return history.report_version_history(load_reports(spark, tables_dir), load_updates(spark, tables_dir))

@@ -33,8 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.changes import apply_changes, latest_version
-from roadlens.plans.changes import CURRENT_COLUMNS, FIXED_FIELDS, VALUE_FIELDS
-from roadlens.schema import TYPED_COLUMNS
+from roadlens.plans.changes import BASE_COLUMNS, CURRENT_COLUMNS, FIXED_FIELDS, VALUE_FIELDS
 from roadlens.session import list_partition_values, path_exists
 from roadlens.sources.reports import read_raw_reports, typed_reports
 from roadlens.sources.updates import UPDATES_SCHEMA, typed_update_values, unique_messages
@@ -56,7 +55,7 @@ def _paths(root: str) -> dict[str, str]:
 
 def _write_base(spark: SparkSession, reports_path: str, base_dir: str, buckets: int) -> None:
     typed = typed_reports(read_raw_reports(spark, reports_path))
-    base = latest_version(typed, [n for n, _ in TYPED_COLUMNS]).select(
+    base = latest_version(typed, BASE_COLUMNS).select(
         *CURRENT_COLUMNS, F.lit(None).cast("bigint").alias("last_update_id")
     )
     base.withColumn("bucket", bucket_of(buckets=buckets)).write.mode("overwrite").partitionBy("bucket").parquet(base_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from roadlens import runs
-from roadlens.plans import city_profile, conditions, trends, visibility
+from roadlens.plans import city_profile, conditions, drilldown, quality, spatial, trends, visibility, weather_fill
 
 from conftest import assert_same_rows
 
@@ -52,6 +52,11 @@ CASES = {
     "day_part_severity_matrix": city_profile.DAY_PART_SEVERITY_MATRIX_SQL,
     "severity_by_road_feature": city_profile.SEVERITY_BY_ROAD_FEATURE_SQL,
     "weather_visibility_bands": visibility.WEATHER_VISIBILITY_BANDS_SQL,
+    "place_drilldown_totals": drilldown.PLACE_DRILLDOWN_TOTALS_SQL,
+    "peak_open_accidents": drilldown.PEAK_OPEN_ACCIDENTS_SQL,
+    "hot_cell_scores": spatial.HOT_CELL_SCORES_SQL,
+    "column_quality_profile": quality.COLUMN_QUALITY_PROFILE_SQL,
+    "missing_weather_fill": weather_fill.MISSING_WEATHER_FILL_SQL,
 }
 
 
