@@ -4,7 +4,7 @@
     spark-submit roadlens/jobs/__main__.py hotspot INPUT OUTPUT
 
 INPUT is a raw feed (CSV with a header, or Parquet), OUTPUT the folder that
-gets one folder per report. The status is 0 once all reports are written.
+gets one folder per report, or for ``dashboard`` one file. The status is 0 once all reports are written.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from roadlens.jobs.dashboard import dashboard_data_job
 from roadlens.jobs.reports import hotspot_report_job, trend_report_job
 from roadlens.session import path_exists
 
-JOBS = {"trend": trend_report_job, "hotspot": hotspot_report_job}
+JOBS = {"trend": trend_report_job, "hotspot": hotspot_report_job, "dashboard": dashboard_data_job}
 
 
 def main(args: list[str] | None = None) -> int:
@@ -39,7 +40,7 @@ def main(args: list[str] | None = None) -> int:
         print(f"{given.job} reports failed: {error}", file=sys.stderr)
         return 1
     for row in summary.collect():
-        print(f"{row['report']}: {row['rows']} rows, total {row['total']}")
+        print(f"{row[0]}: {row['rows']} rows, total {row['total']}")
     return 0
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.plans.changes import current_reports
 from roadlens.plans.quality import classify_reports, dedup_reports, passing_reports, validation_failures
@@ -61,3 +62,36 @@ def merge_report_updates(
     reports = typed_reports(read_raw_reports(spark, reports_path, fmt))
     current_reports(reports, read_updates(spark, updates_path)).write.mode("overwrite").parquet(current_path)
     return spark.read.parquet(current_path)
+
+
+def current_report_table(
+    spark: SparkSession, reports_path: str, updates_path: str, output_dir: str, fmt: str | None = None
+) -> DataFrame:
+    """Build the clean table of current reports from a raw feed and its change feed.
+
+    Raw rows that fail a check go unchanged, with their ``reasons``, to
+    ``<output_dir>/quarantine``. The change feed is applied to the others, and
+    the result goes to ``<output_dir>/current``, in folders by ``start_year``
+    and ``state_folder``. A folder name cannot tell empty from missing text, so
+    the table keeps ``state`` itself as well. Earlier output is replaced.
+
+    Returns the reports in the written table per year and state, and how many
+    of them a message has changed.
+    """
+    quarantine, current = (f"{output_dir.rstrip('/')}/{name}" for name in ("quarantine", "current"))
+    classified = classify_reports(read_raw_reports(spark, reports_path, fmt))
+    merged = current_reports(passing_reports(classified), read_updates(spark, updates_path))
+    folders = ["start_year", "state_folder"]
+    laid_out = merged.withColumns(
+        {"start_year": F.year("start_time"), "state_folder": F.nullif("state", F.lit(""))}
+    ).hint("rebalance", *folders)
+    run_concurrently(
+        [
+            lambda: classified.where("size(reasons) > 0").write.mode("overwrite").parquet(quarantine),
+            lambda: laid_out.write.mode("overwrite").partitionBy(*folders).parquet(current),
+        ]
+    )
+    written = spark.read.parquet(current)
+    return written.groupBy(F.year("start_time").alias("year"), "state").agg(
+        F.count("*").alias("n"), F.count("last_update_id").alias("n_changed")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.jobs import ingest
+from roadlens.jobs import dashboard, ingest
 from roadlens.jobs import reports as job_reports
 from roadlens.plans import (
     approx,
@@ -494,3 +494,20 @@ def missing_weather_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state each report has had, with the time it held."""
     return history.report_version_history(load_reports(spark, tables_dir), load_updates(spark, tables_dir))
+
+
+def current_report_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean table of current reports by year and state, and count what each folder holds."""
+    return ingest.current_report_table(
+        spark,
+        table_path(tables_dir, REPORTS_TABLE),
+        table_path(tables_dir, UPDATES_TABLE),
+        new_work_dir(spark, "current-reports"),
+    )
+
+
+def dashboard_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fourteen CSV files of the dashboard."""
+    return dashboard.dashboard_data_job(
+        spark, table_path(tables_dir, REPORTS_TABLE), new_work_dir(spark, "dashboard")
+    )

@@ -100,6 +100,16 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a path on the same file system, replacing a file that is there already."""
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    files = hadoop.FileContext.getFileContext(hadoop.Path(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(hadoop.Path(source), hadoop.Path(target), overwrite)
+
+
 def run_concurrently(actions, max_workers: int = 4) -> list:
     """Run independent Spark actions from a few driver threads, so small jobs overlap on the cluster.
 
