@@ -4,15 +4,13 @@ A plain ``row_number`` over ``Window.partitionBy(group)`` sorts each group in
 one task, so a street holding a third of the table would be one task. Here
 the numbering is two-level instead:
 
-1. Each group is split into buckets by a coarse, order-preserving key
-   (the wall-clock hour of the start time; NULL times last). A window over
-   (group, bucket) numbers rows locally; a hot street spreads over as many
-   tasks as it has busy hours.
-2. Bucket sizes, aggregated from the same partitioning without another
-   shuffle, give each bucket's offset through a window over (group, bucket)
-   summary rows, of which a group has at most one per hour.
-3. The offsets join back on (group, bucket), the partitioning the rows
-   already have, so only the small summary side moves.
+1. All points are range-partitioned by group and point order and written to
+   the checkpoint folder with their range's number. A hot street spreads over
+   as many ranges as its size asks for, whatever its times and ids look like.
+   Everything later reads these narrow files; the reports are read once to
+   choose the ranges and once to fill them.
+2. A window over (group, range) numbers points locally. Range sizes and last
+   points, with one row per group and range, give each range's offset.
 
 Groups are keyed by a struct of the group columns: a struct is never NULL,
 and NULL fields inside it compare equal, so NULL cities or streets form
@@ -27,14 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import haversine_km
-from roadlens.functions.time import wall_hour_number
-
-_LAST_BUCKET = 2**62
-
-
-def hour_bucket(ts: Column | str) -> Column:
-    """Wall-clock hours since 1970, non-decreasing in time; NULL times go to a last bucket."""
-    return F.coalesce(wall_hour_number(ts), F.lit(_LAST_BUCKET).cast("bigint"))
+from roadlens.session import write_stage
 
 
 def point_order(time_col: str = "start_time", tie_cols: Sequence[str] = ("id", "lat", "lng")) -> list[Column]:
@@ -55,41 +46,35 @@ def sequence_points(
     ``lat`` and ``lng`` columns.
     """
     order = point_order(time_col, tie_cols)
-    # Points without a time all sort last, ordered by the first tie column;
-    # a prefix of it keeps that order, so it splits them into sub-buckets.
-    untimed_part = F.when(F.col(time_col).isNull(), F.substring(F.col(tie_cols[0]).cast("string"), 1, 8))
-    keyed = (
+    ranges = write_stage(
         points.withColumn("_g", F.struct(*group_cols))
-        .withColumn("_b", hour_bucket(time_col))
-        .withColumn("_s", F.coalesce(untimed_part, F.lit("")))
+        .repartitionByRange("_g", *order)
+        .withColumn("_range", F.spark_partition_id()),
+        "points-in-order",
     )
-    local_w = Window.partitionBy("_g", "_b", "_s").orderBy(*order)
-    local = (
-        keyed.withColumn("_local", F.row_number().over(local_w) - 1)
-        .withColumn("_lag_lat", F.lag("lat").over(local_w))
-        .withColumn("_lag_lng", F.lag("lng").over(local_w))
+    within = Window.partitionBy("_g", "_range").orderBy(*order)
+    local = ranges.select(
+        "*",
+        (F.row_number().over(within) - 1).alias("_local"),
+        F.lag(F.struct("lat", "lng")).over(within).alias("_prev"),
     )
-    buckets = local.groupBy("_g", "_b", "_s").agg(
-        F.count(F.lit(1)).alias("_size"),
-        F.max_by(F.struct(F.col("lat").alias("lat"), F.col("lng").alias("lng")), "_local").alias("_last"),
+    sizes = ranges.groupBy("_g", "_range").agg(
+        F.count("*").alias("_size"),
+        F.max_by(F.struct("lat", "lng"), F.struct(F.col(time_col).isNull(), time_col, *tie_cols)).alias("_last"),
     )
-    before = Window.partitionBy("_g").orderBy("_b", "_s")
-    offsets = buckets.select(
+    before = Window.partitionBy("_g").orderBy("_range")
+    offsets = sizes.select(
         "_g",
-        "_b",
-        "_s",
-        F.coalesce(
-            F.sum("_size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        "_range",
+        F.coalesce(F.sum("_size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lag("_last").over(before).alias("_prev_last"),
     )
-    joined = local.join(offsets, ["_g", "_b", "_s"])
-    first_in_bucket = F.col("_local") == 0
-    return joined.select(
+    previous = F.when(F.col("_local") == 0, F.col("_prev_last")).otherwise(F.col("_prev"))
+    return local.join(offsets, ["_g", "_range"]).select(
         *points.columns,
         (F.col("_offset") + F.col("_local")).cast("bigint").alias("pos"),
-        F.when(first_in_bucket, F.col("_prev_last.lat")).otherwise(F.col("_lag_lat")).alias("prev_lat"),
-        F.when(first_in_bucket, F.col("_prev_last.lng")).otherwise(F.col("_lag_lng")).alias("prev_lng"),
+        previous["lat"].alias("prev_lat"),
+        previous["lng"].alias("prev_lng"),
     )
 
 

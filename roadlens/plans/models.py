@@ -1,23 +1,24 @@
-"""Learned views of the accident table: a severity classifier, monthly forecasts and location zones.
+"""Learned views of the accident table: severity and duration models, monthly forecasts and location zones.
 
-All three train and score with Spark: ``pyspark.ml`` pipelines for the
-classifier and the zones, and built-in regression aggregates for the
+All train and score with Spark: ``pyspark.ml`` pipelines for the
+two models and the zones, and built-in regression aggregates for the
 forecast. Nothing reaches the driver but model coefficients and one scalar
 (the last month of the data).
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import unit_vector
-from roadlens.functions.time import day_part, nearest_hour
+from roadlens.functions.time import day_part, minutes_between, nearest_hour
 from roadlens.schema import ROAD_FEATURE_COLUMNS
 
 # Share of report ids (by a stable hash) held out from training, in tenths.
@@ -29,12 +30,20 @@ def _holdout(id_col: str = "id"):
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(10)) < HOLDOUT_TENTHS
 
 
-def severity_features(reports: DataFrame) -> DataFrame:
-    """Model inputs per report: weather, visibility, road features, place and time of day."""
+CATEGORIES = ("weather", "state_key", "day_part", "light")
+#: Slots that the category values are hashed into; weather texts are free text, so no list of them is kept.
+CATEGORY_SLOTS = 4096
+
+
+def starting_conditions(reports: DataFrame, *kept: str) -> DataFrame:
+    """What is known when an accident starts: weather, visibility, road features, place and time of day.
+
+    ``kept`` names further columns to carry along.
+    """
     flags = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f"f_{f}") for f in ROAD_FEATURE_COLUMNS]
     return reports.select(
         "id",
-        "severity",
+        *kept,
         F.coalesce("weather_condition", F.lit("unknown")).alias("weather"),
         "visibility_mi",
         F.coalesce("state", F.lit("unknown")).alias("state_key"),
@@ -45,18 +54,14 @@ def severity_features(reports: DataFrame) -> DataFrame:
     )
 
 
-def severity_pipeline(max_iter: int = 50) -> Pipeline:
-    """Index and one-hot the categories, impute visibility, and fit a multinomial logistic regression."""
-    categories = ["weather", "state_key", "day_part", "light"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categories]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categories], outputCols=[f"{c}_vec" for c in categories])
+def on_conditions(model: Estimator) -> Pipeline:
+    """Hash the categories, impute visibility, and fit ``model`` on the column ``features``."""
+    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS)
     imputer = Imputer(inputCols=["visibility_mi"], outputCols=["visibility_filled"], strategy="median")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in categories] + ["visibility_filled"] + [f"f_{f}" for f in ROAD_FEATURE_COLUMNS],
-        outputCol="features",
+        inputCols=["categories", "visibility_filled", *(f"f_{f}" for f in ROAD_FEATURE_COLUMNS)], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01, family="multinomial")
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[hasher, imputer, assembler, model])
 
 
 def severity_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
@@ -65,11 +70,12 @@ def severity_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
     Returns id, the recorded severity, the predicted severity (1-4), the
     model's probability for it and whether the report was held out.
     """
-    features = severity_features(reports)
+    features = starting_conditions(reports, "severity")
     labelled = features.where(F.col("severity").between(1, 4)).withColumn(
         "label", (F.col("severity") - 1).cast("double")
     )
-    model = severity_pipeline(max_iter).fit(labelled.where(~F.col("is_holdout")))
+    regression = LogisticRegression(maxIter=max_iter, regParam=0.01, family="multinomial")
+    model = on_conditions(regression).fit(labelled.where(~F.col("is_holdout")))
     scored = model.transform(features.withColumn("label", F.lit(0.0)))
     probability = vector_to_array("probability")
     return scored.select(
@@ -93,6 +99,24 @@ def holdout_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def accident_duration_prediction(reports: DataFrame, max_iter: int = 50) -> DataFrame:
+    """Predict how many minutes each accident lasts from what is known when it starts.
+
+    A linear model of the logarithm of the duration, so that a few accidents
+    lasting for weeks do not drown the rest; a prediction is therefore close
+    to the median of such accidents. Reports with an end after their start,
+    outside the holdout, are learned from. Returns every report's id, its
+    recorded minutes (NULL without a valid time span), the predicted minutes
+    and whether the report was held out.
+    """
+    lasted = F.when(F.col("end_time") > F.col("start_time"), minutes_between("start_time", "end_time"))
+    conditions = starting_conditions(reports.withColumn("minutes", lasted), "minutes")
+    known = conditions.where("minutes IS NOT NULL AND NOT is_holdout").withColumn("label", F.log1p("minutes"))
+    model = on_conditions(LinearRegression(maxIter=max_iter, regParam=0.01)).fit(known)
+    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_minutes")
+    return model.transform(conditions).select("id", "minutes", predicted, "is_holdout")
+
+
 def _month_index(year, month):
     return year * 12 + month - 1
 

@@ -426,6 +426,11 @@ def severity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.severity_classifier(load_reports(spark, tables_dir))
 
 
+def accident_duration_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn how long accidents last from what is known when they start, then score every report."""
+    return models.accident_duration_prediction(load_reports(spark, tables_dir))
+
+
 def monthly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast each state's monthly accident counts for ``horizon`` months after the data ends."""
     return models.monthly_count_forecast(load_reports(spark, tables_dir))

@@ -101,3 +101,30 @@ def test_zones_assign_every_report_to_nearest_centre(spark, sf_small):
         dists = {z: float(np.linalg.norm(v - c / np.linalg.norm(c) * np.linalg.norm(c))) for z, c in centre_vecs.items()}
         best = min(dists.values())
         assert dists[r["zone"]] <= best + 1e-6
+
+
+def test_duration_prediction_learns_planted_durations(spark):
+    """Made-up reports that last ten times as long in snow; held-out predictions must follow."""
+    from datetime import datetime, timedelta
+
+    from roadlens.schema import TYPED_COLUMNS
+
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(1500):
+        snow, start = bool(rng.random() < 0.5), datetime(2020, 1, 1) + timedelta(minutes=37 * i)
+        values = dict.fromkeys(name for name, _ in TYPED_COLUMNS)
+        minutes = (300 if snow else 30) * float(rng.uniform(0.9, 1.1))
+        values.update(id=f"T-{i}", start_time=start, end_time=start + timedelta(minutes=minutes),
+                      weather_condition="Snow" if snow else "Fair", visibility_mi=5.0)
+        rows.append(tuple(values.values()))
+    reports = spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in TYPED_COLUMNS))
+    held = models.accident_duration_prediction(reports).where("is_holdout").collect()
+    assert len(held) > 100
+    assert all(abs(r["predicted_minutes"] / r["minutes"] - 1) < 0.25 for r in held)
+
+
+def test_duration_prediction_scores_every_report(spark, odd_dir):
+    scored = runs.accident_duration_prediction(spark, odd_dir)
+    assert scored.count() == load_reports(spark, odd_dir).count()
+    assert scored.where("predicted_minutes IS NULL OR predicted_minutes < 0").count() == 0

@@ -63,6 +63,23 @@ def test_numbering_matches_a_full_sort(spark, raw):
     assert got == expected
 
 
+def test_numbering_joins_many_ranges(spark):
+    """One street over several ranges, half of its points without a time and with ids that share a long prefix."""
+    rows = [
+        ("Springfield", "Main St", f"REPORT-2020-{i:05}", None if i % 2 else datetime(2020, 3, 1) + timedelta(minutes=i),
+         40.0 + i * 0.001, -90.0)
+        for i in range(2000)
+    ]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = sequence_points(spark.createDataFrame(rows, POINT_DDL), ["city", "street"])
+        got = {r["pos"]: (r["id"], r["prev_lat"]) for r in numbered.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ordered = sorted(rows, key=lambda r: (r[3] is None, r[3] or datetime.min, r[2]))
+    assert got == {i: (r[2], ordered[i - 1][4] if i else None) for i, r in enumerate(ordered)}
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(raw=points_strategy)
 def test_close_pairs_match_all_pairs(spark, raw):
