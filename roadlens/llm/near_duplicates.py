@@ -17,7 +17,8 @@ of the union, so the shared part of that sample estimates the similarity.
 4. A second pass looks at what the typical members may have missed: texts that
    long lists connect, but that are still in different groups. The shingles a
    text shares with no other of them bound its similarity to all of them,
-   which settles most pairs; the full sets decide the others. Its work grows
+   which settles most pairs; the full sets decide the others where the texts
+   meet, so that only links leave the join. The number of comparisons grows
    with the texts outside a family's largest group times the family's size.
 """
 
@@ -40,7 +41,7 @@ SKETCH_SIZE = 24
 SHORT_LIST = 64
 TYPICAL_MEMBERS = 32
 #: Tasks over which the second look at one family is spread.
-FAMILY_SHARES = 32
+FAMILY_SHARES = 16
 #: Standard errors by which the estimate may fall short before a pair is dropped unchecked.
 MARGIN = 4.5
 
@@ -79,9 +80,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     sets = write_stage(_full_sets(docs, in_question, shingle_words), "shingles")
     groups = connected_components(_confirmed(pairs, sets, similarity_pct))
 
-    apart = write_stage(_pairs_still_apart(long, common, sets, groups, similarity_pct, least), "pairs-apart")
-    links = groups.toDF("a", "b").union(_confirmed(apart, sets, similarity_pct))
-    groups = connected_components(links)
+    links = _links_between_groups(long, common, sets, groups, similarity_pct, least)
+    groups = connected_components(groups.toDF("a", "b").union(links))
     alone = sketched.where("n_shingles = 0 OR doc_id IS NULL").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
     )
@@ -182,12 +182,16 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(full_sets, "doc_id bigint, shingles array<bigint>")
 
 
+def _linked(one: str, other: str, similarity_pct: int) -> Column:
+    """Whether two full shingle sets are similar enough."""
+    shared = F.size(F.array_intersect(one, other))
+    return 100 * shared >= similarity_pct * (F.size(one) + F.size(other) - shared)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.where(100 * shared >= similarity_pct * union).select("a", "b")
+    return both.where(_linked("set_a", "set_b", similarity_pct)).select("a", "b")
 
 
 def _shareable(common: DataFrame, sets: DataFrame) -> DataFrame:
@@ -212,16 +216,17 @@ def _shareable(common: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_still_apart(
+def _links_between_groups(
     long: DataFrame, common: DataFrame, sets: DataFrame, groups: DataFrame, similarity_pct: int, least: float
 ) -> DataFrame:
-    """Pairs of texts that long lists connect, that are in different groups so far, and may be similar enough."""
+    """Links between texts that long lists connect, but that are in different groups so far."""
     texts = write_stage(
         common.select("class_id", "sketch")
         .join(_shareable(common, sets), "class_id")
         .join(groups.toDF("class_id", "component"), "class_id", "left")
         .withColumn("component", F.coalesce("component", "class_id"))
-        .where(f"n IS NULL OR 100 * n_met >= {similarity_pct} * n"),
+        .where(f"n IS NULL OR 100 * n_met >= {similarity_pct} * n")
+        .join(sets.withColumnRenamed("doc_id", "class_id"), "class_id"),
         "texts-in-long-lists",
     )
     # Two texts meet in many lists; what the lists connect is a family, in which they meet once.
@@ -248,5 +253,6 @@ def _pairs_still_apart(
         # Two members outside the largest group meet twice.
         & ((F.col("y.component") == F.col("x.largest")) | (F.col("x.class_id") < F.col("y.class_id")))
         & F.coalesce(100 * most >= similarity_pct * (F.col("x.n") + F.col("y.n") - most), F.lit(True))
-        & _alike("x.sketch", "y.sketch", least),
+        & _alike("x.sketch", "y.sketch", least)
+        & _linked("x.shingles", "y.shingles", similarity_pct),
     ).select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
