@@ -146,10 +146,14 @@ def _pairs_with_typical_members(long: DataFrame) -> DataFrame:
     leaders = (
         long.groupBy("value", F.pmod(F.xxhash64("class_id"), F.lit(TYPICAL_MEMBERS)))
         .agg(F.max_by("class_id", F.struct("weight", -F.col("class_id"))).alias("leader"))
-        .select("value", "leader")
+        .groupBy("value")
+        .agg(F.collect_set("leader").alias("leaders"))
     )
-    led = long.join(leaders, "value").where("class_id <> leader")
-    return led.select(F.least("class_id", "leader").alias("a"), F.greatest("class_id", "leader").alias("b"))
+    # A text meets the same leaders in most of its lists, so they are gathered per text before pairs are formed.
+    met = F.array_distinct(F.flatten(F.collect_list("leaders")))
+    led = long.join(leaders, "value").groupBy("class_id").agg(met.alias("leaders"))
+    pairs = led.select("class_id", F.explode("leaders").alias("leader")).where("class_id <> leader")
+    return pairs.select(F.least("class_id", "leader").alias("a"), F.greatest("class_id", "leader").alias("b"))
 
 
 def _alike(one: str, other: str, least: float) -> Column:
