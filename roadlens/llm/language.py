@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Labelled documents per language that the regression is fitted on, and how many of them are landmarks.
+#: Different labelled texts per language that the regression is fitted on, and how many of them are landmarks.
 #: Both bound what reaches the driver; every document is scored.
 TRAINING_TEXTS = 300
 LANDMARKS = 40
@@ -114,19 +114,20 @@ def fit(texts: list[bytes], labels: list[str]) -> LanguageModel:
 
 
 def fit_on(docs: DataFrame, training: Column) -> LanguageModel:
-    """Fit on up to ``TRAINING_TEXTS`` documents per non-NULL ``lang`` among those where ``training`` holds.
+    """Fit on up to ``TRAINING_TEXTS`` different texts per non-NULL ``lang`` among those where ``training`` holds.
 
-    The documents with the smallest hashes of their texts are taken, so the
-    choice depends neither on the order nor on the partitions of the table.
+    The texts with the smallest hashes are taken, so the choice depends
+    neither on the order nor on the partitions of the table, nor on how often
+    a text is repeated.
     """
     labelled = docs.where(training & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     by_hash = Window.partitionBy("lang").orderBy("hash")
     chosen = (
         labelled.select("lang", F.xxhash64("text").alias("hash"))
+        .distinct()
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= TRAINING_TEXTS)
         .select("lang", "hash")
-        .distinct()
     )
     rows = (
         labelled.select("lang", "text", F.xxhash64("text").alias("hash"))

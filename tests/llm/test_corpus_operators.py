@@ -161,6 +161,13 @@ def test_languages_of_held_out_texts(spark):
     assert {got[i].lang_pred for i in (900, 901, 902)} == {"und"}
 
 
+def test_copies_do_not_crowd_out_other_texts_of_a_language(spark):
+    rng = random.Random(3)
+    made = [(sentence(rng, 8), "xx") for _ in range(60)]
+    docs = spark.createDataFrame(made + made[:6] * 500, "text string, lang string")
+    assert language.fit_on(docs, F.lit(True)).landmarks.shape[1] == language.LANDMARKS
+
+
 def test_scores_match_plain_counts(documents, monkeypatch):
     monkeypatch.setattr(language_model, "HEAD", 200)  # most words take the way of rare ones
     got = {r["doc_id"]: r for r in rows(language_model.score_documents(documents, F.col("doc_id") % 4 != 0))}
