@@ -24,7 +24,7 @@ from roadlens.llm import (
     token_counts,
     token_files,
 )
-from roadlens.session import new_work_dir
+from roadlens.session import new_work_dir, write_stage
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,15 +80,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uniform_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in 24 shards of equal row counts."""
+    """Write all documents in 24 shards of equal row counts, and return each one's place and the checksum of its text.
+
+    Sizes and checksums are taken from the written shards, so they tell what arrived there.
+    """
+    docs = read_documents(spark, tables_dir)
+    shards = write_stage(sharding.shard_documents(docs, shards=24), "shards", compression="zstd")
     text = F.coalesce("text", F.lit(""))
-    docs = read_documents(spark, tables_dir).select(
+    return shards.select(
         "doc_id",
         (F.octet_length(text) + 8).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return sharding.shard_documents(docs, shards=24).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def temperature_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,14 +50,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_stage(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def write_stage(df: DataFrame, name: str, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Write an intermediate result under the checkpoint folder and return the written table.
 
     Later steps read the files instead of computing the result again, also
     when executors are lost.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path, partitionBy=partition_by, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

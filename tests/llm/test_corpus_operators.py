@@ -20,6 +20,7 @@ from roadlens.llm import (
     near_duplicates,
     pseudonyms,
     quality,
+    queries,
     sharding,
     token_counts,
     token_files,
@@ -189,6 +190,16 @@ def test_shards_are_even_and_gapless(documents):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_hold_whole_documents(documents, tmp_path, monkeypatch):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    dealt = []
+    shard = sharding.shard_documents
+    monkeypatch.setattr(sharding, "shard_documents", lambda *a, **k: dealt.append(shard(*a, **k)) or dealt[-1])
+    got = rows(queries.uniform_shards(documents.sparkSession, str(tmp_path)))
+    texts = Counter((r["doc_id"], zlib.crc32((r["text"] or "").encode())) for r in rows(dealt[0]))
+    assert texts == Counter((r["doc_id"], r["text_crc32"]) for r in got) and len(got) == documents.count()
+
+
 def test_hypergeometric_counts_have_the_right_mean():
     rng = random.Random(1)
     drawn = [sharding.hypergeometric(rng, 300, 700, 100) for _ in range(4000)]
