@@ -5,8 +5,10 @@ slots of their own for the network (see ``gru``); all others share a slot per
 ending (a hash of their last two bytes) and are told apart inside it by their
 smoothed counts, so every word has a probability, also an unseen one.
 
-Training runs in rounds. Each task trains a copy of the network on stretches
-of its documents, and the copies are averaged. Scoring reads every text once.
+The network learns from all words of the training texts. They are cut into
+stretches, and each round trains on other stretches of every text until all
+were used. In a round, copies of the network are trained side by side and then
+averaged. Scoring reads every text once.
 Only the head of the vocabulary, of fixed size, is sent to the tasks; the
 counts of rarer words are joined to the documents that have them.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,8 @@ from roadlens.session import write_stage
 FREQUENT = 1024  #: words with a slot of their own
 ENDINGS = 64  #: slots shared by the other words
 HEAD = 1 << 20  #: words whose counts are sent to the tasks
-STRETCH_WORDS = 64  #: words that each training document lends to a round of training
-COPY_DOCUMENTS = 4096  #: documents that one copy of the network is trained on
+STRETCH_WORDS = 64  #: words of the stretches that training texts are cut into
+COPY_STRETCHES = 4096  #: stretches that one copy of the network is trained on in a round
 ROUNDS = 3
 AVERAGED_AT_ONCE = 32
 SLICE_BYTES = 8 << 20
@@ -115,19 +118,28 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def _stretches(docs: DataFrame, vocabulary) -> DataFrame:
-    """Slots of one run of words per document, at a place that depends on the text's length and words."""
+    """``slots`` of all stretches of the texts, end marks included, and the ``turn`` (round) that trains on each.
+
+    Neighbouring stretches have different turns. The first one's depends on
+    the text's length and first word, so that short texts spread over all rounds.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch.column(0), SPACED, SLICE_BYTES):
                 hashes, endings, first = _tokens(words)
                 slots = vocabulary.value.look_up(hashes, endings)[1].astype("<i2")
-                room = np.maximum(np.diff(first) - STRETCH_WORDS, 0).astype(np.uint64)
-                starts = first[:-1] + (mix(hashes[first[:-1]] + room) % (room + np.uint64(1))).astype(np.int64)
-                ends = np.minimum(starts + STRETCH_WORDS, first[1:])
-                yield pa.RecordBatch.from_arrays([pa.array([slots[a:b].tobytes() for a, b in zip(starts, ends)])], ["slots"])
+                sizes = np.diff(first)
+                pieces = -(-sizes // STRETCH_WORDS)
+                nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                starts = np.repeat(first[:-1], pieces) + nth * STRETCH_WORDS
+                begin = (mix(hashes[first[:-1]] + sizes.astype(np.uint64)) % np.uint64(ROUNDS)).astype(np.int64)
+                bounds = pa.py_buffer((np.append(starts, len(slots)) * slots.itemsize).astype(np.int32))
+                cuts = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, pa.py_buffer(slots)])
+                turns = pa.array((np.repeat(begin, pieces) + nth) % ROUNDS, pa.int32())
+                yield pa.RecordBatch.from_arrays([cuts, turns], ["slots", "turn"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(cut, "slots binary")
+    return docs.select(F.col("text").cast("string")).mapInArrow(cut, "slots binary, turn int")
 
 
 def _pack(weights: gru.Weights) -> bytes:
@@ -148,42 +160,47 @@ def _end_slot(vocabulary: Vocabulary) -> int:
 
 
 def _trained(stretches: DataFrame, vocabulary: Vocabulary) -> gru.Weights:
-    """Weights after ROUNDS rounds; every stretch is used in each."""
+    """Weights after ROUNDS rounds, each over the stretches whose turn it is."""
     weights, end_slot = gru.new_weights(vocabulary.slot_counts()), _end_slot(vocabulary)
     n_stretches = stretches.count()
     if not n_stretches:
         return weights
-    copies = -(-n_stretches // COPY_DOCUMENTS)
+    copies = -(-n_stretches // (COPY_STRETCHES * ROUNDS))
     dealt = write_stage(stretches.repartition(copies), "stretches") if copies > 1 else stretches.coalesce(1)
     context = stretches.sparkSession.sparkContext
     for turn in range(ROUNDS):
         shared, rate = context.broadcast(weights), 0.02 / 2**turn
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [np.frombuffer(s, "<i2") for b in batches for s in b.column(0).to_pylist()]
-            if parts:
+            stretches = (np.frombuffer(s, "<i2") for b in batches for s in b.column(0).to_pylist())
+            while parts := list(islice(stretches, COPY_STRETCHES)):
                 first = np.cumsum([0, *map(len, parts)])
                 new = gru.train(shared.value, np.concatenate(parts).astype(np.int64), first, end_slot, rate)
                 columns = [pa.array([first[-1]], pa.int64()), pa.array([zlib.crc32(parts[0].tobytes())], pa.int64()), pa.array([_pack(new)])]
                 yield pa.RecordBatch.from_arrays(columns, ["n", "copy", "weights"])
 
-        trained = write_stage(dealt.mapInArrow(train, "n bigint, copy bigint, weights binary"), "network-copies")
-        weights = _unpack(_averaged(trained, copies), weights)
+        due = dealt.where(F.col("turn") == turn).select("slots")
+        trained = write_stage(due.mapInArrow(train, "n bigint, copy bigint, weights binary"), "network-copies")
+        averaged = _averaged(trained, copies)
+        if averaged:  # a few short texts may leave a round without stretches
+            weights = _unpack(averaged, weights)
     return weights
 
 
-def _averaged(copies: DataFrame, n: int) -> bytes:
-    """The mean of the copies, weighted by the words they saw, taken in groups so that no task holds many."""
+def _averaged(copies: DataFrame, n: int) -> bytes | None:
+    """The mean of about n copies, weighted by the words they saw, taken in groups so that no task holds many."""
 
     def average(table: pa.Table) -> pa.Table:
         sizes = table["n"].to_numpy()
         mean = sum(np.frombuffer(w, "<f4") * (s / sizes.sum()) for w, s in zip(table["weights"].to_pylist(), sizes))
         return pa.table({"n": [sizes.sum()], "copy": [table["copy"][0].as_py()], "weights": [mean.astype("<f4").tobytes()]})
 
-    while n > 1:
+    while True:
         n = -(-n // AVERAGED_AT_ONCE)
         copies = copies.groupBy(F.pmod(F.xxhash64("copy"), F.lit(n))).applyInArrow(average, copies.schema)
-    return copies.select("weights").first()[0]
+        if n == 1:
+            row = copies.select("weights").first()
+            return row and row[0]
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:

@@ -181,6 +181,14 @@ def test_scores_match_plain_counts(documents, monkeypatch):
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(ts), sum(t in counts for t in ts), total)
 
 
+def test_network_trains_on_all_words_of_each_text(documents):
+    vocabulary = language_model._vocabulary(language_model._count_words(documents))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    stretches = rows(language_model._stretches(documents, shared))
+    assert sum(len(s["slots"]) // 2 for s in stretches) == vocabulary.train_tokens
+    assert {s["turn"] for s in stretches} == set(range(language_model.ROUNDS))
+
+
 def test_shards_are_even_and_gapless(documents):
     got = rows(sharding.shard_documents(documents, 7))
     slots = {}
