@@ -25,7 +25,20 @@ PATTERNS = {
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
 }
-ANY = "|".join(PATTERNS.values())
+#: Holds for every text with something to replace, and for some others.
+MAYBE = "|".join((PATTERNS | {"card": r"(?<![\d-])\d(?:[ -]?\d){12}"}).values())
+
+#: How card numbers are usually grouped, the most common way first. Other digits may follow after a space, such as
+#: an expiry date. The number of the separator's group counts the one around the whole card.
+GROUPINGS = (
+    r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}",
+    r"\d{4}([ -])\d{6}\2\d{4,5}",
+    r"\d{13,19}",
+    r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}",
+    r"\d{4}([ -])\d{4}\2\d{4}\2\d{1,3}",
+)
+#: Where they begin. Among other numbers, what looks like a year or begins with 0 does not begin a card.
+CARD_BEGINS = r"(?<![\d-])(?:(?<!\d )|(?![01]|2[01]))"
 
 #: Days of the 400-year calendar cycle that begins with this date: 189 * 773, so a Feistel network fits it exactly.
 FIRST_DAY = "1800-01-01"
@@ -105,6 +118,32 @@ def _valid_card(value: Column) -> Column:
     return (_luhn_sum(_without_last(digits)) + F.substring(digits, F.length(digits), F.lit(1)).cast("int")) % 10 == 0
 
 
+def _one_of(cards: Column) -> Column:
+    """A pattern for these card numbers; for none, one that never matches."""
+    return F.concat(F.lit(r"(?<![\d-])(?:"), F.array_join(F.array_append(cards, "(?!)"), "|"), F.lit(r")(?!\d)"))
+
+
+def _cards(text: Column) -> Column:
+    """The card numbers in a text whose check digit is right: first in usual groupings, then in any other."""
+    valid = lambda found: F.array_distinct(F.filter(found, _valid_card))
+    usual = [F.regexp_extract_all(text, F.lit(rf"{CARD_BEGINS}(?=({g})(?!\d))"), F.lit(1)) for g in GROUPINGS]
+
+    def with_others(cards: Column) -> Column:
+        rest = F.regexp_replace(text, _one_of(cards), F.lit("#"))
+        return F.array_union(cards, valid(F.regexp_extract_all(rest, F.lit(f"({PATTERNS['card']})"), F.lit(1))))
+
+    return F.transform(F.array(valid(F.concat(*usual))), with_others)[0]
+
+
+def _any_with(cards: Column) -> Column:
+    """A pattern for all kinds, with these cards only, so that other digits are free for phone numbers and dates."""
+    before, last = PATTERNS["phone"].rsplit(r"\d{4}", 1)
+    card = _one_of(cards)
+    others = "|".join(PATTERNS[kind] for kind in ("mail", "address", "date"))
+    # The last digits of a phone number are not the first ones of a card.
+    return F.concat(F.lit(f"{others}|"), card, F.lit(f"|{before}(?!"), card, F.lit(rf")\d{{4}}{last}"))
+
+
 def _address(value: Column, key: str) -> Column:
     part = [F.split(value, r"\.")[i].cast("int") for i in range(4)]
     pair = feistel(part[0] * 256 + part[1], part[2] * 256 + part[3], 65536, 65536, key, "address")
@@ -169,16 +208,19 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         return found
 
     text = F.col("text").cast("string")
-    found = F.transform(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)), replace)
-    rest = F.split(text, ANY, -1)
 
-    def joined(values: Column) -> Column:
+    def replaced(pattern: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(text, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(1)), replace)
+        return F.transform(F.array(found), lambda values: joined(values, F.split(text, pattern, -1)))[0]
+
+    def joined(values: Column, rest: Column) -> Column:
         kinds = F.filter(F.transform(values, lambda v: v["kind"]), lambda k: k.isNotNull())
         counted = F.transform(F.array_distinct(kinds), lambda k: F.struct(k, F.size(F.filter(kinds, lambda x: x == k))))
         pieces = F.transform(rest, lambda piece, i: F.concat(piece, F.coalesce(F.get(values, i)["value"], F.lit(""))))
         return F.struct(F.array_join(pieces, "").alias("text"), F.map_from_entries(counted).alias("replaced"))
 
-    hit = F.coalesce(text.rlike(ANY), F.lit(False))
+    hit = F.coalesce(text.rlike(MAYBE), F.lit(False))
     none = F.struct(text.alias("text"), F.expr("cast(map() as map<string,int>)").alias("replaced"))
-    changed = docs.drop("replaced").withColumn("_new", F.when(hit, F.transform(F.array(found), joined)[0]).otherwise(none))
+    new = F.transform(F.array(_any_with(_cards(text))), replaced)[0]
+    changed = docs.drop("replaced").withColumn("_new", F.when(hit, new).otherwise(none))
     return changed.withColumns({"text": F.col("_new.text"), "replaced": F.col("_new.replaced")}).drop("_new")

@@ -236,6 +236,18 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [r["text"] for r in got[3:]] == texts[3:] and got[0]["replaced"] == {"card": 1, "date": 1}
 
 
+def test_numbers_beside_other_digits_are_replaced(spark):
+    """The personal data here is made up for the test."""
+    card, phone = "4111 1111 1111 1111", "555-123-4567"
+    texts = [f"{card} 123", f"{card} 12/27", f"order 1234 {phone}", f"555 123 {card}", f"no 12 {card} 123", f"id 12345 2020-02-29 {phone}", card, "4111111111111111 123"]
+    got = rows(pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").orderBy("doc_id"))
+    new = got[6]["text"]
+    assert new != card and [r["text"] for r in got[:2]] == [f"{new} 123", f"{new} 12/27"]
+    assert re.fullmatch(r"order 1234 \d{3}-\d{3}-\d{4}", got[2]["text"]) and phone not in got[2]["text"]
+    assert [got[3]["text"], got[4]["text"], got[7]["text"]] == [f"555 123 {new}", f"no 12 {new} 123", new.replace(" ", "") + " 123"]
+    assert got[5]["replaced"] == {"date": 1, "phone": 1}
+
+
 def test_ledger_measures_like_a_plain_count(documents):
     ledger = quality.quality_ledger(documents)
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
