@@ -1,8 +1,8 @@
 """The corpus operators over a folder of tables, one function per result.
 
-The folder holds ``documents.parquet`` and, for the benchmark overlap,
-``benchmark.parquet``. Vocabulary files are read from the folder that the
-environment variable TOKENIZER_DIR names.
+The folder holds ``documents.parquet``, ``benchmark.parquet`` for the benchmark
+overlap, and ``labels.parquet`` for the quality votes. Vocabulary files are read
+from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import (
     benchmark_overlap,
+    fill_in_middle,
     language,
     language_model,
     mixing,
     near_duplicates,
     pseudonyms,
     quality,
+    quality_votes,
     sharding,
     token_counts,
     token_files,
@@ -123,3 +125,16 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(fold() == 1, F.lit(True))
     found = language_model.score_documents(read_documents(spark, tables_dir), ~held_out)
     return found.withColumn("held_out", held_out)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each text is to be of good quality, learned from four fifths of the labelled documents."""
+    docs, labels = read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = F.coalesce(fold() == 0, F.lit(True))
+    scored = quality_votes.score_quality(docs, labels, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the new and the restored text."""
+    return fill_in_middle.round_trip_digests(read_documents(spark, tables_dir))
