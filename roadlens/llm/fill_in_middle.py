@@ -11,7 +11,7 @@ the original text, which takes no further shuffle, they restore it.
 from __future__ import annotations
 
 import hashlib
-import re
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -30,8 +30,8 @@ FORMS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 PIECE_UNITS = 16_384
 SLICE_CHARS = 1 << 20
 
-#: Partitions of the shuffle for each one of the input, which is compressed and holds texts only once.
-SPREAD = 4
+#: Text that a partition of the shuffle holds on average. Larger ones are sorted on disk.
+PARTITION_BYTES = 64 << 20
 
 Key = tuple[int, int, int]  # document, part, piece
 HEAD = -1  #: the part of the entry that goes before all pieces of a document
@@ -106,7 +106,9 @@ def _sorted_pieces(docs: DataFrame, seed: int, rearranged_pct: int, suffix_first
         F.monotonically_increasing_id(), F.col("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit(""))
     ).rdd
     pieces = texts.flatMap(lambda row: _cut(*row, seed, rearranged_pct, suffix_first_pct))
-    return pieces.repartitionAndSortWithinPartitions(SPREAD * texts.getNumPartitions(), _document)
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    partitions = max(texts.getNumPartitions(), math.ceil(size / PARTITION_BYTES))
+    return pieces.repartitionAndSortWithinPartitions(partitions, _document)
 
 
 def _by_document(pieces: Iterable[tuple[Key, object]]) -> Iterator[tuple[int, object, Iterator[str]]]:
