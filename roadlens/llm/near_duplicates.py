@@ -73,14 +73,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
 
     lists = write_stage(_inverted_lists(typical), "inverted-lists")
     common = write_stage(_common_texts(lists, typical, least), "common-texts")
-    long = lists.where(F.col("length") > SHORT_LIST).join(common.select("class_id", "weight"), "class_id")
+    long = common.select("class_id", "weight", F.explode("values").alias("value"))
     met = _pairs_of_short_lists(lists).union(_pairs_with_typical_members(long)).distinct()
     pairs = write_stage(_estimated(met, typical, least), "similar-pairs")
     in_question = pairs.select("a").union(pairs.select("b")).union(common.select("class_id"))
     sets = write_stage(_full_sets(docs, in_question, shingle_words), "shingles")
     groups = connected_components(_confirmed(pairs, sets, similarity_pct))
 
-    links = _links_between_groups(long, common, sets, groups, similarity_pct, least)
+    links = _links_between_groups(common, sets, groups, similarity_pct, least)
     groups = connected_components(groups.toDF("a", "b").union(links))
     alone = sketched.where("n_shingles = 0 OR doc_id IS NULL").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
@@ -128,13 +128,13 @@ def _inverted_lists(typical: DataFrame) -> DataFrame:
 
 
 def _common_texts(lists: DataFrame, typical: DataFrame, least: float) -> DataFrame:
-    """Classes with enough values in long lists to be linked through these alone.
+    """Classes with enough ``values`` in long lists to be linked through these alone.
 
     The higher its ``weight``, the fewer edits of its own a member of a family has.
     """
     in_long = lists.where(F.col("length") > SHORT_LIST).groupBy("class_id")
-    weights = in_long.agg(F.count("*").alias("n_common"), F.sum("length").alias("weight"))
-    return typical.join(weights, "class_id").where(F.col("n_common") >= F.lit(least) * F.size("sketch"))
+    values = in_long.agg(F.collect_list("value").alias("values"), F.sum("length").alias("weight"))
+    return typical.join(values, "class_id").where(F.size("values") >= F.lit(least) * F.size("sketch"))
 
 
 def _pairs_of_short_lists(lists: DataFrame) -> DataFrame:
@@ -221,11 +221,11 @@ def _shareable(common: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links_between_groups(
-    long: DataFrame, common: DataFrame, sets: DataFrame, groups: DataFrame, similarity_pct: int, least: float
+    common: DataFrame, sets: DataFrame, groups: DataFrame, similarity_pct: int, least: float
 ) -> DataFrame:
     """Links between texts that long lists connect, but that are in different groups so far."""
     texts = write_stage(
-        common.select("class_id", "sketch")
+        common.select("class_id", "sketch", "values")
         .join(_shareable(common, sets), "class_id")
         .join(groups.toDF("class_id", "component"), "class_id", "left")
         .withColumn("component", F.coalesce("component", "class_id"))
@@ -234,7 +234,7 @@ def _links_between_groups(
         "texts-in-long-lists",
     )
     # Two texts meet in many lists; what the lists connect is a family, in which they meet once.
-    met = long.join(texts.select("class_id"), "class_id", "left_semi")
+    met = texts.select("class_id", F.explode("values").alias("value"))
     first = met.groupBy("value").agg(F.min("class_id").alias("first"))
     families = connected_components(met.join(first, "value").select("class_id", "first").toDF("a", "b"))
     members = write_stage(texts.join(families.toDF("class_id", "family"), "class_id"), "families")
@@ -247,7 +247,8 @@ def _links_between_groups(
     # A large family is spread over many tasks: each has some of the texts outside its largest group, and all members.
     outside = members.join(largest, "family").where("component <> largest")
     x = outside.withColumn("share", F.pmod(F.xxhash64("class_id"), F.lit(FAMILY_SHARES)).cast("int")).alias("x")
-    y = members.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(FAMILY_SHARES - 1)))).alias("y")
+    met = members.join(outside.select("family").distinct(), "family", "left_semi")
+    y = met.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(FAMILY_SHARES - 1)))).alias("y")
     most = F.least("x.n_met", "y.n_met")
     return x.join(
         y,
