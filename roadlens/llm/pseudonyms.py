@@ -4,8 +4,10 @@ Card numbers, phone numbers, network addresses, calendar dates and mail
 addresses are found by pattern and validated. Each is then read as a number
 in the range that its format allows and permuted within that range by a keyed
 Feistel network. A pseudonym thus looks like what it replaces, equal values
-get equal pseudonyms in all documents, and different values never meet. Text
-around them stays as it is.
+get equal pseudonyms in all documents, and different values never meet. Mail
+addresses have no fixed range, so theirs are numbers drawn by a keyed hash: among
+a million addresses, two meet with a probability of one in two million. Text
+around the values stays as it is.
 """
 
 from __future__ import annotations
@@ -168,10 +170,10 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def _mail(value: Column, key: str) -> Column:
-    """A number of 18 digits for the part before the @, at a host reserved for examples."""
-    name = F.lower(F.substring_index(value, "@", 1))
-    number = F.conv(F.substring(F.sha2(F.concat_ws(":", F.lit(key), name), 256), 1, 14), 16, 10)
-    return F.concat(F.lit("user"), _permuted_digits(F.lpad(number, 18, "0"), key, "mail"), F.lit("@example.com"))
+    """A number of 18 digits for the whole address, whatever its case, at a host reserved for examples."""
+    digest = F.sha2(F.concat_ws(":", F.lit(key), F.lit("mail"), F.lower(value)), 256)
+    number = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint") % 10**18
+    return F.concat(F.lit("user"), _permuted_digits(F.lpad(number.cast("string"), 18, "0"), key, "mail"), F.lit("@example.com"))
 
 
 #: For each kind, whether a match is what it looks like, and its pseudonym.
@@ -222,5 +224,6 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     hit = F.coalesce(text.rlike(MAYBE), F.lit(False))
     none = F.struct(text.alias("text"), F.expr("cast(map() as map<string,int>)").alias("replaced"))
     new = F.transform(F.array(_any_with(_cards(text))), replaced)[0]
-    changed = docs.drop("replaced").withColumn("_new", F.when(hit, new).otherwise(none))
-    return changed.withColumns({"text": F.col("_new.text"), "replaced": F.col("_new.replaced")}).drop("_new")
+    column = max(docs.columns, key=len) + "_new"
+    changed = docs.drop("replaced").withColumn(column, F.when(hit, new).otherwise(none))
+    return changed.withColumns({"text": F.col(column)["text"], "replaced": F.col(column)["replaced"]}).drop(column)
