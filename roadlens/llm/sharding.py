@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: A block is permuted by one task. It has about so many rows and bytes of text at most.
 BLOCK_ROWS = 1_000_000
+BLOCK_BYTES = 512 << 20
 LEAST_BLOCKS = 64
 #: Rounds of the second permutation.
 SWAP_ROUNDS = 40
@@ -79,22 +81,24 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 1) -> DataFrame:
     are replaced.
     """
     rows = docs.drop("shard", "slot")
-    n_blocks = max(LEAST_BLOCKS, math.ceil(rows.count() / BLOCK_ROWS))
-    key = F.xxhash64("doc_id", *[c for c in rows.columns if c != "doc_id"], F.lit(seed))
-    block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_blocks))
+    n_rows, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()
+    n_blocks = max(LEAST_BLOCKS, math.ceil(n_rows / BLOCK_ROWS), math.ceil(size / BLOCK_BYTES))
+    # Maps have no hash of their own.
+    hashable = [F.to_json(F.struct(f.name)) if "map<" in f.dataType.simpleString() else F.col(f.name) for f in rows.schema]
+    key = F.xxhash64(*hashable, F.lit(seed))
+    block = F.pmod(F.xxhash64(key), F.lit(n_blocks))
     counts = dict(rows.groupBy(block.alias("block")).count().collect())
     matrix = communication_matrix([counts.get(b, 0) for b in range(n_blocks)], shards, seed)
 
-    order = Window.partitionBy("_block").orderBy("_key")
+    order = Window.partitionBy("block").orderBy("key")
     placed = (
-        rows.withColumns({"_block": block, "_key": key})
-        .withColumn("_rank", F.row_number().over(order) - 1)
-        .join(_cuts(docs.sparkSession, matrix), "_block")
-        .withColumn("_cut", F.filter("_cuts", lambda c: F.col("_rank") < c["until"])[0])
-        .withColumn("shard", F.col("_cut.shard"))
-        .withColumn("slot", _swapped(F.col("_rank") + F.col("_cut.shift"), F.col("_cut.size"), F.col("shard"), seed))
+        rows.select(F.struct("*").alias("row"), block.alias("block"), key.alias("key"))
+        .withColumn("rank", F.row_number().over(order) - 1)
+        .join(_cuts(docs.sparkSession, matrix), "block")
+        .withColumn("cut", F.filter("cuts", lambda c: F.col("rank") < c["until"])[0])
+        .withColumn("slot", _swapped(F.col("rank") + F.col("cut.shift"), F.col("cut.size"), F.col("cut.shard"), seed))
     )
-    return placed.select(*rows.columns, "shard", "slot").repartitionByRange("shard", "slot")
+    return placed.select("row.*", "cut.shard", "slot").repartitionByRange("shard", "slot")
 
 
 def _cuts(spark: SparkSession, matrix: list[list[int]]) -> DataFrame:
@@ -106,8 +110,8 @@ def _cuts(spark: SparkSession, matrix: list[list[int]]) -> DataFrame:
             cuts.append({"until": until + n, "shard": shard, "shift": filled[shard] - until, "size": sizes[shard]})
             until += n
             filled[shard] += n
-        lines.append({"_block": block, "_cuts": cuts})
-    schema = "array<struct<_block:bigint,_cuts:array<struct<until:bigint,shard:int,shift:bigint,size:bigint>>>>"
+        lines.append({"block": block, "cuts": cuts})
+    schema = "array<struct<block:bigint,cuts:array<struct<until:bigint,shard:int,shift:bigint,size:bigint>>>>"
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(lines)), schema)))
 
 
