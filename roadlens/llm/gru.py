@@ -51,8 +51,10 @@ def _step(w: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    """Turns scores into log-probabilities, in place."""
+    x -= x.max(1, keepdims=True)
+    x -= np.log(np.exp(x).sum(1, keepdims=True))
+    return x
 
 
 def _outputs(w: Weights, states: np.ndarray, slots: np.ndarray, grads: Weights | None = None):

@@ -33,18 +33,19 @@ SLICE_BYTES = 1 << 20
 
 UNDETERMINED = "und"
 
-#: Byte to code: A-Z and a-z alike, bytes of non-ASCII characters as they are, and anything else a word gap.
-_CODES = np.full(256, 32, np.int32)
-_CODES[97:123] = _CODES[65:91] = np.arange(97, 123)
-_CODES[128:] = np.arange(128, 256)
+#: Byte to code: A-Z and a-z alike, bytes of non-ASCII characters, and anything else a word gap.
+_CODES = np.full(256, 1, np.int32)
+_CODES[97:123] = _CODES[65:91] = np.arange(2, 28)
+_CODES[128:] = np.arange(28, 156)
+CODES = 156
 
 
 def _grams(text: bytes) -> np.ndarray:
     """Codes of all n-grams of one to three letters or gaps in a text, repeats included."""
     one = _CODES[np.frombuffer(b" " + text + b" ", np.uint8)]
-    one = one[np.r_[True, (one[1:] != 32) | (one[:-1] != 32)]]  # a run of gaps is one gap
-    two = (one[:-1] << 8) | one[1:]
-    return np.concatenate([one, two, (two[:-1] << 8) | one[2:]])
+    one = one[np.r_[True, (one[1:] != 1) | (one[:-1] != 1)]]  # a run of gaps is one gap
+    two = one[:-1] * CODES + one[1:]
+    return np.concatenate([one, two, two[:-1] * CODES + one[2:]])
 
 
 @dataclass
@@ -59,7 +60,7 @@ class LanguageModel:
     @cached_property
     def column(self) -> np.ndarray:
         """N-gram code to column of the presence matrix; the last column gathers unknown n-grams."""
-        column = np.full(1 << 24, len(self.grams), np.int32)
+        column = np.full(CODES**3, len(self.grams), np.int32)
         column[self.grams] = np.arange(len(self.grams))
         return column
 

@@ -52,14 +52,18 @@ class Vocabulary:
     train_tokens: int
     distinct: int
     ending_mass: np.ndarray  #: smoothed count of all words that share an ending slot, an unseen word included
-    known: pa.Array = field(init=False)
+    rising: np.ndarray = field(init=False)  #: the hashes in rising order
+    places: np.ndarray = field(init=False)  #: where each of those is in the head, and -1 after the last
 
     def __post_init__(self):
-        self.known = pa.array(self.hashes)
+        order = np.argsort(self.hashes).astype(np.int32)
+        self.rising, self.places = self.hashes[order], np.append(order, np.int32(-1))
 
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word in the head (-1: not there), and its slot."""
-        place = pc.fill_null(pc.index_in(pa.array(hashes), self.known), -1).to_numpy()
+        at = np.searchsorted(self.rising, hashes)
+        known = self.rising[np.minimum(at, len(self.rising) - 1)] == hashes if len(self.rising) else np.zeros(len(hashes), bool)
+        place = np.where(known, self.places[at], -1)
         return place, np.where((place >= 0) & (place < FREQUENT), place, FREQUENT + endings)
 
     def slot_counts(self) -> np.ndarray:
@@ -72,7 +76,7 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and endings of all words with an end mark after each text, and where the texts begin."""
     last = words.data[words.ends - 1].astype(np.uint64)
     before = words.data[np.maximum(words.ends - 2, words.starts)].astype(np.uint64)
-    endings = (mix(last << np.uint64(8) | before) % np.uint64(ENDINGS)).astype(np.int64)
+    endings = (mix(last << np.uint64(8) | before) % np.uint64(ENDINGS)).astype(np.int16)
     stops = words.first[1:]
     first = words.first + np.arange(len(words.first))
     return np.insert(words.hashes(), stops, END), np.insert(endings, stops, 0), first

@@ -7,6 +7,7 @@ from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ from roadlens.llm import (
 )
 from roadlens.session import new_work_dir, write_stage
 
+_log = logging.getLogger(__name__)
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -108,10 +111,14 @@ def temperature_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All texts with personal numbers and dates replaced, and how many of each kind.
 
-    The key comes from the session setting ``roadlens.pseudonym.key``.
+    The key comes from the session setting ``roadlens.pseudonym.key``. Without
+    it a public one is used, with a warning: then anybody can undo the
+    pseudonyms, so such a result is for trials only.
     """
-    key = spark.conf.get("roadlens.pseudonym.key", "change me")
-    return pseudonyms.pseudonymise(read_documents(spark, tables_dir), key).select("doc_id", "text", "replaced")
+    key = spark.conf.get("roadlens.pseudonym.key", None)
+    if not key:
+        _log.warning("roadlens.pseudonym.key is not set; pseudonyms made with the public key can be undone by anybody")
+    return pseudonyms.pseudonymise(read_documents(spark, tables_dir), key or "public").select("doc_id", "text", "replaced")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 #: Bytes of text turned into arrays at once; a longer single text makes a slice of its own.
 SLICE_BYTES = 2 << 20
+#: Bytes or words for which there are 64-bit numbers on the way to hashes, however long the text is.
+BLOCK = 1 << 18
 
 _PRIME = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64)
-_powers: dict[str, np.ndarray] = {}
 
 
 def _table(separators: set[int]) -> np.ndarray:
@@ -46,13 +47,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(name: str, base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for the next slice."""
-    if len(_powers.get(name, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        _powers[name] = np.multiply.accumulate(steps)
-    return _powers[name][:n]
+def _powers_of(base: int) -> np.ndarray:
+    """base**0 .. base**BLOCK modulo 2**64."""
+    steps = np.full(BLOCK + 1, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_INVERSE = pow(_PRIME, -1, 2**64)
+_UP, _DOWN = _powers_of(_PRIME), _powers_of(_INVERSE)
 
 
 @dataclass
@@ -69,13 +72,29 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self) -> np.ndarray:
-        """One 64-bit hash per word, the same for equal words anywhere."""
-        n = len(self.data)
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _power("up", _PRIME, n), out=total[1:])
-        down = _power("down", pow(_PRIME, -1, 2**64), n + 1)
-        return mix((total[self.ends] - total[self.starts]) * down[self.starts])
+    def hashes(self, word: int = 0, until: int | None = None) -> np.ndarray:
+        """One 64-bit hash for each word from ``word`` on, the same for equal words anywhere.
+
+        Words are differences of one running sum over the bytes, which is
+        carried from block to block, so a word may be longer than a block.
+        """
+        starts, ends = self.starts[word:until], self.ends[word:until]
+        opened, closed, shift = (np.zeros(len(starts), np.uint64) for _ in range(3))
+        begin, stop = (int(starts[0]), int(ends[-1])) if len(starts) else (0, 0)
+        before = np.uint64(0)
+        for at in range(begin, stop, BLOCK):
+            part = self.data[at : min(at + BLOCK, stop)]
+            total = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(_BYTE_VALUES[part] * _UP[: len(part)], out=total[1:])
+            total *= np.uint64(pow(_PRIME, at - begin, 2**64))
+            total += before
+            before = total[-1]
+            a, b = np.searchsorted(starts, (at, at + len(part)))
+            opened[a:b] = total[starts[a:b] - at]
+            shift[a:b] = _DOWN[starts[a:b] - at] * np.uint64(pow(_INVERSE, at - begin, 2**64))
+            a, b = np.searchsorted(ends, (at, at + len(part)), "right")
+            closed[a:b] = total[ends[a:b] - at]
+        return mix((closed - opened) * shift)
 
     def text(self, word: int, until: int) -> str:
         """Words word .. until - 1, joined by one space."""
@@ -84,43 +103,64 @@ class Words:
         ).decode("utf-8", "replace")
 
 
-#: Bits of a bitmap sent to all tasks: 2 MB whatever it filters.
-BITMAP_BITS = 1 << 24
+#: Fewest and most bits of a bitmap sent to all tasks: 128 KB to 32 MB.
+BITMAP_BITS = (1 << 20, 1 << 28)
+
+
+#: Row numbers differ in their lowest bits inside a partition and in the highest ones between partitions; this mixes both.
+_FOLD = 0x9E3779B1
 
 
 def bitmap_of(keys: DataFrame) -> np.ndarray:
-    """A bit for each value of a bigint column, by its lowest bits; at most BITMAP_BITS / 64 rows come to the driver."""
+    """A bit for each value of a bigint column; what reaches the driver is bounded by BITMAP_BITS.
+
+    There are at least 64 bits for each value, as long as the bound allows.
+    """
+    keys = keys.toDF("key").where("key IS NOT NULL").select(F.expr(f"key ^ (shiftrightunsigned(key, 33) * {_FOLD}L)").alias("key"))
+    least, most = BITMAP_BITS
+    bits = min(max(1 << (64 * keys.count()).bit_length(), least), most)
     cells = (
-        keys.toDF("key")
-        .groupBy(F.expr(f"cast(shiftrightunsigned(key, 6) & {BITMAP_BITS // 64 - 1} as int)").alias("cell"))
+        keys.groupBy(F.expr(f"cast(shiftrightunsigned(key, 6) & {bits // 64 - 1} as int)").alias("cell"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits"))
-        .where("cell IS NOT NULL")
-        .collect()
+        .toArrow()
     )
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    for cell, bits in cells:
-        bitmap[cell] = bits
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
 def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     """Which unsigned 64-bit keys may be among those of the bitmap; the others surely are not."""
+    keys = keys ^ ((keys >> np.uint64(33)) * np.uint64(_FOLD))
     cells = (keys >> np.uint64(6)) & np.uint64(len(bitmap) - 1)
     return (bitmap[cells] >> (keys & np.uint64(63))) & np.uint64(1) == 1
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `size` words that lie inside one text, and the word each run begins with."""
-    n = len(hashes) - size + 1
-    if n <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    rolled = hashes[:n].copy()
-    for k in range(1, size):
-        rolled *= np.uint64(_PRIME)
-        rolled += hashes[k : k + n]
-    left = np.repeat(first[1:], np.diff(first))[:n] - np.arange(n)
-    at = np.flatnonzero(left >= size)
-    return mix(rolled[at] + np.uint64(size)), at
+    found, places = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+    for start in range(0, len(hashes) - size + 1, BLOCK):
+        n = min(BLOCK, len(hashes) - size + 1 - start)
+        rolled = hashes[start : start + n].copy()
+        for k in range(1, size):
+            rolled *= np.uint64(_PRIME)
+            rolled += hashes[start + k : start + k + n]
+        words = np.arange(start, start + n)
+        at = np.flatnonzero(first[np.searchsorted(first, words, "right")] - words >= size)
+        found.append(mix(rolled[at] + np.uint64(size)))
+        places.append((at + start).astype(np.int32))
+    return np.concatenate(found), np.concatenate(places)
+
+
+def _edges(low: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and the byte after it; ``inner`` has the places where texts begin and end."""
+    kept = np.zeros(len(low) + 2, dtype=bool)
+    np.not_equal(low, 0, out=kept[1:-1])
+    joined = inner[kept[inner] & kept[inner + 1]]  # a word ends one text and another begins the next
+    turns = np.flatnonzero(kept[1:] != kept[:-1]).astype(np.int32)
+    if len(joined):
+        turns = np.sort(np.concatenate([turns, joined, joined]).astype(np.int32))
+    return turns[::2].copy(), turns[1::2].copy()
 
 
 def word_slices(texts: pa.Array, table: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
@@ -135,14 +175,8 @@ def word_slices(texts: pa.Array, table: np.ndarray, slice_bytes: int = SLICE_BYT
         until = min(until, len(texts))
         low = table[data[offsets[row] : offsets[until]]]
         inner = offsets[row : until + 1] - offsets[row]
-        kept = np.zeros(len(low) + 2, dtype=bool)
-        kept[1:-1] = low != 0
-        begins = kept[1:] & ~kept[:-1]  # at each byte, and one after the last
-        stops = kept[:-1] & ~kept[1:]
-        edges = inner[kept[inner] & kept[inner + 1]]  # a word ends one text and another begins the next
-        begins[edges] = stops[edges] = True
-        starts = np.flatnonzero(begins)
-        yield Words(low, starts, np.flatnonzero(stops), np.searchsorted(starts, inner), slice(row, until))
+        starts, ends = _edges(low, inner)
+        yield Words(low, starts, ends, np.searchsorted(starts, inner), slice(row, until))
         row = until
 
 

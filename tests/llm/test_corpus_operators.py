@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from roadlens.llm import (
     benchmark_overlap,
+    gru,
     language,
     language_model,
     mixing,
@@ -208,6 +209,28 @@ def test_shards_hold_whole_documents(documents, tmp_path, monkeypatch):
     assert texts == Counter((r["doc_id"], r["text_crc32"]) for r in got) and len(got) == documents.count()
 
 
+def test_shards_keep_columns_of_any_name_and_kind(documents):
+    names = ["block", "key", "rank", "cuts", "cut", "row", "_key"]
+    odd = documents.select("doc_id", "text", *(F.create_map("doc_id", F.lit(n)).alias(n) for n in names)).where("doc_id IS NOT NULL")
+    got = sharding.shard_documents(odd, 5)
+    assert got.columns == [*odd.columns, "shard", "slot"]
+    assert sorted(r[:-2] for r in map(tuple, got.collect()) if r[1]) == sorted(tuple(r) for r in odd.collect() if r.text)
+
+
+def test_the_shuffle_is_uniform(spark):
+    """Over many seeds each row is in each shard, and at each place of it, about equally often."""
+    docs = spark.range(12).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    shards, places, times = Counter(), Counter(), 40
+    for seed in range(times):
+        for r in sharding.shard_documents(docs, 3, seed).collect():
+            shards[r.doc_id, r.shard] += 1
+            places[r.slot] += r.doc_id
+    expected = times / 3
+    chi_square = sum((shards[i, s] - expected) ** 2 / expected for i in range(12) for s in range(3))
+    assert chi_square < 55  # 24 degrees of freedom; one in 3,000 uniform shuffles exceeds it
+    assert all(abs(n / (3 * times) - 5.5) < 1.3 for n in places.values())
+
+
 def test_hypergeometric_counts_have_the_right_mean():
     rng = random.Random(1)
     drawn = [sharding.hypergeometric(rng, 300, 700, 100) for _ in range(4000)]
@@ -236,6 +259,24 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [r["text"] for r in got[3:]] == texts[3:] and got[0]["replaced"] == {"card": 1, "date": 1}
 
 
+def test_different_values_stay_different(spark):
+    """The personal data here is made up for the test."""
+    body = lambda i: f"4{i:014d}"
+    luhn = lambda d: str(-sum(int(c) if i % 2 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10)
+    start = np.datetime64("1900-01-01")
+    kinds = {
+        "mail": lambda i: f"info@host{i}.example",
+        "address": lambda i: f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}",
+        "date": lambda i: str(start + i),
+        "card": lambda i: body(i) + luhn(body(i)),
+        "phone": lambda i: f"555-{i // 10_000:03d}-{i % 10_000:04d}",
+    }
+    made = [(kind, value(i)) for kind, value in kinds.items() for i in range(10_000)]
+    docs = spark.createDataFrame(made, "_new string, text string").repartition(8)
+    got = pseudonyms.pseudonymise(docs, "k").groupBy("_new").agg(F.countDistinct("text").alias("n"), F.sum(F.size("replaced")).alias("found"))
+    assert {r["_new"]: (r.n, r.found) for r in got.collect()} == dict.fromkeys(kinds, (10_000, 10_000))
+
+
 def test_numbers_beside_other_digits_are_replaced(spark):
     """The personal data here is made up for the test."""
     card, phone = "4111 1111 1111 1111", "555-123-4567"
@@ -282,3 +323,57 @@ def test_odd_and_empty_tables_keep_their_rows(spark, request, table, tmp_path):
     if VOCABULARIES:
         token_files.write_token_files(docs, os.path.join(VOCABULARIES, "byte_bpe_50k.json"), str(tmp_path / "t"))
         assert token_files.read_token_files(spark, str(tmp_path / "t")).count() == n
+
+
+def test_network_gradients_are_those_of_differences():
+    """One step of plain descent from the trained loss, checked against the loss at nearby weights."""
+    rng = np.random.default_rng(3)
+    slots, first = rng.integers(0, 1088, 60), np.array([0, 25, 60])
+    weights = {k: w.astype(float) for k, w in gru.new_weights(np.ones(1088)).items()}
+    states = rng.normal(size=(60, gru.STATE))
+    grads = {k: np.zeros_like(w) for k, w in weights.items()}
+    _, back = gru._outputs(weights, states, slots, grads)
+    loss = lambda w, s: -gru._outputs(w, s, slots)[0].sum()
+    for name, at in {"class": (3, 5), "class_bias": (7,), "member": (int(slots[0]) // 32, 2, 4), "member_bias": (int(slots[1]) // 32, 9)}.items():
+        near = [dict(weights, **{name: weights[name].copy()}) for _ in range(2)]
+        near[0][name][at] += 1e-5
+        near[1][name][at] -= 1e-5
+        assert grads[name][at] == pytest.approx((loss(near[0], states) - loss(near[1], states)) / 2e-5, abs=1e-5)
+    moved = np.zeros_like(states)
+    moved[4, 6] = 1e-5
+    assert back[4, 6] == pytest.approx((loss(weights, states + moved) - loss(weights, states - moved)) / 2e-5, abs=1e-5)
+
+
+def test_network_probabilities_sum_to_one():
+    weights = gru.new_weights(np.arange(1088.0))
+    states = np.repeat(np.random.default_rng(4).normal(size=(1, gru.STATE)), 1088, 0).astype(np.float32)
+    assert np.exp(gru._outputs(weights, states, np.arange(1088))[0]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_measures_and_verdicts_of_the_ledger(spark):
+    """Symbols, repeated lines and the policies against a plain count."""
+    rng = random.Random(12)
+    lines = ["one two three", "one two three", "#tag $5 & <b>", "", " \t", "UPPER CASE WORDS", "a" * 90]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(9))) for _ in range(200)] + [sentence(rng, 30)]
+    ledger = quality.quality_ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    for r in ledger.select("*", quality.kept_by("base").alias("base"), quality.kept_by("v2").alias("v2")).collect():
+        text = texts[r.doc_id]
+        worded = [line for line in text.split("\n") if re.search(SPACED, line)]
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall("[#*$%&|<>]", text)), len(worded) - len(set(worded)))
+        assert r.base == (r.n_words >= 10 and 100 * r.n_repeat_words <= 20 * r.n_words)
+        strict = 10 * r.n_symbols <= r.n_words and 10 * r.n_dup_lines <= 3 * len(worded) and r.word_chars <= 20 * r.n_words
+        assert r.v2 == (r.base and strict and 10 * len(re.findall("[A-Z]", text)) <= 4 * r.word_chars)
+
+
+def test_mix_weights_follow_one_exponent(spark):
+    sizes = {"big": 4000, "mid": 900, "small": 100}
+    totals = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, n_tokens long")
+    for wanted in ({"max_repeats": 3.0}, {"entropy": 0.9}):
+        rows = {r.source: r for r in mixing.source_weights(totals, **wanted).collect()}
+        power = {s: n ** rows["big"].exponent for s, n in sizes.items()}
+        shares = {s: p / sum(power.values()) for s, p in power.items()}
+        assert all(rows[s].weight == pytest.approx(shares[s]) for s in sizes)
+        if "entropy" in wanted:
+            assert -sum(w * math.log(w) for w in shares.values()) / math.log(3) == pytest.approx(0.9, abs=1e-4)
+        else:
+            assert rows["small"].repeats == pytest.approx(3, abs=1e-4) and rows["big"].repeats == 1
