@@ -91,7 +91,7 @@ def current_report_table(
             lambda: laid_out.write.mode("overwrite").partitionBy(*folders).parquet(current),
         ]
     )
-    written = spark.read.parquet(current)
+    written = spark.read.schema(laid_out.schema).parquet(current)
     return written.groupBy(F.year("start_time").alias("year"), "state").agg(
         F.count("*").alias("n"), F.count("last_update_id").alias("n_changed")
     )

@@ -18,12 +18,15 @@ def place_drilldown_totals(reports: DataFrame) -> DataFrame:
     formed, so an id reported many times travels once per place.
     """
     per_id = reports.groupBy(*PLACE_LEVELS, "id").agg(F.count("*").alias("copies"))
-    totals = per_id.rollup(*PLACE_LEVELS).agg(
-        (F.lit(len(PLACE_LEVELS)) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
-        F.sum("copies").alias("n"),
-        F.count_distinct("id").alias("accidents"),
+    measures = F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n"), F.count_distinct("id").alias("accidents")
+    places = per_id.rollup(*PLACE_LEVELS).agg(
+        (F.lit(len(PLACE_LEVELS)) - F.bit_count(F.grouping_id())).cast("int").alias("level"), *measures
     )
-    return totals.select("level", *PLACE_LEVELS, F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "accidents")
+    # Without groups an aggregate has a row even over an empty table.
+    whole = per_id.agg(*measures).select(
+        F.lit(0).alias("level"), *(F.lit(None).cast("string").alias(c) for c in PLACE_LEVELS), "n", "accidents"
+    )
+    return whole.unionByName(places.where("level > 0"))
 
 
 PLACE_DRILLDOWN_TOTALS_SQL = f"""SELECT CAST(4 - bit_count(grouping(state, county, city, street)) AS INTEGER) AS level,

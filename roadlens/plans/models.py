@@ -68,14 +68,19 @@ def severity_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
     """Train on reports with a valid severity outside the holdout, then score every report.
 
     Returns id, the recorded severity, the predicted severity (1-4), the
-    model's probability for it and whether the report was held out.
+    model's probability for it and whether the report was held out. Without
+    a report to learn from, predictions are NULL.
     """
     features = starting_conditions(reports, "severity")
     labelled = features.where(F.col("severity").between(1, 4)).withColumn(
         "label", (F.col("severity") - 1).cast("double")
     )
+    learned = labelled.where(~F.col("is_holdout"))
+    if learned.isEmpty():
+        unknown = F.lit(None).cast("int").alias("predicted_severity"), F.lit(None).cast("double").alias("confidence")
+        return features.select("id", "severity", *unknown, "is_holdout")
     regression = LogisticRegression(maxIter=max_iter, regParam=0.01, family="multinomial")
-    model = on_conditions(regression).fit(labelled.where(~F.col("is_holdout")))
+    model = on_conditions(regression).fit(learned)
     scored = model.transform(features.withColumn("label", F.lit(0.0)))
     probability = vector_to_array("probability")
     return scored.select(
@@ -107,11 +112,13 @@ def accident_duration_prediction(reports: DataFrame, max_iter: int = 50) -> Data
     to the median of such accidents. Reports with an end after their start,
     outside the holdout, are learned from. Returns every report's id, its
     recorded minutes (NULL without a valid time span), the predicted minutes
-    and whether the report was held out.
+    (NULL without a report to learn from) and whether the report was held out.
     """
     lasted = F.when(F.col("end_time") > F.col("start_time"), minutes_between("start_time", "end_time"))
     conditions = starting_conditions(reports.withColumn("minutes", lasted), "minutes")
     known = conditions.where("minutes IS NOT NULL AND NOT is_holdout").withColumn("label", F.log1p("minutes"))
+    if known.isEmpty():
+        return conditions.select("id", "minutes", F.lit(None).cast("double").alias("predicted_minutes"), "is_holdout")
     model = on_conditions(LinearRegression(maxIter=max_iter, regParam=0.01)).fit(known)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_minutes")
     return model.transform(conditions).select("id", "minutes", predicted, "is_holdout")
@@ -182,6 +189,9 @@ def accident_zone_clusters(reports: DataFrame, k: int = 50, seed: int = 7, max_i
         "id", F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng"), x.alias("x"), y.alias("y"), z.alias("z")
     )
     assembled = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(located)
+    if located.isEmpty():
+        nowhere = F.lit(None).cast("int").alias("zone"), *(F.lit(None).cast("double").alias(c) for c in ("zone_lat", "zone_lng"))
+        return reports.select("id", F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng"), *nowhere)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="zone").fit(assembled)
     centres = [
         (i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())

@@ -14,11 +14,13 @@ from roadlens.jobs import dashboard, ingest
 from roadlens.jobs import reports as job_reports
 from roadlens.plans import (
     approx,
+    causes,
     changes,
     city_profile,
     conditions,
     drilldown,
     exports,
+    follow_ups,
     history,
     hotspots,
     models,
@@ -31,6 +33,7 @@ from roadlens.plans import (
 )
 from roadlens.sources.updates import UPDATES_TABLE, load_updates
 from roadlens.streaming import changes as stream_changes
+from roadlens.streaming import messages as stream_messages
 from roadlens.streaming import reports as stream_reports
 from roadlens.session import new_work_dir
 from roadlens.sources.hotspot_exports import EXPORTS_TABLE, load_hotspot_export, parse_export
@@ -516,3 +519,45 @@ def dashboard_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_data_job(
         spark, table_path(tables_dir, REPORTS_TABLE), new_work_dir(spark, "dashboard")
     )
+
+
+def secondary_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents that began near an earlier one still open on the same street."""
+    return follow_ups.secondary_accidents(load_reports(spark, tables_dir))
+
+
+def accident_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which a city had no half hour without a new accident."""
+    return follow_ups.accident_waves(load_reports(spark, tables_dir))
+
+
+def severity_factor_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each weather, light and road condition multiplies the odds of a severe accident."""
+    return causes.severity_factor_odds(load_reports(spark, tables_dir))
+
+
+def trend_break_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a state's level of accidents shifted for a year or more."""
+    return causes.trend_break_months(load_reports(spark, tables_dir))
+
+
+def counts_kept_by_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep counts per state, month and severity current while the change feed streams in."""
+    out, checkpoint = _stream_dirs(spark, "stream-kept-counts")
+    return stream_changes.counts_kept_by_changes(
+        spark, table_path(tables_dir, REPORTS_TABLE), table_path(tables_dir, UPDATES_TABLE), out, checkpoint
+    )
+
+
+def silent_feed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every time a source of the streamed change feed was silent for more than an hour."""
+    out, checkpoint = _stream_dirs(spark, "stream-silent-feeds")
+    return stream_messages.silent_feed_alerts(spark, table_path(tables_dir, UPDATES_TABLE), out, checkpoint)
+
+
+def reports_awaiting_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each streamed report with its first change message, or none within a week."""
+    out, checkpoint = _stream_dirs(spark, "stream-awaited-updates")
+    return stream_messages.reports_awaiting_update(
+        spark, table_path(tables_dir, REPORTS_TABLE), table_path(tables_dir, UPDATES_TABLE), out, checkpoint
+    )

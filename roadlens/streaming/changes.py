@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.changes import apply_changes, latest_version
-from roadlens.plans.changes import BASE_COLUMNS, CURRENT_COLUMNS, FIXED_FIELDS, VALUE_FIELDS
+from roadlens.plans.changes import APPLY_REPORT_UPDATES_SQL, BASE_COLUMNS, CURRENT_COLUMNS, FIXED_FIELDS, VALUE_FIELDS
+from roadlens.schema import TYPED_COLUMNS
 from roadlens.session import list_partition_values, path_exists
 from roadlens.sources.reports import read_raw_reports, typed_reports
 from roadlens.sources.updates import UPDATES_SCHEMA, typed_update_values, unique_messages
@@ -41,6 +42,10 @@ from roadlens.streaming.io import run_until_caught_up, stream_files
 
 BUCKETS = 64
 OUTPUT_COLUMNS = (*CURRENT_COLUMNS, "last_update_id")
+_TYPES = dict(TYPED_COLUMNS) | {"last_update_id": "bigint"}
+#: Columns of the stored tables. They are named on reading, since a table without rows has no files to tell them.
+TABLE_DDL = ", ".join(f"{c} {_TYPES[c]}" for c in OUTPUT_COLUMNS) + ", bucket int"
+DELTA_DDL = f"{TABLE_DDL}, present boolean, epoch int"
 
 
 def bucket_of(id_col: str = "id", buckets: int = BUCKETS):
@@ -50,7 +55,7 @@ def bucket_of(id_col: str = "id", buckets: int = BUCKETS):
 
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
-    return {k: f"{root}/{k}" for k in ("layout", "base", "log", "delta", "snapshot")}
+    return {k: f"{root}/{k}" for k in ("layout", "base", "log", "delta", "snapshot", "counts")}
 
 
 def _write_base(spark: SparkSession, reports_path: str, base_dir: str, buckets: int) -> None:
@@ -81,7 +86,7 @@ def _apply_batch(spark: SparkSession, root: str, buckets: int):
     def apply(batch: DataFrame, epoch: int) -> None:
         messages = typed_update_values(unique_messages(batch)).withColumn("bucket", bucket_of(buckets=buckets))
         messages.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths['log']}/epoch={epoch}")
-        logged = spark.read.parquet(f"{paths['log']}/epoch={epoch}")
+        logged = spark.read.schema(messages.schema).parquet(f"{paths['log']}/epoch={epoch}")
         # At most one row per bucket: the buckets this batch touched.
         touched = sorted(r["bucket"] for r in logged.select("bucket").distinct().collect())
         if not touched:
@@ -95,7 +100,7 @@ def _apply_batch(spark: SparkSession, root: str, buckets: int):
             .drop("bucket", "epoch")
         )
         base = (
-            spark.read.parquet(paths["base"])
+            spark.read.schema(TABLE_DDL).parquet(paths["base"])
             .where(in_touched)
             .join(touched_ids, ["id", "bucket"], "left_semi")
             .drop("bucket", "last_update_id")
@@ -116,24 +121,25 @@ def _epochs(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(v) for v in list_partition_values(spark, folder, "epoch"))
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
+def read_current(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The current reports: each id's newest delta row, or its base row if no batch touched it.
 
     Reading starts from the newest snapshot, if there is one, and merges only
     later deltas. Deleted ids (a newest delta row that is not present) are
     left out. The newest row per id is a ``max_by`` aggregate, combined on
-    every mapper.
+    every mapper. With ``before``, the reports as they were before that epoch.
     """
     paths = _paths(root)
-    snapshots = _epochs(spark, paths["snapshot"])
+    known = lambda folder: [e for e in _epochs(spark, paths[folder]) if before is None or e < before]
+    snapshots = known("snapshot")
     if snapshots:
         base = spark.read.parquet(f"{paths['snapshot']}/epoch={snapshots[-1]}").select(*OUTPUT_COLUMNS)
     else:
-        base = spark.read.parquet(paths["base"]).select(*OUTPUT_COLUMNS)
-    later = [e for e in _epochs(spark, paths["delta"]) if not snapshots or e > snapshots[-1]]
+        base = spark.read.schema(TABLE_DDL).parquet(paths["base"]).select(*OUTPUT_COLUMNS)
+    later = [e for e in known("delta") if not snapshots or e > snapshots[-1]]
     if not later:
         return base
-    deltas = spark.read.option("basePath", paths["delta"]).parquet(
+    deltas = spark.read.option("basePath", paths["delta"]).schema(DELTA_DDL).parquet(
         *(f"{paths['delta']}/epoch={e}" for e in later)
     )
     values = [c for c in OUTPUT_COLUMNS if c != "id"] + ["present"]
@@ -182,3 +188,68 @@ def maybe_snapshot(spark: SparkSession, root: str, snapshot_after: int) -> bool:
         return False
     read_current(spark, root).write.mode("overwrite").parquet(f"{paths['snapshot']}/epoch={pending[-1]}")
     return True
+
+
+COUNTS_DDL = "state string, year int, month int, severity int, n bigint"
+
+
+def _counts(reports: DataFrame, weight: int | str = 1) -> DataFrame:
+    """Weighted number of reports per state, year, month and severity; NULLs are groups."""
+    keys = ("state", F.year("start_time").alias("year"), F.month("start_time").alias("month"), "severity")
+    weight = F.lit(weight) if isinstance(weight, int) else F.col(weight)
+    return reports.groupBy(*keys).agg(F.sum(weight).cast("bigint").alias("n"))
+
+
+def _apply_and_count(spark: SparkSession, root: str, buckets: int):
+    apply_updates, paths = _apply_batch(spark, root, buckets), _paths(root)
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        apply_updates(batch, epoch)
+        if epoch not in _epochs(spark, paths["delta"]):
+            return  # the batch had no message
+        changed = spark.read.schema(DELTA_DDL).parquet(f"{paths['delta']}/epoch={epoch}")
+        new = changed.where("present").select("state", "start_time", "severity", F.lit(1).alias("change"))
+        old = read_current(spark, root, before=epoch).join(changed.select("id"), "id", "left_semi")
+        changes = _counts(new.union(old.select("state", "start_time", "severity", F.lit(-1))), "change").where("n <> 0")
+        changes.write.mode("overwrite").parquet(f"{paths['counts']}/epoch={epoch}")
+
+    return apply
+
+
+def read_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The current counts: those of the starting table and all changes since, added up."""
+    total = spark.read.schema(COUNTS_DDL).parquet(_paths(root)["counts"])
+    return total.groupBy("state", "year", "month", "severity").agg(F.sum("n").alias("n")).where("n > 0")
+
+
+def counts_kept_by_changes(
+    spark: SparkSession,
+    reports_path: str,
+    updates_source: str,
+    root: str,
+    checkpoint: str,
+    buckets: int = BUCKETS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep accident counts per state, month and severity current while the change feed streams in.
+
+    The reports are counted once. From then on each batch takes the reports it
+    changed out of their old group and puts them into the new one, and only
+    these signed changes are written. They go to a folder named by the batch,
+    so a batch that is run again after a stop replaces them. The folders are
+    those of ``stream_apply_updates``, with ``counts/epoch=<e>`` beside them.
+    """
+    paths = _paths(root)
+    buckets = _kept_buckets(spark, root, buckets)
+    if not path_exists(spark, f"{paths['base']}/_SUCCESS"):
+        _write_base(spark, reports_path, paths["base"], buckets)
+    if not path_exists(spark, f"{paths['counts']}/epoch=-1/_SUCCESS"):
+        _counts(spark.read.schema(TABLE_DDL).parquet(paths["base"])).write.mode("overwrite").parquet(f"{paths['counts']}/epoch=-1")
+    stream = stream_files(spark, updates_source, UPDATES_SCHEMA, "parquet", max_files_per_trigger)
+    run_until_caught_up(stream.writeStream.foreachBatch(_apply_and_count(spark, root, buckets)), checkpoint)
+    return read_counts(spark, root)
+
+
+COUNTS_KEPT_BY_CHANGES_SQL = f"""SELECT state, CAST(year(start_time) AS INTEGER) AS year,
+  CAST(month(start_time) AS INTEGER) AS month, severity, count(*) AS n
+FROM ({APPLY_REPORT_UPDATES_SQL}) GROUP BY 1, 2, 3, 4"""

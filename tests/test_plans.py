@@ -61,8 +61,8 @@ def test_hotspots_broadcast_only_the_top_streets(spark, sf_small):
     text = plan_text(hotspots.street_hotspots(load_reports(spark, sf_small)))
     assert "TakeOrderedAndProject" in text
     assert "BroadcastExchange" in text
-    # Points are numbered by a window over (street, hour bucket), never over the street alone.
-    assert re.search(r"row_number\(\) windowspecdefinition\(_g#\d+, _b#\d+", text)
+    # Points are numbered by a window over (street, range), never over the street alone.
+    assert re.search(r"row_number\(\) windowspecdefinition\(_g#\d+, _range#\d+", text)
 
 
 @pytest.mark.parametrize(
