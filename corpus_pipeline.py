@@ -26,10 +26,12 @@ def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], rejected:
     """The rows of ``docs`` that an operator does not reject.
 
     Rows are numbered, and the operator sees the number as doc_id. So each row
-    has a verdict of its own, also where ids are NULL or repeated.
+    has a verdict of its own, also where ids are NULL or repeated. ``docs`` is
+    read from written files: the numbers depend on these alone, so they are the
+    same whenever the files are read.
     """
     row = max(docs.columns, key=len) + "_row"
-    numbered = write_stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered", compression="zstd")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
     verdicts = judge(numbered.drop("doc_id").withColumnRenamed(row, "doc_id"))
     out = write_stage(verdicts.where(rejected).select(F.col("doc_id").alias(row)), "rejected")
     return numbered.join(out, row, "left_anti").select(docs.columns)
