@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.batches import small_batches
 from roadlens.llm.words import SPACED, bitmap_of, distinct_shingles, in_bitmap, word_slices
 from roadlens.operators.components import connected_components
 from roadlens.session import write_stage
@@ -58,7 +59,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     in the links and stay separate rows; a NULL doc_id gets a NULL component,
     and is kept. Other columns are ignored.
     """
-    sketched = write_stage(_sketches(docs, shingle_words), "sketches")
+    with small_batches(docs.sparkSession):
+        sketched = write_stage(_sketches(docs, shingle_words), "sketches")
     same_set = ["n_shingles", "set_sum", "set_xor"]
     filled = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy(same_set).agg(F.min("doc_id").alias("class_id"))
@@ -77,7 +79,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     met = _pairs_of_short_lists(lists).union(_pairs_with_typical_members(long)).distinct()
     pairs = write_stage(_estimated(met, typical, least), "similar-pairs")
     in_question = pairs.select("a").union(pairs.select("b")).union(common.select("class_id"))
-    sets = write_stage(_full_sets(docs, in_question, shingle_words), "shingles")
+    with small_batches(docs.sparkSession):
+        sets = write_stage(_full_sets(docs, in_question, shingle_words), "shingles")
     groups = connected_components(_confirmed(pairs, sets, similarity_pct))
 
     links = _links_between_groups(common, sets, groups, similarity_pct, least)

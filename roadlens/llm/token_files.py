@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from roadlens.llm.batches import small_batches
 from roadlens.llm.memo import Memo
 from roadlens.llm.token_counts import byte_letters, has_recent_characters
 
@@ -115,14 +116,14 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, path: str, end_id:
                     encoded, size, first = [], 0, row
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    (
+    encoded = (
         docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(encode, f"doc_id {kind}, part int, start_in_part bigint, n_tokens bigint, ids array<int>")
-        .write.options(**ORC_OPTIONS)
-        .orc(path)
     )
+    with small_batches(docs.sparkSession):
+        encoded.write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from roadlens.llm.batches import small_batches
 from roadlens.session import write_stage
 
 needs_vocabulary = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR names no folder of vocabularies")
@@ -55,3 +57,16 @@ def test_no_documents(spark, tables):
     for _, stage in corpus_pipeline.STAGES:
         docs = write_stage(stage(spark, docs, tables), "tested")
         assert docs.count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    rows = spark.range(6, numPartitions=1).selectExpr("id", "repeat('word ', 400000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)], pa.int64())], ["n"])
+
+    with small_batches(spark):
+        found = [r["n"] for r in rows.mapInArrow(sizes, "n bigint").collect()]
+    assert sum(found) == 6 and max(found) <= 3
+    assert [r["n"] for r in rows.mapInArrow(sizes, "n bigint").collect()] == [6]
