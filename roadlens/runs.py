@@ -27,6 +27,7 @@ from roadlens.plans import (
     patterns,
     quality,
     spatial,
+    streets,
     trends,
     visibility,
     weather_fill,
@@ -561,3 +562,13 @@ def reports_awaiting_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_messages.reports_awaiting_update(
         spark, table_path(tables_dir, REPORTS_TABLE), table_path(tables_dir, UPDATES_TABLE), out, checkpoint
     )
+
+
+def intersection_accident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents per crossing of two streets, with the crossing street read from the description."""
+    return streets.intersection_accident_counts(load_reports(spark, tables_dir))
+
+
+def distinct_streets_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of streets with accidents in every range of months, from stored daily summaries."""
+    return streets.distinct_streets_any_period(streets.stored_street_summaries(load_reports(spark, tables_dir)))
