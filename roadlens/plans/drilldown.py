@@ -14,19 +14,31 @@ def place_drilldown_totals(reports: DataFrame) -> DataFrame:
     """Reports and distinct accidents of every place, from the whole table (level 0) down to the street (level 4).
 
     Columns below a row's level are NULL; a NULL place value is a group of its
-    own at its level. Repeats of a report collapse before the totals are
-    formed, so an id reported many times travels once per place.
+    own at its level. Repeats of a report collapse first. The places of each
+    id are then taken in order, and the first row of an id in a state, county,
+    city or street counts it there. So the levels are summed up from one row
+    per street, and no id is copied for every level.
     """
     per_id = reports.groupBy(*PLACE_LEVELS, "id").agg(F.count("*").alias("copies"))
-    measures = F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n"), F.count_distinct("id").alias("accidents")
-    places = per_id.rollup(*PLACE_LEVELS).agg(
-        (F.lit(len(PLACE_LEVELS)) - F.bit_count(F.grouping_id())).cast("int").alias("level"), *measures
-    )
+    places = Window.partitionBy("id").orderBy(*PLACE_LEVELS)
+    # Level at which this row's place parts from the one before it: 0 for the first row of an id.
+    parts_at = F.when(F.row_number().over(places) == 1, 0)
+    for level, column in enumerate(PLACE_LEVELS, 1):
+        parts_at = parts_at.when(~F.col(column).eqNullSafe(F.lag(column).over(places)), level)
+    first_in = [
+        F.count_if((F.col("parts_at") <= level) & F.col("id").isNotNull()).alias(f"first_{level}")
+        for level in range(len(PLACE_LEVELS) + 1)
+    ]
+    streets = per_id.withColumn("parts_at", parts_at).groupBy(*PLACE_LEVELS).agg(F.sum("copies").alias("copies"), *first_in)
+    n = F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n")
+    level = (F.lit(len(PLACE_LEVELS)) - F.bit_count(F.grouping_id())).cast("int")
+    accidents = F.element_at(F.array(*(F.sum(f"first_{k}") for k in range(len(PLACE_LEVELS) + 1))), level + 1)
+    places_below = streets.rollup(*PLACE_LEVELS).agg(level.alias("level"), n, accidents.alias("accidents"))
     # Without groups an aggregate has a row even over an empty table.
-    whole = per_id.agg(*measures).select(
+    whole = streets.agg(n, F.coalesce(F.sum("first_0"), F.lit(0)).alias("accidents")).select(
         F.lit(0).alias("level"), *(F.lit(None).cast("string").alias(c) for c in PLACE_LEVELS), "n", "accidents"
     )
-    return whole.unionByName(places.where("level > 0"))
+    return whole.unionByName(places_below.where("level > 0"))
 
 
 PLACE_DRILLDOWN_TOTALS_SQL = f"""SELECT CAST(4 - bit_count(grouping(state, county, city, street)) AS INTEGER) AS level,

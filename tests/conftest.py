@@ -113,3 +113,22 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, float_tol: float = 1e-
                 assert math.isclose(a, b, rel_tol=float_tol, abs_tol=float_tol), (a_row, b_row)
             else:
                 assert a == b, (a_row, b_row)
+
+
+def shuffled_rows(df) -> int:
+    """Rows that all shuffles of a query write, once it has run."""
+    df.collect()
+
+    def count(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.startswith("Reused"):
+            return 0
+        if "QueryStage" in name:
+            return count(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = node.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(count(children.apply(i)) for i in range(children.size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
