@@ -6,9 +6,9 @@ own position can reach (an equi-join Spark hash-partitions), and exact
 distances are checked on those candidates. A long street therefore spreads
 over many cubes: its points are never compared all against all.
 
-* Pairs in time and space: the blocking key is (group, 30-minute bucket,
-  cube) with cubes twice the threshold chord wide; a point looks into its
-  own and the next time bucket.
+* Pairs in time and space: the blocking key is (group, time bucket, cube).
+  Buckets and cubes are wide next to the thresholds, so that few points lie
+  near enough to a border to be sent to a neighbour as well.
 * Connected clusters: cubes have a diagonal just under the threshold chord,
   so all points of one cube are linked to each other and a cube stands for
   all its points. Only pairs between neighbouring cubes are tested, and the
@@ -66,15 +66,16 @@ def close_pairs(
     however many of their rows qualify.
     """
     chord = chord_for_km(max_km)
-    side = 2.0 * chord
-    keyed = points.select(
-        *group_cols, "id", "start_time", "lat", "lng",
-        _minutes_bucket(F.col("start_time"), max_minutes).alias("_t"),
-        *_cube_columns(side),
-    ).distinct()
-    # A cube twice the chord wide: along each axis a point can only reach its
-    # own cube and the neighbour on the side of the cube it lies in, so 8
-    # cubes per time bucket are candidates, before pruning by box distance.
+    side = 16.0 * chord
+    bucket_minutes = 2 * max_minutes
+    keyed = points.select(*group_cols, "id", "start_time", "lat", "lng").distinct().select(
+        "*", _minutes_bucket(F.col("start_time"), bucket_minutes).alias("_t"), *_cube_columns(side)
+    )
+    # The earlier point of a pair looks for the later one: in its own time
+    # bucket, and in the next if that begins within max_minutes. Along each
+    # axis it can only reach its own cube and the neighbour on the side of the
+    # cube it lies in.
+    last_bucket = F.floor((wall_minute_number(F.col("start_time")) + max_minutes) / F.lit(bucket_minutes))
     toward = {a: F.when(F.col(f"_f{a}") >= 0.5, F.lit(1)).otherwise(F.lit(-1)) for a in "xyz"}
     offsets = F.array(
         *(
@@ -86,14 +87,18 @@ def close_pairs(
             for i, j, k in itertools.product((0, 1), repeat=3)
         )
     )
-    left = keyed.select("*", F.inline(offsets)).where(_reachable(side, chord)).select(
-        *(F.col(c).alias(f"a_{c}") for c in group_cols),
-        F.col("id").alias("a_id"), F.col("start_time").alias("a_t"),
-        F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"),
-        (F.col("_t") + F.col("dt")).alias("k_t"),
-        (F.col("_cx") + F.col("ox")).alias("k_x"),
-        (F.col("_cy") + F.col("oy")).alias("k_y"),
-        (F.col("_cz") + F.col("oz")).alias("k_z"),
+    left = (
+        keyed.select("*", F.inline(offsets))
+        .where((F.col("_t") + F.col("dt") <= last_bucket) & _reachable(side, chord))
+        .select(
+            *(F.col(c).alias(f"a_{c}") for c in group_cols),
+            F.col("id").alias("a_id"), F.col("start_time").alias("a_t"),
+            F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"),
+            (F.col("_t") + F.col("dt")).alias("k_t"),
+            (F.col("_cx") + F.col("ox")).alias("k_x"),
+            (F.col("_cy") + F.col("oy")).alias("k_y"),
+            (F.col("_cz") + F.col("oz")).alias("k_z"),
+        )
     )
     right = keyed.select(
         *group_cols, "id", "start_time", "lat", "lng",
@@ -105,8 +110,10 @@ def close_pairs(
     # exploded side ignores the fan-out, so the join is pinned to sort-merge.
     joined = left.join(right.hint("merge"), cond)
     gap = F.abs(exact_seconds_between(F.col("a_t"), F.col("start_time")))
+    in_order = (F.col("a_t") < F.col("start_time")) | ((F.col("a_t") == F.col("start_time")) & (F.col("a_id") < F.col("id")))
     close = joined.where(
-        (F.col("a_id") != F.col("id"))
+        in_order
+        & (F.col("a_id") != F.col("id"))
         & (gap <= F.lit(max_minutes * 60))
         & (haversine_km("a_lat", "a_lng", "lat", "lng") <= F.lit(max_km))
     )

@@ -1,9 +1,15 @@
 """Reports that must not copy every accident many times on its way to a result."""
 
+import random
+from datetime import datetime, timedelta
+
+from roadlens.operators import proximity
 from roadlens.plans.drilldown import place_drilldown_totals
 
 from conftest import shuffled_rows
 
+POINTS = "city string, street string, id string, start_time timestamp_ntz, lat double, lng double"
+
 
 def test_drilldown_totals_do_not_copy_ids_for_every_level(spark):
     rows = [("TX", f"County {i % 2}", f"City {i % 4}", f"Street {i % 8}", f"A-{i}") for i in range(2000)]
@@ -16,3 +22,13 @@ def test_drilldown_totals_do_not_copy_ids_for_every_level(spark):
     assert got[1, "CA", None, None, None] == got[4, "CA", None, None, None] == (2, 1)
     assert got[3, "TX", "County 0", "City 0", None] == (501, 500)
     assert got[4, "TX", "County 0", "City 0", "Street 4"] == (251, 251)
+
+
+def test_nearby_pairs_send_few_copies(spark):
+    rng = random.Random(1)
+    rows = [
+        ("Springfield", "Main St", f"A-{i}", datetime(2020, 1, 1) + timedelta(minutes=rng.randrange(500_000)),
+         40 + rng.random() / 5, -90 + rng.random() / 5)
+        for i in range(2000)
+    ]
+    assert shuffled_rows(proximity.close_pairs(spark.createDataFrame(rows, POINTS), ["city", "street"], 0.5, 30)) < 6 * len(rows)
