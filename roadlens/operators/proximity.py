@@ -11,8 +11,9 @@ over many cubes: its points are never compared all against all.
   near enough to a border to be sent to a neighbour as well.
 * Connected clusters: cubes have a diagonal just under the threshold chord,
   so all points of one cube are linked to each other and a cube stands for
-  all its points. Only pairs between neighbouring cubes are tested, and the
-  components are found over the graph of cubes.
+  all its points. One point of each small part of a cube links most
+  neighbouring cubes. Only where two neighbours are still in different
+  clusters are all points of the parts between them compared.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from pyspark.sql import functions as F
 from roadlens.functions.geo import chord_for_km, haversine_km, unit_vector
 from roadlens.functions.time import exact_seconds_between, wall_minute_number
 from roadlens.operators.components import connected_components
+from roadlens.session import write_stage
+
+#: Parts of a cube along each axis.
+PARTS = 3
 
 
 def _minutes_bucket(ts: Column, minutes: int) -> Column:
@@ -143,58 +148,118 @@ def _box_gap(frac: Column, offset: Column, side: float) -> Column:
     )
 
 
+def _part_gap(first: Column, last: Column, other_first: Column, other_last: Column) -> Column:
+    """Along one axis, how many parts lie between two runs of parts."""
+    return F.greatest(other_first - last - 1, first - other_last - 1, F.lit(0))
+
+
+def _cube_pairs(parts: DataFrame, group_cols: Sequence[str], max_km: float, side: float) -> DataFrame:
+    """Neighbouring cubes that may hold linked points; ``linked`` where points standing for their parts show it."""
+    chord = chord_for_km(max_km)
+    within = chord * (1 + 1e-6) / (side / PARTS)
+    offsets = F.array(
+        *(
+            F.struct(F.lit(a).alias("ox"), F.lit(b).alias("oy"), F.lit(c).alias("oz"))
+            for a, b, c in _cube_offsets(math.ceil(chord / side))
+        )
+    )
+    target = {a: F.col(f"_c{a}") + F.col(f"o{a}") for a in "xyz"}
+    to_cube = sum(
+        F.pow(_part_gap(F.col(f"_p{a}"), F.col(f"_p{a}"), target[a] * PARTS, target[a] * PARTS + (PARTS - 1)), 2) for a in "xyz"
+    )
+    # Cubes that the sphere does not pass through hold no points.
+    from_centre = F.sqrt(sum(F.pow((target[a] + 0.5) * side, 2) for a in "xyz"))
+    left = (
+        parts.select("*", F.inline(offsets))
+        .where((to_cube <= within**2) & (F.abs(from_centre - 1) <= side))
+        .select(
+            *(F.col(c).alias(f"a_{c}") for c in group_cols),
+            F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"), F.col("cube").alias("a_cube"),
+            *(F.col(f"_p{a}").alias(f"a_p{a}") for a in "xyz"),
+            *(target[a].alias(f"k_{a}") for a in "xyz"),
+        )
+    )
+    right = parts.select(
+        *group_cols, "lat", "lng", "cube", "_px", "_py", "_pz", *(F.col(f"_c{a}").alias(f"k_{a}") for a in "xyz")
+    )
+    cond = [left[f"a_{c}"] == right[c] for c in group_cols] + [left[f"k_{a}"] == right[f"k_{a}"] for a in "xyz"]
+    between = sum(
+        F.pow(_part_gap(F.col(f"a_p{a}"), F.col(f"a_p{a}"), F.col(f"_p{a}"), F.col(f"_p{a}")), 2) for a in "xyz"
+    )
+    return (
+        left.join(right.hint("merge"), cond)
+        .where(between <= within**2)
+        .groupBy(F.col("a_cube").alias("a"), F.col("cube").alias("b"))
+        .agg(F.bool_or(haversine_km("a_lat", "a_lng", "lat", "lng") <= F.lit(max_km)).alias("linked"))
+    )
+
+
+def _late_links(
+    apart: DataFrame, parts: DataFrame, points: DataFrame, group_cols: Sequence[str], max_km: float, side: float
+) -> DataFrame:
+    """Those of the cube pairs ``apart`` that hold linked points, from all points of the parts within reach."""
+    within = chord_for_km(max_km) * (1 + 1e-6) / (side / PARTS)
+    place = ["_px", "_py", "_pz"]
+    far = [f"b{c}" for c in place]
+    between = sum(F.pow(_part_gap(F.col(c), F.col(c), F.col(f), F.col(f)), 2) for c, f in zip(place, far))
+    facing = (
+        apart.join(parts.select(F.col("cube").alias("a"), *group_cols, *place), "a")
+        .join(parts.select("cube", *place).toDF("b", *far), "b")
+        .where(between <= within**2)
+    )
+    spots = points.select(*group_cols, *place, "lat", "lng")
+    return (
+        facing.join(spots, [*group_cols, *place])
+        .join(spots.toDF(*group_cols, *far, "b_lat", "b_lng"), [*group_cols, *far])
+        .where(haversine_km("lat", "lng", "b_lat", "b_lng") <= F.lit(max_km))
+        .select("a", "b")
+        .distinct()
+    )
+
+
 def linked_components(nodes: DataFrame, group_cols: Sequence[str], max_km: float) -> DataFrame:
     """Clusters of nodes linked by chains of nodes at most ``max_km`` apart, within each group.
 
     ``nodes`` has the group columns, ``id``, ``lat``, ``lng`` (distinct).
     Returns each node with ``component``, the smallest id of its cluster,
     and ``size``, the cluster's node count. Groups are matched on non-NULL
-    keys.
+    keys. The nodes are written to the checkpoint folder once.
     """
-    chord = chord_for_km(max_km)
-    side = chord / math.sqrt(3.0) * (1 - 1e-9)
-    reach = math.ceil(chord / side)
-    # One bigint per cube: each coordinate shifted to be non-negative, 21 bits apiece.
-    cube_id = (
-        (F.col("_cx") + F.lit(1 << 20)) * F.lit(1 << 42)
-        + (F.col("_cy") + F.lit(1 << 20)) * F.lit(1 << 21)
-        + (F.col("_cz") + F.lit(1 << 20))
-    )
-    located = nodes.select(*group_cols, "id", "lat", "lng", *_cube_columns(side)).withColumn("cell", cube_id)
-    spots = located.select(*group_cols, "lat", "lng", "_cx", "_cy", "_cz", "_fx", "_fy", "_fz", "cell").distinct()
-    offsets = F.array(
-        *(F.struct(F.lit(a).alias("ox"), F.lit(b).alias("oy"), F.lit(c).alias("oz")) for a, b, c in _cube_offsets(reach))
-    )
-    # Keep only neighbour cubes whose box lies within the chord of the point
-    # itself, not merely within reach of its cube.
-    left = spots.select("*", F.inline(offsets)).where(_reachable(side, chord)).select(
-        *(F.col(c).alias(f"a_{c}") for c in group_cols),
-        F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"), F.col("cell").alias("a_cell"),
-        (F.col("_cx") + F.col("ox")).alias("k_x"), (F.col("_cy") + F.col("oy")).alias("k_y"),
-        (F.col("_cz") + F.col("oz")).alias("k_z"),
-    )
-    right = spots.select(*group_cols, "lat", "lng", "cell", F.col("_cx").alias("k_x"), F.col("_cy").alias("k_y"), F.col("_cz").alias("k_z"))
-    cond = [left[f"a_{c}"] == right[c] for c in group_cols] + [left[k] == right[k] for k in ("k_x", "k_y", "k_z")]
-    links = (
-        left.join(right.hint("merge"), cond)
-        .where(haversine_km("a_lat", "a_lng", "lat", "lng") <= F.lit(max_km))
-        .select(*group_cols, F.col("a_cell").alias("cell"), F.col("cell").alias("other"))
-        .distinct()
+    side = chord_for_km(max_km) / math.sqrt(3.0) * (1 - 1e-9)
+    place = [F.floor(v / F.lit(side / PARTS)).cast("bigint").alias(f"_p{a}") for a, v in zip("xyz", unit_vector("lat", "lng"))]
+    cube = [F.floor(F.col(f"_p{a}") / PARTS).cast("bigint").alias(f"_c{a}") for a in "xyz"]
+    cube_key = [*group_cols, "_cx", "_cy", "_cz"]
+    points = write_stage(nodes.select(*group_cols, "id", "lat", "lng"), "points").select("*", *place).select("*", *cube)
+    # The smallest latitude and a longitude found with it are a point of the part.
+    parts = write_stage(
+        points.groupBy(*cube_key, "_px", "_py", "_pz").agg(
+            F.min("lat").alias("lat"), F.min_by("lng", "lat").alias("lng"),
+            F.min("id").alias("_min_id"), F.count("*").alias("_nodes"),
+        ),
+        "parts",
     )
-    # A cube without links is a cluster of its own.
-    node = lambda cell: F.struct(*group_cols, F.col(cell).alias("cell"))
-    labels = connected_components(links.select(node("cell").alias("a"), node("other").alias("b")))
-    linked_labels = labels.select("node.*", F.col("component.cell").alias("label"))
-    cube_stats = located.groupBy(*group_cols, "cell").agg(
-        F.min("id").alias("_min_id"), F.count(F.lit(1)).alias("_nodes")
-    )
-    per_cube = cube_stats.join(linked_labels, [*group_cols, "cell"], "left").select(
-        *group_cols, "cell", "_min_id", "_nodes", F.coalesce("label", "cell").alias("label")
+    # Written before use, the numbers of the cubes stay the same.
+    cubes = write_stage(
+        parts.groupBy(*cube_key)
+        .agg(F.min("_min_id").alias("_min_id"), F.sum("_nodes").alias("_nodes"))
+        .withColumn("cube", F.monotonically_increasing_id()),
+        "cubes",
     )
-    clusters = per_cube.groupBy(*group_cols, "label").agg(
-        F.min("_min_id").alias("component"), F.sum("_nodes").alias("size")
-    )
-    cube_clusters = per_cube.select(*group_cols, "cell", "label").join(clusters, [*group_cols, "label"])
-    return located.join(cube_clusters, [*group_cols, "cell"]).select(
-        *group_cols, "id", "lat", "lng", "component", F.col("size").cast("bigint").alias("size")
+    parts = parts.drop("_min_id", "_nodes").join(cubes.select(*cube_key, "cube"), cube_key)
+    pairs = write_stage(_cube_pairs(parts, group_cols, max_km, side), "cube-pairs")
+    labels = connected_components(pairs.where("linked").select("a", "b"))
+    # A cube without links is a cluster of its own.
+    apart = (
+        pairs.where("NOT linked")
+        .join(labels.toDF("a", "a_label"), "a", "left")
+        .join(labels.toDF("b", "b_label"), "b", "left")
+        .where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b"))
+        .select("a", "b")
     )
+    late = write_stage(_late_links(apart, parts, points, group_cols, max_km, side), "links")
+    if not late.isEmpty():
+        labels = connected_components(labels.toDF("a", "b").union(late))
+    labelled = cubes.join(labels.toDF("cube", "label"), "cube", "left").withColumn("label", F.coalesce("label", "cube"))
+    clusters = labelled.groupBy("label").agg(F.min("_min_id").alias("component"), F.sum("_nodes").alias("size"))
+    cube_clusters = labelled.select(*cube_key, "label").join(clusters, "label")
+    return points.join(cube_clusters, cube_key).select(*group_cols, "id", "lat", "lng", "component", "size")
