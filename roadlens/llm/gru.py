@@ -38,52 +38,70 @@ def new_weights(slot_counts: np.ndarray, seed: int = 5) -> Weights:
     }
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
-def _step(w: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    carried = state @ w["carry"]
-    gates = _sigmoid(inputs[:, : 2 * STATE] + carried[:, : 2 * STATE])
-    reset, keep = gates[:, :STATE], gates[:, STATE:]
-    new = np.tanh(inputs[:, 2 * STATE :] + reset * carried[:, 2 * STATE :])
-    return new + keep * (state - new), reset, keep, new, carried[:, 2 * STATE :]
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    """Turns scores into log-probabilities, in place."""
-    x -= x.max(1, keepdims=True)
-    x -= np.log(np.exp(x).sum(1, keepdims=True))
-    return x
+def _parts(x: np.ndarray) -> np.ndarray:
+    """The columns of the reset gate, the keep gate and the new state as three arrays, each without gaps in memory."""
+    return np.ascontiguousarray(np.moveaxis(x.reshape(*x.shape[:-1], 3, STATE), -2, 0))
+
+
+def _step(carry: np.ndarray, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next state of each lane, then the two gates, the new state and what was carried to it."""
+    carried = state @ carry
+    gates = inputs[:2] + carried[:2]
+    gates *= 0.5  # the logistic function as a hyperbolic tangent
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    new = gates[0] * carried[2]
+    new += inputs[2]
+    np.tanh(new, out=new)
+    following = state - new
+    following *= gates[1]
+    following += new
+    return following, gates, new, carried[2]
+
+
+def _choose(scores: np.ndarray, chosen: np.ndarray, learn: bool) -> np.ndarray:
+    """Log-probability of the chosen row in each column of scores; with ``learn``, these become the loss gradient.
+
+    Choices are rows, so maxima and sums run over whole rows at once.
+    """
+    columns = np.arange(len(chosen))
+    scores -= scores.max(0)
+    found = scores[chosen, columns]
+    np.exp(scores, out=scores)
+    total = scores.sum(0)
+    found -= np.log(total)
+    if learn:
+        scores /= total
+        scores[chosen, columns] -= 1
+    return found
 
 
 def _outputs(w: Weights, states: np.ndarray, slots: np.ndarray, grads: Weights | None = None):
     """Log-probability of each slot given its state; with ``grads``, also the loss gradient at the states."""
-    classes, members = np.divmod(slots, MEMBERS)
-    rows = np.arange(len(slots))
-    by_class = _log_softmax(states @ w["class"] + w["class_bias"])
-    found = by_class[rows, classes]
-    back = None
-    if grads is not None:
-        error = np.exp(by_class)
-        error[rows, classes] -= 1
-        grads["class"] += states.T @ error
-        grads["class_bias"] += error.sum(0)
-        back = error @ w["class"].T
-    order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(len(w["member"]) + 1))
+    learn = grads is not None
+    slots = slots.astype(np.int16)
+    order = np.argsort(slots, kind="stable")
+    states, slots = states.take(order, 0), slots[order]
+    classes, members = slots // MEMBERS, slots % MEMBERS
+    scores = w["class"].T @ states.T + w["class_bias"][:, None]
+    found, back = _choose(scores, classes, learn), None
+    if learn:
+        grads["class"] += (scores @ states).T
+        grads["class_bias"] += scores.sum(1)
+        back = scores.T @ w["class"].T
+    bounds = np.searchsorted(classes, np.arange(len(w["member"]) + 1, dtype=np.int16))
     for c in np.flatnonzero(np.diff(bounds)):
-        at = order[bounds[c] : bounds[c + 1]]
-        inside = _log_softmax(states[at] @ w["member"][c] + w["member_bias"][c])
-        each = np.arange(len(at))
-        found[at] += inside[each, members[at]]
-        if grads is not None:
-            error = np.exp(inside)
-            error[each, members[at]] -= 1
-            grads["member"][c] += states[at].T @ error
-            grads["member_bias"][c] += error.sum(0)
-            back[at] += error @ w["member"][c].T
-    return found, back
+        at = slice(bounds[c], bounds[c + 1])
+        scores = w["member"][c].T @ states[at].T + w["member_bias"][c][:, None]
+        found[at] += _choose(scores, members[at], learn)
+        if learn:
+            grads["member"][c] += (scores @ states[at]).T
+            grads["member_bias"][c] += scores.sum(1)
+            back[at] += scores.T @ w["member"][c].T
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return found[places], back.take(places, 0) if learn else None
 
 
 class Lanes:
@@ -120,10 +138,10 @@ class Lanes:
             yield np.where(real, self.starts[:going] + steps, self.starts[:going]), real
 
 
-def _inputs(w: Weights, lanes: Lanes, at: np.ndarray, end_slot: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots read at each step: the word before, or the end mark where a text begins."""
-    before = np.where(lanes.fresh[at], end_slot, lanes.slots[at - 1])
-    return before, w["read"][before] + w["gates"]
+def _before(lanes: Lanes, at: np.ndarray, end_slot: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The slot read at each step, which is the end mark where a text begins, and for each step the lanes where one does."""
+    fresh = lanes.fresh[at]
+    return np.where(fresh, end_slot, lanes.slots[at - 1]), [np.flatnonzero(f) for f in fresh]
 
 
 def log_likelihoods(w: Weights, slots: np.ndarray, first: np.ndarray, end_slot: int) -> np.ndarray:
@@ -131,14 +149,23 @@ def log_likelihoods(w: Weights, slots: np.ndarray, first: np.ndarray, end_slot:
     lanes = Lanes(slots, first)
     found = np.zeros(len(lanes.slots))
     state = np.zeros((len(lanes.lengths), STATE), np.float32)
+    read, carry = _parts(w["read"] + w["gates"]), _parts(w["carry"])
+    places, reached, waiting = [], [], 0  # windows of few lanes wait for others, as each look at the outputs has a fixed cost
     for at, real in lanes.windows():
         state = state[: at.shape[1]]
-        _, inputs = _inputs(w, lanes, at, end_slot)
+        before, begun = _before(lanes, at, end_slot)
+        inputs = read.take(before, 1)
         states = np.empty((*at.shape, STATE), np.float32)
         for t in range(len(at)):
-            state = state * ~lanes.fresh[at[t]][:, None]
-            state = states[t] = _step(w, inputs[t], state)[0]
-        found[at[real]] = _outputs(w, states[real], lanes.slots[at[real]])[0]
+            state[begun[t]] = 0
+            state = states[t] = _step(carry, inputs[:, t], state)[0]
+        places.append(at[real])
+        reached.append(states[real])
+        waiting += len(places[-1])
+        if waiting >= LANES * WINDOW or at[0, 0] + WINDOW >= lanes.lengths[0]:
+            done = np.concatenate(places)
+            found[done] = _outputs(w, np.concatenate(reached), lanes.slots[done])[0]
+            places, reached, waiting = [], [], 0
     totals = np.zeros(len(first) - 1)
     if len(lanes.texts):
         totals[lanes.texts] = np.add.reduceat(found, lanes.begins)
@@ -155,31 +182,38 @@ def train(w: Weights, slots: np.ndarray, first: np.ndarray, end_slot: int, rate:
     for at, real in lanes.windows():
         state = state[: at.shape[1]]
         grads = {k: np.zeros_like(v) for k, v in w.items()}
-        before, inputs = _inputs(w, lanes, at, end_slot)
+        before, begun = _before(lanes, at, end_slot)
+        carry = _parts(w["carry"])
+        inputs = _parts(w["read"] + w["gates"]).take(before, 1)
         states = np.empty((*at.shape, STATE), np.float32)
         kept = []
         for t in range(len(at)):
-            old = state * ~lanes.fresh[at[t]][:, None]
-            state, *parts = _step(w, inputs[t], old)
+            state[begun[t]] = 0
+            old, (state, *parts) = state, _step(carry, inputs[:, t], state)
             states[t] = state
             kept.append((old, *parts))
         back = np.zeros_like(states)
         back[real] = _outputs(w, states[real], lanes.slots[at[real]], grads)[1]
         later = np.zeros_like(state)
-        error = np.empty((*at.shape, 3 * STATE), np.float32)
+        error, carry_error = np.empty_like(inputs), np.zeros_like(carry)
         for t in reversed(range(len(at))):
-            old, reset, keep, new, carried = kept[t]
+            old, gates, new, carried = kept[t]
+            reset, keep = gates
+            slopes = gates * (1 - gates)
             d = back[t] + later
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (old - new) * keep * (1 - keep)
-            d_reset = d_new * carried * reset * (1 - reset)
-            error[t] = np.concatenate([d_reset, d_keep, d_new], 1)
-            through = np.concatenate([d_reset, d_keep, d_new * reset], 1)
-            grads["carry"] += old.T @ through
-            later = (d * keep + through @ w["carry"].T) * ~lanes.fresh[at[t]][:, None]
-        flat = error.reshape(-1, 3 * STATE)
+            d_reset, d_keep, d_new = error[:, t]
+            np.multiply(d * (1 - keep), 1 - new * new, out=d_new)
+            np.multiply(d * (old - new), slopes[1], out=d_keep)
+            np.multiply(d_new * carried, slopes[0], out=d_reset)
+            through = error[:, t].copy()
+            through[2] *= reset
+            carry_error += old.T @ through
+            later = d * keep + (through @ carry.transpose(0, 2, 1)).sum(0)
+            later[begun[t]] = 0
+        grads["carry"] += np.concatenate(carry_error, 1)
+        flat = np.concatenate(error.reshape(3, -1, STATE), 1)
         grads["gates"] += flat.sum(0)
-        order = np.argsort(before, axis=None, kind="stable")
+        order = np.argsort(before.astype(np.int16), axis=None, kind="stable")
         read, begins = np.unique(before.ravel()[order], return_index=True)
         grads["read"][read] += np.add.reduceat(flat[order], begins)
 

@@ -33,6 +33,8 @@ from roadlens.session import write_stage
 FREQUENT = 1024  #: words with a slot of their own
 ENDINGS = 64  #: slots shared by the other words
 HEAD = 1 << 20  #: words whose counts are sent to the tasks
+FIRST_BITS = 20  #: bits of a hash that tell where to look for it in the head
+SHIFT = np.uint64(64 - FIRST_BITS)
 STRETCH_WORDS = 64  #: words of the stretches that training texts are cut into
 COPY_STRETCHES = 4096  #: stretches that one copy of the network is trained on in a round
 ROUNDS = 3
@@ -52,18 +54,24 @@ class Vocabulary:
     train_tokens: int
     distinct: int
     ending_mass: np.ndarray  #: smoothed count of all words that share an ending slot, an unseen word included
-    rising: np.ndarray = field(init=False)  #: the hashes in rising order
+    rising: np.ndarray = field(init=False)  #: the hashes in rising order, and the greatest number after the last
     places: np.ndarray = field(init=False)  #: where each of those is in the head, and -1 after the last
+    begins: np.ndarray = field(init=False)  #: where in ``rising`` the hashes with the same first bits begin
 
     def __post_init__(self):
         order = np.argsort(self.hashes).astype(np.int32)
-        self.rising, self.places = self.hashes[order], np.append(order, np.int32(-1))
+        self.rising = np.append(self.hashes[order], np.uint64(2**64 - 1))
+        self.places = np.append(order, np.int32(-1))
+        self.begins = np.searchsorted(self.rising, np.arange(1 << FIRST_BITS, dtype=np.uint64) << SHIFT).astype(np.int32)
 
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word in the head (-1: not there), and its slot."""
-        at = np.searchsorted(self.rising, hashes)
-        known = self.rising[np.minimum(at, len(self.rising) - 1)] == hashes if len(self.rising) else np.zeros(len(hashes), bool)
-        place = np.where(known, self.places[at], -1)
+        at = self.begins[hashes >> SHIFT]
+        behind = np.flatnonzero(self.rising[at] < hashes)
+        while len(behind):  # few hashes share their first bits
+            at[behind] += 1
+            behind = behind[self.rising[at[behind]] < hashes[behind]]
+        place = np.where(self.rising[at] == hashes, self.places[at], -1)
         return place, np.where((place >= 0) & (place < FREQUENT), place, FREQUENT + endings)
 
     def slot_counts(self) -> np.ndarray:

@@ -350,6 +350,32 @@ def test_network_probabilities_sum_to_one():
     assert np.exp(gru._outputs(weights, states, np.arange(1088))[0]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_long_text_takes_few_looks_at_the_outputs(monkeypatch):
+    """Its windows hold one lane each; together they give what a plain walk through the text gives."""
+    rng = np.random.default_rng(6)
+    weights, slots, end = gru.new_weights(np.arange(1088.0)), rng.integers(0, 1088, 2000), 7
+    state, states = np.zeros(gru.STATE), []
+    for before in [end, *slots[:-1]]:
+        read, carried = (x.reshape(3, -1) for x in (weights["read"][before] + weights["gates"], state @ weights["carry"]))
+        reset, keep = 1 / (1 + np.exp(-read[:2] - carried[:2]))
+        state = keep * state + (1 - keep) * np.tanh(read[2] + reset * carried[2])
+        states.append(state)
+    outputs, looks = gru._outputs, []
+    wanted = outputs(weights, np.array(states), slots)[0].sum()
+    monkeypatch.setattr(gru, "_outputs", lambda *a: looks.append(1) or outputs(*a))
+    assert gru.log_likelihoods(weights, slots, np.array([0, 2000]), end) == pytest.approx([wanted], rel=1e-5)
+    assert len(looks) == 1
+
+
+def test_words_are_found_among_those_with_the_same_first_bits():
+    hashes = np.array([5, 2**64 - 2, 3, 2**63, 4, 2**63 + 9], np.uint64)
+    vocabulary = language_model.Vocabulary(hashes, np.arange(6, 0, -1), 21, 6, np.ones(language_model.ENDINGS))
+    asked = np.append(hashes, np.array([0, 6, 2**63 + 1, 2**64 - 1], np.uint64))
+    place, slots = vocabulary.look_up(asked, np.zeros(10, np.int16))
+    assert place.tolist() == [0, 1, 2, 3, 4, 5, -1, -1, -1, -1]
+    assert slots.tolist() == [0, 1, 2, 3, 4, 5, *[language_model.FREQUENT] * 4]
+
+
 def test_measures_and_verdicts_of_the_ledger(spark):
     """Symbols, repeated lines and the policies against a plain count."""
     rng = random.Random(12)
