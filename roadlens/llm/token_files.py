@@ -7,13 +7,14 @@ wants some documents skip the stripes and row groups without them.
 
 from __future__ import annotations
 
-import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from roadlens.llm.token_counts import byte_letters, has_recent_characters
 #: How byte-level vocabularies split a text before they merge bytes.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TEXT_BYTES = 4 << 20
+#: Pieces and chunks that a worker remembers with their ids. Each takes some 200 bytes, in every worker of an executor.
+MOST_PIECES, MOST_CHUNKS = 500_000, 50_000
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -41,7 +44,8 @@ class Encoder:
     """Token ids of texts as bytes, four per id.
 
     Tokens may begin with a space but never go on after one, so a text is cut
-    at its spaces and each distinct chunk goes through the library once.
+    at its spaces and each distinct chunk is encoded once. ``encode_all`` does
+    so for many texts together and takes about half the time.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -52,27 +56,67 @@ class Encoder:
 
         def encode_piece(piece: str) -> bytes:
             tokens = tokenize(piece.encode().decode("latin-1").translate(letters))
-            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            return array("I", [t.id for t in tokens]).tobytes()
 
-        pieces = Memo(encode_piece, 200_000)
+        pieces = Memo(encode_piece, MOST_PIECES)
+
+        def needs_library(text: str) -> bool:
+            return any(s in text for s in special) or has_recent_characters(text)
 
         def encode(text: str) -> bytes:
-            if any(s in text for s in special) or has_recent_characters(text):
+            if needs_library(text):
                 ids = library.encode(text, add_special_tokens=False).ids
-                return struct.pack(f"<{len(ids)}I", *ids)
+                return array("I", ids).tobytes()
             return b"".join(map(pieces.__getitem__, PIECES.findall(text)))
 
         def encode_after_space(chunk: str) -> bytes | None:
             """None where the space is part of a longer run of white space, which is a token of its own."""
             return None if not chunk or chunk[0].isspace() else encode(" " + chunk)
 
-        self._encode, self._after_space = encode, Memo(encode_after_space)
+        self._encode, self._after_space = encode, Memo(encode_after_space, MOST_CHUNKS)
+        self._pieces, self._needs_library = pieces, needs_library
 
     def __call__(self, text: str) -> bytes:
         start, *chunks = text.split(" ")
         encoded = list(map(self._after_space.__getitem__, chunks))
         return self._encode(text) if None in encoded else self._encode(start) + b"".join(encoded)
 
+    def encode_all(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of each text, in order; none may be NULL."""
+        chunks = pc.split_pattern(texts, " ")
+        first = np.concatenate([[0], np.cumsum(pc.list_value_length(chunks).to_numpy())])
+        found = chunks.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        joined = " ".join(words)
+
+        # Chunks after a run of white space, and those only the library can encode, leave their texts to __call__.
+        odd = [i for i, word in enumerate(words) if not word or word[0].isspace()]
+        if self._needs_library(joined):
+            odd += [i for i, word in enumerate(words) if self._needs_library(word)]
+        odd_texts = set()
+        if odd:
+            for i in odd:
+                words[i] = "-"
+            joined = " ".join(words)
+            places = np.flatnonzero(np.isin(found.indices.to_numpy(), odd))
+            odd_texts.update((np.searchsorted(first, places, "right") - 1).tolist())
+
+        # A space stands only where a chunk begins, so the pieces that start with one tell the chunks apart.
+        pieces = PIECES.findall(" " + joined) if words else []
+        ids = list(map(self._pieces.__getitem__, pieces))
+        ends = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)), out=ends[1:])
+        ends = ends[[*(i for i, piece in enumerate(pieces) if piece[0] == " "), len(ids)]]
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(ids))])
+        _, ends, data = encoded.take(found.indices).buffers()
+        ends, data = np.frombuffer(ends, np.int64), memoryview(data)
+        for i, text in enumerate(texts):
+            if i in odd_texts:
+                yield self(text.as_py())
+            else:
+                start = self._encode(text.as_py().partition(" ")[0])
+                yield start + data[ends[first[i] + 1] : ends[first[i + 1]]]
+
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary_json: str) -> Encoder:
@@ -95,20 +139,20 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, path: str, end_id:
         encoder, part, start = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             encoded, size, first = [], 0, 0
-            for row, text in enumerate(batch.column(1), 1):
-                encoded.append(encoder(text.as_py()) + end_id.to_bytes(4, "little"))
+            for row, ids in enumerate(encoder.encode_all(batch.column(1)), 1):
+                encoded.append(ids + end_id.to_bytes(4, "little"))
                 size += len(encoded[-1])
                 if size >= TEXT_BYTES or row == len(batch):
                     counts = np.array([len(e) // 4 for e in encoded])
                     ends = np.cumsum([0, *counts])
-                    ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(encoded))])
+                    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(encoded))])
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(0)[first:row],
                             pa.array(np.full(len(counts), part), pa.int32()),
                             pa.array(start + ends[:-1], pa.int64()),
                             pa.array(counts, pa.int64()),
-                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids),
+                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
                         ],
                         ["doc_id", "part", "start_in_part", "n_tokens", "ids"],
                     )

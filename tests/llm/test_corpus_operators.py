@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -139,6 +140,19 @@ def test_vocabularies_agree_on_spaces_and_special_strings():
         assert encode(text) == encode._encode(text)
 
 
+@needs_vocabulary
+def test_texts_encoded_together_have_the_ids_of_the_library():
+    """Equal words of many texts are encoded once, also beside texts that need a look of their own."""
+    rng = random.Random(9)
+    parts = [" ", " ", " ", "  ", "\n", "\t", "a", "The", "'s", "!?", "12", "é", "-", "\xa0", "\x85", "\U0001f600", "<|endoftext|>"]
+    texts = ["", " ", "one", *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000))]
+    vocabulary = open(os.path.join(VOCABULARIES, "byte_bpe_50k.json"), encoding="utf-8").read()
+    library, encoder = Tokenizer.from_str(vocabulary), token_files.Encoder(vocabulary)
+    wanted = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert list(encoder.encode_all(pa.array(["left out", *texts])[1:])) == wanted
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
+
+
 @needs_vocabulary
 def test_token_files_round_trip(spark, documents, tmp_path):
     path, library = str(tmp_path / "tokens"), Tokenizer.from_file(os.path.join(VOCABULARIES, "byte_bpe_50k.json"))
