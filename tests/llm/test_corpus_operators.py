@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -153,6 +154,21 @@ def test_texts_encoded_together_have_the_ids_of_the_library():
     assert list(encoder.encode_all(pa.array([], pa.string()))) == []
 
 
+@needs_vocabulary
+def test_words_that_do_not_recur_take_no_memory():
+    """Made-up words of known pieces are forgotten after their batch."""
+    encoder = token_files.Encoder(open(os.path.join(VOCABULARIES, "byte_bpe_50k.json"), encoding="utf-8").read())
+    batch = lambda k: pa.array([" ".join(f"a{i % 100}b{i // 100 % 100}c{k}" for i in range(10_000))])
+    list(encoder.encode_all(batch(0)))
+    tracemalloc.start()
+    try:
+        for k in range(1, 6):
+            list(encoder.encode_all(batch(k)))
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @needs_vocabulary
 def test_token_files_round_trip(spark, documents, tmp_path):
     path, library = str(tmp_path / "tokens"), Tokenizer.from_file(os.path.join(VOCABULARIES, "byte_bpe_50k.json"))
