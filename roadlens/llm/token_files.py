@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +29,12 @@ from roadlens.llm.token_counts import byte_letters, has_recent_characters
 #: How byte-level vocabularies split a text before they merge bytes.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TEXT_BYTES = 4 << 20
-#: Pieces and chunks that a worker remembers with their ids. Each takes some 200 bytes, in every worker of an executor.
-MOST_PIECES, MOST_CHUNKS = 500_000, 50_000
+#: Pieces and chunks that a worker remembers as Python objects. Each takes some 200 bytes, in every worker of an executor.
+MOST_PIECES, MOST_CHUNKS = 50_000, 50_000
+#: Memory for the pieces that a worker remembers in columns, where each takes some 40 bytes.
+KNOWN_BYTES = 12 << 20
+#: Words or pieces of a batch that are Python objects at the same time.
+AT_ONCE = 10_000
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -40,6 +44,31 @@ ORC_OPTIONS = {
 }
 
 
+class KnownPieces:
+    """The ids of pieces as two Arrow columns, for many pieces at a time.
+
+    Once the columns take ``KNOWN_BYTES``, only the pieces of the latest call are kept.
+    """
+
+    def __init__(self, encode_piece: Callable[[str], bytes]):
+        self._encode_piece = encode_piece
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def ids_of(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        found = pieces.dictionary_encode()
+        places = pc.index_in(found.dictionary, value_set=self._pieces).fill_null(-1).to_numpy().copy()
+        unknown = places < 0
+        new = found.dictionary.filter(pa.array(unknown))
+        places[unknown] = np.arange(len(self._pieces), len(self._pieces) + len(new))
+        slices = (new[at : at + AT_ONCE].to_pylist() for at in range(0, len(new), AT_ONCE))
+        ids = [pa.array(list(map(self._encode_piece, some)), pa.large_binary()) for some in slices]
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *ids])
+        encoded = self._ids.take(pa.array(places[found.indices.to_numpy()]))
+        if self._pieces.nbytes + self._ids.nbytes > KNOWN_BYTES:
+            self._pieces, self._ids = found.dictionary, self._ids.take(pa.array(places))
+        return encoded
+
+
 class Encoder:
     """Token ids of texts as bytes, four per id.
 
@@ -74,7 +103,7 @@ class Encoder:
             return None if not chunk or chunk[0].isspace() else encode(" " + chunk)
 
         self._encode, self._after_space = encode, Memo(encode_after_space, MOST_CHUNKS)
-        self._pieces, self._needs_library = pieces, needs_library
+        self._known, self._needs_library = KnownPieces(encode_piece), needs_library
 
     def __call__(self, text: str) -> bytes:
         start, *chunks = text.split(" ")
@@ -86,28 +115,27 @@ class Encoder:
         chunks = pc.split_pattern(texts, " ")
         first = np.concatenate([[0], np.cumsum(pc.list_value_length(chunks).to_numpy())])
         found = chunks.flatten().dictionary_encode()
-        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        joined = " ".join(words)
-
-        # Chunks after a run of white space, and those only the library can encode, leave their texts to __call__.
-        odd = [i for i, word in enumerate(words) if not word or word[0].isspace()]
-        if self._needs_library(joined):
-            odd += [i for i, word in enumerate(words) if self._needs_library(word)]
+        pieces, odd = [pa.array([], pa.large_string())], []
+        for at in range(0, len(found.dictionary), AT_ONCE):
+            words = found.dictionary[at : at + AT_ONCE].to_pylist()
+            # Chunks after a run of white space, and those only the library can encode, leave their texts to __call__.
+            alone = [i for i, word in enumerate(words) if not word or word[0].isspace()]
+            if self._needs_library(" ".join(words)):
+                alone += [i for i, word in enumerate(words) if self._needs_library(word)]
+            for i in alone:
+                words[i] = "-"
+            odd += [at + i for i in alone]
+            pieces.append(pa.array(PIECES.findall(" " + " ".join(words)), pa.large_string()))
         odd_texts = set()
         if odd:
-            for i in odd:
-                words[i] = "-"
-            joined = " ".join(words)
             places = np.flatnonzero(np.isin(found.indices.to_numpy(), odd))
             odd_texts.update((np.searchsorted(first, places, "right") - 1).tolist())
 
         # A space stands only where a chunk begins, so the pieces that start with one tell the chunks apart.
-        pieces = PIECES.findall(" " + joined) if words else []
-        ids = list(map(self._pieces.__getitem__, pieces))
-        ends = np.zeros(len(ids) + 1, np.int64)
-        np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)), out=ends[1:])
-        ends = ends[[*(i for i, piece in enumerate(pieces) if piece[0] == " "), len(ids)]]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(ids))])
+        pieces = pa.concat_arrays(pieces)
+        _, ends, data = self._known.ids_of(pieces).buffers()
+        ends = np.frombuffer(ends, np.int64)[np.append(np.flatnonzero(pc.starts_with(pieces, " ")), len(pieces))]
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(found.dictionary), [None, pa.py_buffer(ends), data])
         _, ends, data = encoded.take(found.indices).buffers()
         ends, data = np.frombuffer(ends, np.int64), memoryview(data)
         for i, text in enumerate(texts):

@@ -169,6 +169,22 @@ def test_words_that_do_not_recur_take_no_memory():
         tracemalloc.stop()
 
 
+@needs_vocabulary
+def test_remembered_pieces_take_little_memory():
+    """100,000 made-up pieces, all different, take a tenth of a kilobyte each at most."""
+    encoder = token_files.Encoder(open(os.path.join(VOCABULARIES, "byte_bpe_50k.json"), encoding="utf-8").read())
+    letters = str.maketrans("0123456789", "qwxzjkvbyp")
+    list(encoder.encode_all(pa.array(["a b"])))
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for k in range(10):
+            list(encoder.encode_all(pa.array([" ".join(str(i) for i in range(k * 10_000, (k + 1) * 10_000)).translate(letters)])))
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow < 10_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @needs_vocabulary
 def test_token_files_round_trip(spark, documents, tmp_path):
     path, library = str(tmp_path / "tokens"), Tokenizer.from_file(os.path.join(VOCABULARIES, "byte_bpe_50k.json"))
