@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
@@ -107,12 +107,23 @@ def reports_awaiting_update(
         )
     )
     days = _kept_current(spark, known, ["id", "day"], ANSWERS_SCHEMA, out_dir, checkpoint, snapshot_after)
-    in_time = F.explode(F.sequence("day", F.date_add("day", answer_days))).alias("day")
-    reports = days.select("id", "day", F.explode("starts").alias("start_time")).select("id", "start_time", in_time)
-    messages = days.select("id", "day", F.inline("messages"))
-    waited = exact_seconds_between("start_time", "sent_at")
-    answer = F.min(F.when(waited.between(0, answer_days * 86_400), F.struct("sent_at", "update_id")))
-    answered = reports.join(messages, ["id", "day"], "left").groupBy("id", "start_time").agg(answer.alias("answer"))
+    # A report is answered by a message of its own day, or else by the first one of a later day.
+    passed_on = F.explode(F.sequence(F.date_sub("day", answer_days), "day"))
+    later = (
+        days.where("id IS NOT NULL AND size(messages) > 0")
+        .select("id", F.col("day").alias("sent_day"), F.array_min("messages").alias("message"), passed_on.alias("day"))
+        .where("day < sent_day")
+        .groupBy("id", "day")
+        .agg(F.min("message").alias("later"))
+    )
+    reports = days.join(later, ["id", "day"], "left").select("id", "messages", "later", F.explode("starts").alias("start_time"))
+
+    def in_time(message: Column) -> Column:
+        return exact_seconds_between("start_time", message["sent_at"]).between(0, answer_days * 86_400)
+
+    same_day = F.when(F.col("id").isNotNull(), F.array_min(F.filter("messages", in_time)))
+    answer = F.coalesce(same_day, F.when(in_time(F.col("later")), F.col("later")))
+    answered = reports.select("id", "start_time", answer.alias("answer"))
     if now is not None:
         over = exact_seconds_between("start_time", F.lit(now).cast("timestamp_ntz")) > answer_days * 86_400
         answered = answered.where(F.col("answer").isNotNull() | over)

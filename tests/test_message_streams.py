@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from datetime import datetime
 
 import pytest
 
+from roadlens.schema import RAW_COLUMNS
 from roadlens.sources.reports import table_path
+from roadlens.sources.updates import UPDATES_SCHEMA
 from roadlens.streaming import changes, messages
 
 from conftest import assert_same_rows
@@ -47,6 +50,30 @@ def test_awaited_updates(spark, odd_dir, feed):
     assert_same_rows(run(), odd_dir, messages.REPORTS_AWAITING_UPDATE_SQL)
 
 
+def test_answers_of_the_same_and_of_later_days(spark, tmp_path):
+    """Made-up reports and messages around midnight and the end of the week."""
+    at = lambda day, *time: datetime(2020, 3, day, *time)
+    reports = [("a", at(1, 12)), ("a", at(1, 12)), ("a", at(1, 20)), ("b", at(1, 12)), ("c", at(1, 12)), ("d", at(1, 12)), (None, at(1, 12)), ("e", None)]
+    sent = [
+        (9, "a", at(1, 11)), (8, "a", at(1, 12)), (7, "a", at(1, 12)), (7, "a", at(1, 12)), (5, "a", at(3, 9)), (6, "a", at(3, 8)), (4, "a", at(4, 1)),
+        (3, "b", at(8, 12)), (2, "c", at(8, 12, 0, 1)), (None, "d", at(2, 1)), (1, "d", at(2, 2)), (10, None, at(1, 13)), (11, "f", at(1, 13)), (12, "b", None),
+    ]
+    folders = [str(tmp_path / name) for name in ("reports", "updates", "out", "checkpoint")]
+    row = lambda id, start: [id if c == "id" else start and str(start) if c == "start_time" else None for c in RAW_COLUMNS]
+    spark.createDataFrame([row(*r) for r in reports], ", ".join(f"{c} string" for c in RAW_COLUMNS)).write.parquet(folders[0])
+    spark.createDataFrame([(n, id, None, None, t, t, *[None] * 5) for n, id, t in sent], UPDATES_SCHEMA).write.parquet(folders[1])
+    found = messages.reports_awaiting_update(spark, *folders)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [
+            ("a", at(1, 12), 7, at(1, 12)), ("a", at(1, 20), 6, at(3, 8)), ("b", at(1, 12), 3, at(8, 12)),
+            ("c", at(1, 12), None, None), ("d", at(1, 12), None, at(2, 1)), (None, at(1, 12), None, None),
+        ],
+        key=str,
+    )
+    # Reports stay where their day is, instead of being sent to each day of the week and gathered again.
+    assert "hashpartitioning(id, start_time" not in re.sub(r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_counts_follow_the_changes(spark, odd_dir, feed):
     updates, _, landing, _, out, checkpoint = feed
     reports = table_path(odd_dir, "accident_reports")
