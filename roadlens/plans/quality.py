@@ -102,8 +102,10 @@ def column_quality_profile(raw: DataFrame) -> DataFrame:
         .when(column.isin(*ROAD_FEATURE_COLUMNS), value.isin("True", "False"))
         .otherwise(F.lit(True))
     )
+    # NULL is one of the counted values. Its count is taken as a list because Spark can then aggregate by hash:
+    # beside sums alone, the smallest text would make it sort all distinct values of a task first.
     profile = counts.groupBy("column").agg(
-        F.sum(F.when(value.isNull(), F.col("n"))).alias("nulls"),
+        F.get(F.collect_list(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.sum(F.when(value.isNotNull() & ~converts, F.col("n"))).alias("unconverted"),
         F.count("value").alias("distinct_values"),
         F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("minus_n"), "value"))).alias("top"),

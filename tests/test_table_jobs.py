@@ -13,7 +13,8 @@ from roadlens import runs
 from roadlens.jobs.dashboard import DASHBOARD_FILES, dashboard_data_job
 from roadlens.jobs.ingest import current_report_table
 from roadlens.plans.changes import current_reports
-from roadlens.plans.quality import classify_reports
+from roadlens.plans.quality import classify_reports, column_quality_profile
+from roadlens.schema import RAW_COLUMNS
 from roadlens.sources.reports import read_raw_reports, table_path, typed_reports
 from roadlens.sources.updates import load_updates
 
@@ -55,3 +56,19 @@ def test_dashboard_files(spark, sf_small):
         assert Counter(map(tuple, rows)) == Counter(tuple("" if v is None else str(v) for v in r) for r in expected)
         numbers = [i for i, source in enumerate(columns.values()) if source in ("n", "n_low", "n_high")]
         assert summary[name]["total"] == (sum(int(r[i]) for r in rows for i in numbers) if numbers else None)
+
+
+def test_profile_of_columns_needs_no_sorted_values(spark):
+    """Made-up reports: NULLs, empty texts, equally common texts, values that do not convert, and one row twice."""
+    given = [("a", "2"), ("a", "x"), ("b", None), ("b", "2"), ("", "3"), (None, "3"), ("b", "x"), ("a", "2.5"), ("a", "2.5")]
+    row = lambda id, severity: [id if c == "id" else severity if c == "severity" else None for c in RAW_COLUMNS]
+    raw = spark.createDataFrame([row(*g) for g in given], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    profile = column_quality_profile(raw)
+    found = {r["column"]: tuple(r)[1:] for r in profile.collect()}
+    assert found.pop("id") == (1, 0, 3, "a", 4)
+    assert found.pop("severity") == (1, 4, 4, "2", 2)
+    assert len(found) == len(RAW_COLUMNS) - 2 and set(found.values()) == {(9, 0, 0, None, 0)}
+    none = {tuple(r)[1:] for r in column_quality_profile(raw.limit(0)).collect()}
+    assert none == {(0, 0, 0, None, 0)}
+    # A task that sorts its values holds them a second time, or spills them.
+    assert "SortAggregate" not in profile._jdf.queryExecution().executedPlan().toString()
