near_duplicate_groups: sort the shingles of a text instead of hashing them

Symptom: A quarter of the Python time for shingle sets went into finding the distinct hashes of each text.
Evidence: A profile of one process over 40 MB of text showed 0.8 of 3.5 seconds in the hash table of np.unique.
Fix: The hashes are sorted, and values equal to the one before are dropped.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 646 -> 759 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9134 -> 4583 s, shuffle 20.94 -> 20.94 GB, spill 0.00 -> 0.00 GB, read 22.37 -> 22.37 GB, longest task 803 -> 282 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 2553 -> 1467 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 207 -> 93 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -180,6 +180,12 @@ def word_slices(texts: pa.Array, table: np.ndarray, slice_bytes: int = SLICE_BYT
         row = until
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for the few hundred of a text, sorting is cheaper than the hash table of np.unique."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
 def distinct_shingles(words: Words, size: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its `size`-word shingles.
 
@@ -189,7 +195,7 @@ def distinct_shingles(words: Words, size: int) -> list[np.ndarray]:
     hashes, counts = words.hashes(), words.counts
     found, at = shingles(hashes, words.first, size)
     bounds = np.searchsorted(at, words.first)
-    sets = [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    sets = [_distinct(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     for i in np.flatnonzero((counts > 0) & (counts < size)):
         sets[i] = shingles(hashes[words.first[i] : words.first[i + 1]], np.array([0, counts[i]]), int(counts[i]))[0]
     return sets

@@ -27,6 +27,7 @@ from roadlens.llm import (
     sharding,
     token_counts,
     token_files,
+    words,
 )
 
 #: Odd texts: none, empty, blank, one word, repeated, control characters, and other scripts.
@@ -98,6 +99,15 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch):
         assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (group[i] == i) for i, r in got.items())
 
 
+def test_shingles_are_sorted_and_distinct():
+    texts = [None, "", "one", "a a a a a", "b a b a b c", sentence(random.Random(3), 400)]
+    (together,) = words.word_slices(pa.array(texts), words.SPACED)
+    for text, found in zip(texts, words.distinct_shingles(together, 2), strict=True):
+        split = (text or "").split()
+        expected = {*zip(split, split[1:])} or {*split}
+        assert len(found) == len(expected) and (found[1:] > found[:-1]).all()
+
+
 def test_benchmark_text_matches_a_plain_search(spark, documents):
     long_text = next(r.text for r in documents.collect() if r.text and len(r.text.split()) > 3000).split()
     items = [(1, " ".join(long_text[100:140])), (2, "Word!"), (3, ""), (4, None), (5, " ".join(long_text[130:150]).upper()), (6, "not there at all")]
