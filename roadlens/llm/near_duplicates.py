near_duplicate_groups: compute the common part of two texts once per pair

Symptom: Comparing pairs of texts took much of the JVM's CPU time.
Evidence: Spark computes an expression anew wherever a join condition names it. The common part of two full shingle sets was named twice, and the sample of two sketches was sorted twice even for pairs that share almost nothing.
Fix: The condition on full sets is solved for the common part, so it is computed once. Sketches that share too little are dropped before anything is sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 646 -> 759 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9134 -> 4583 s, shuffle 20.94 -> 20.94 GB, spill 0.00 -> 0.00 GB, read 22.37 -> 22.37 GB, longest task 803 -> 282 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 2553 -> 1467 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 207 -> 93 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -161,9 +161,11 @@ def _pairs_with_typical_members(long: DataFrame) -> DataFrame:
 
 def _alike(one: str, other: str, least: float) -> Column:
     """Whether the estimate from two sketches does not rule the wanted similarity out."""
-    sample = F.slice(F.array_sort(F.array_union(one, other)), 1, SKETCH_SIZE)
-    shared = F.size(F.array_intersect(F.array_intersect(one, other), sample))
-    return shared >= F.lit(least) * F.size(sample)
+    shared = F.array_intersect(one, other)
+    # The sample has at least as many values as the longer sketch, so most unlike pairs drop out before anything is sorted.
+    enough = F.size(shared) >= F.lit(least) * F.greatest(F.size(one), F.size(other))
+    sample = F.slice(F.sort_array(F.array_union(one, other)), 1, SKETCH_SIZE)
+    return enough & (F.size(F.array_intersect(shared, sample)) >= F.lit(least) * F.size(sample))
 
 
 def _estimated(pairs: DataFrame, typical: DataFrame, least: float) -> DataFrame:
@@ -191,8 +193,9 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
 def _linked(one: str, other: str, similarity_pct: int) -> Column:
     """Whether two full shingle sets are similar enough."""
-    shared = F.size(F.array_intersect(one, other))
-    return 100 * shared >= similarity_pct * (F.size(one) + F.size(other) - shared)
+    # Solved for the shared part, which is costly: Spark would compute it anew wherever the condition names it.
+    shared = F.size(F.array_intersect(one, other)).cast("bigint")
+    return (100 + similarity_pct) * shared >= F.lit(similarity_pct).cast("bigint") * (F.size(one) + F.size(other))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:

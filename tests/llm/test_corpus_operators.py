@@ -99,6 +99,26 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch):
         assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (group[i] == i) for i, r in got.items())
 
 
+def test_pairs_are_compared_as_by_plain_sets(spark):
+    rng = random.Random(8)
+    sets = [set(rng.sample(range(n), rng.randrange(1, n))) for n in (2, 12, 30, 45) for _ in range(12)]
+    k = near_duplicates.SKETCH_SIZE
+    pairs = [(i, j, sorted(a), sorted(b), sorted(a)[:k], sorted(b)[:k]) for i, a in enumerate(sets) for j, b in enumerate(sets)]
+    table = spark.createDataFrame(pairs, "i int, j int, a array<long>, b array<long>, x array<long>, y array<long>")
+    linked = table.where(near_duplicates._linked("a", "b", 75)).select("i", "j")
+    alike = table.where(near_duplicates._alike("x", "y", 0.35)).select("i", "j")
+
+    def estimate(a, b):
+        sample = sorted(a | b)[:k]
+        return len(a & b & set(sample)) >= 0.35 * len(sample)
+
+    both = [(i, j, a, b) for i, a in enumerate(sets) for j, b in enumerate(sets)]
+    assert {tuple(r) for r in linked.collect()} == {(i, j) for i, j, a, b in both if 100 * len(a & b) >= 75 * len(a | b)}
+    assert {tuple(r) for r in alike.collect()} == {(i, j) for i, j, a, b in both if estimate(set(sorted(a)[:k]), set(sorted(b)[:k]))}
+    # Full sets are long: a condition that names their common part twice computes it twice.
+    assert linked._jdf.queryExecution().analyzed().toString().count("array_intersect") == 1
+
+
 def test_shingles_are_sorted_and_distinct():
     texts = [None, "", "one", "a a a a a", "b a b a b c", sentence(random.Random(3), 400)]
     (together,) = words.word_slices(pa.array(texts), words.SPACED)
